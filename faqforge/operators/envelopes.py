@@ -16,7 +16,8 @@ def _item_array(v: F.Column, mv: F.Column, ms: F.Column) -> F.Column:
     """Struct(text, value) of the item array of one usable body, or null.
 
     ``v`` is the parsed body, ``mv`` and ``ms`` its top-level members as
-    variants and as JSON text, both in document order.  A root array is the
+    variants and as JSON text, both in document order; ``_ti_<key>`` and
+    ``_n_<key>`` are staged columns with the nested choice of each candidate.  A root array is the
     list.  Otherwise the first candidate member that is an array wins (even
     when empty); a candidate that is an object offers its ``items`` when
     truthy, else its ``list``, accepted only if an array; failing all that,
@@ -28,10 +29,8 @@ def _item_array(v: F.Column, mv: F.Column, ms: F.Column) -> F.Column:
     chain = F.when(is_array(v), pair(F.lit(None).cast("string"), v))
     for key in CANDIDATE_KEYS:
         value = mv[key]
-        nested_items = F.try_variant_get(value, "$.items", "variant")
-        nested_list = F.try_variant_get(value, "$.list", "variant")
-        take_items = truthy(nested_items)
-        nested = F.when(take_items, nested_items).otherwise(nested_list)
+        take_items = F.col(f"_ti_{key}")
+        nested = F.col(f"_n_{key}")
         nested_text = F.from_json(ms[key], "map<string,string>")[
             F.when(take_items, F.lit("items")).otherwise(F.lit("list"))
         ]
@@ -66,6 +65,13 @@ def page_envelopes(scan: DataFrame) -> DataFrame:
         F.when(obj, F.from_json(b, "map<string,variant>")).alias("_mv"),
         F.when(obj, F.from_json(b, "map<string,string>")).alias("_ms"),
     )
+    nested = []
+    for key in CANDIDATE_KEYS:
+        value = F.col("_mv")[key]
+        ni = F.try_variant_get(value, "$.items", "variant")
+        nl = F.try_variant_get(value, "$.list", "variant")
+        nested += [truthy(ni).alias(f"_ti_{key}"), F.when(truthy(ni), ni).otherwise(nl).alias(f"_n_{key}")]
+    parsed = parsed.select("*", *nested)
     arr = _item_array(F.col("_v"), F.col("_mv"), F.col("_ms"))
     staged = parsed.select(
         "feed_id",

@@ -31,17 +31,26 @@ RECORD_COLUMNS = [
 KEYS = ["feed_id", "page", "pos"]
 
 
-def _pick(item_v: F.Column, item_s: F.Column, aliases: list[str]) -> tuple[F.Column, F.Column, F.Column]:
-    """(value, alias, json type) of the first truthy alias, else ('', '', null)."""
+def _alias_keys() -> list[str]:
+    keys: list[str] = []
+    for aliases in ALIASES.values():
+        keys += [k for k in aliases if k not in keys]
+    return keys
+
+
+def _pick(item_s: F.Column, aliases: list[str]) -> tuple[F.Column, F.Column, F.Column]:
+    """(value, alias, json type) of the first truthy alias, else ('', '', null).
+
+    Reads the per-key flags ``_t_<key>`` and types ``_k_<key>`` staged earlier.
+    """
     value = F.lit("")
     alias = F.lit("")
     kind = F.lit(None).cast("string")
     for key in reversed(aliases):
-        v = member(item_v, key)
-        hit = truthy(v)
+        hit = F.col(f"_t_{key}")
         value = F.when(hit, item_s[key]).otherwise(value)
         alias = F.when(hit, F.lit(key)).otherwise(alias)
-        kind = F.when(hit, vtype(v)).otherwise(kind)
+        kind = F.when(hit, F.col(f"_k_{key}")).otherwise(kind)
     return value, alias, kind
 
 
@@ -49,14 +58,22 @@ def normalize_with_aliases(items: DataFrame) -> DataFrame:
     """Normalized records plus, per column, the alias that supplied it.
 
     Adds ``alias_<column>`` for each mapped column and ``id_type`` (the JSON
-    type of the id value) next to the record columns.
+    type of the id value) next to the record columns.  Truthiness of every
+    alias key is computed once, in its own projection, and shared by the
+    value, alias and type picks.
     """
     item_v = F.col("item_value") if "item_value" in items.columns else F.try_parse_json("item_json")
-    item_s = F.from_json("item_json", "map<string,string>")
-    staged = items.select(*KEYS, "item_json", item_v.alias("_v"), item_s.alias("_s"))
+    staged = items.select(
+        *KEYS, "item_json", item_v.alias("_v"), F.from_json("item_json", "map<string,string>").alias("_s")
+    )
+    flags = []
+    for key in _alias_keys():
+        v = member(F.col("_v"), key)
+        flags += [truthy(v).alias(f"_t_{key}"), vtype(v).alias(f"_k_{key}")]
+    staged = staged.select(*KEYS, "item_json", "_s", *flags)
     cols = []
     for name, aliases in ALIASES.items():
-        value, alias, kind = _pick(F.col("_v"), F.col("_s"), aliases)
+        value, alias, kind = _pick(F.col("_s"), aliases)
         cols.append(value.alias(name))
         cols.append(alias.alias(f"alias_{name}"))
         if name == "source_id":

@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faqforge.operators import crawl, detail, envelopes, records
 from faqforge.operators.records import KEYS, RECORD_COLUMNS
+from faqforge.plans.store import StageStore
 from faqforge.sources.list_pages import scan_with_values
 from faqforge.sources.tables import Tables
 
@@ -28,23 +28,23 @@ class Collection:
     """All stages of one collection run over a set of raw tables."""
 
     def __init__(self, feeds: DataFrame, list_pages: DataFrame, detail_pages: DataFrame,
-                 profile: detail.MarkupProfile = detail.FAQ_PROFILE, persist: bool = True):
+                 profile: detail.MarkupProfile = detail.FAQ_PROFILE, store: StageStore | None = None):
         self.feeds = feeds
         self.list_pages = list_pages
         self.detail_pages = detail_pages
         self.profile = profile
-        self.persist = persist
+        self.store = store
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a stage read by several later stages (memory, spilling to disk).
+    def _stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a stage read by several later stages and read it back.
 
-        Blocks lost with an executor are recomputed from lineage.
+        Without a store the stage stays a lazy frame (for small inputs).
         """
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        return self.store.materialize(df, name) if self.store else df
 
     @classmethod
-    def from_tables(cls, tables: Tables) -> "Collection":
-        return cls(tables.feeds, tables.list_pages, tables.detail_pages)
+    def from_tables(cls, tables: Tables, store: StageStore | None = None) -> "Collection":
+        return cls(tables.feeds, tables.list_pages, tables.detail_pages, store=store)
 
     @cached_property
     def scan(self) -> DataFrame:
@@ -52,7 +52,7 @@ class Collection:
 
     @cached_property
     def envelopes(self) -> DataFrame:
-        return self._keep(envelopes.page_envelopes(self.scan))
+        return self._stage(envelopes.page_envelopes(self.scan), "envelopes")
 
     @cached_property
     def elements(self) -> DataFrame:
@@ -65,7 +65,7 @@ class Collection:
     @cached_property
     def normalized(self) -> DataFrame:
         """Records of every usable page, with alias provenance and the dedup key."""
-        return self._keep(records.with_record_key(records.normalize_with_aliases(self.items)))
+        return self._stage(records.with_record_key(records.normalize_with_aliases(self.items)), "records")
 
     @cached_property
     def firsts(self) -> DataFrame:
@@ -78,11 +78,11 @@ class Collection:
 
     @cached_property
     def pages(self) -> DataFrame:
-        return self._keep(crawl.page_table(self.envelopes, self.firsts))
+        return self._stage(crawl.page_table(self.envelopes, self.firsts), "pages")
 
     @cached_property
     def walk(self) -> DataFrame:
-        return self._keep(crawl.crawl_walk(self.pages, self.feeds))
+        return self._stage(crawl.crawl_walk(self.pages, self.feeds), "walk")
 
     @cached_property
     def kept_pages(self) -> DataFrame:
@@ -102,7 +102,7 @@ class Collection:
 
     @cached_property
     def details(self) -> DataFrame:
-        return self._keep(detail.detail_results(self.detail_pages, self.profile))
+        return self._stage(detail.detail_results(self.detail_pages, self.profile), "details")
 
     @cached_property
     def urls(self) -> DataFrame:
@@ -111,7 +111,7 @@ class Collection:
     @cached_property
     def enriched(self) -> DataFrame:
         """A with report columns (wrapped, from_detail, listed_question, ...)."""
-        return self._keep(detail.enrich_with_detail(self.deduped, self.details, self.feeds))
+        return self._stage(detail.enrich_with_detail(self.deduped, self.details, self.feeds), "enriched")
 
     @cached_property
     def a(self) -> DataFrame:
