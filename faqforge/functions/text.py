@@ -12,6 +12,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # The 29 characters Python's str.strip() removes, as a Java regex class body.
 WS = (
@@ -44,7 +45,7 @@ def _unescape_series(s: pd.Series) -> pd.Series:
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
 
 
-html_unescape_udf = F.pandas_udf(_unescape_series, "string")
+html_unescape_udf = F.pandas_udf(_unescape_series, StringType())
 
 
 def decode_entities(c: Column | str) -> Column:

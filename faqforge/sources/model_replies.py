@@ -59,8 +59,11 @@ def final_attempts(model_replies: DataFrame, max_retries: int = 2) -> DataFrame:
     """
     allowed = max(1, max_retries + 1)
     rows = distinct_attempts(model_replies).filter(F.col("attempt") <= allowed)
-    final_first = F.when(~retryable(F.col("http_status"), F.col("error")), -1).otherwise(1)
-    order = Window.partitionBy(*REPLY_KEYS).orderBy(final_first, F.col("attempt") * final_first)
+    is_final = ~retryable(F.col("http_status"), F.col("error"))
+    # Final results first, earliest first; otherwise the latest retried attempt.
+    order = Window.partitionBy(*REPLY_KEYS).orderBy(
+        F.when(is_final, 0).otherwise(1), F.when(is_final, F.col("attempt")).otherwise(-F.col("attempt"))
+    )
     return (
         rows.withColumn("_rn", F.row_number().over(order))
         .filter(F.col("_rn") == 1)

@@ -1,0 +1,60 @@
+"""The Spark jobs against the row-by-row statement of the rules, on whole tables."""
+
+from __future__ import annotations
+
+import json
+
+import pyarrow.parquet as pq
+import pytest
+
+from brute import collect, rewrite
+from conftest import data_dir
+from faqforge.operators.rewrite import DEFAULT_INSTRUCTION, DEFAULT_MODEL
+from faqforge.plans import queries as q
+
+SETS = ["sf0.01", "odd"]
+
+
+def _rows(folder, name):
+    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+
+
+def _key(r):
+    return (r["feed_id"], r["page"], r["pos"])
+
+
+def _norm(row):
+    row = dict(row)
+    row["raw_json"] = json.loads(row["raw_json"])
+    return row
+
+
+@pytest.fixture(scope="module", params=SETS)
+def case(request, spark):
+    folder = data_dir(request.param)
+    a, walk, _ = collect(_rows(folder, "feeds"), _rows(folder, "list_pages"), _rows(folder, "detail_pages"))
+    return folder, a, walk
+
+
+def test_collect_matches(spark, case):
+    folder, expected, _ = case
+    got = {_key(r): _norm(r.asDict()) for r in q.collect_faq(spark, folder).collect()}
+    want = {_key(r): _norm({k: r[k] for k in got[next(iter(got))]}) for r in expected}
+    assert set(got) == set(want)
+    bad = [k for k in want if got[k] != want[k]]
+    assert not bad, [(got[k], want[k]) for k in bad[:3]]
+
+
+def test_crawl_report_matches(spark, case):
+    folder, _, walk = case
+    got = {r.feed_id: (r.stop_rule, r.stop_page, r.kept_pages) for r in q.feed_crawl_report(spark, folder).collect()}
+    assert got == walk
+
+
+def test_rewrite_matches(spark, case):
+    folder, a, _ = case
+    expected = {_key(r): r for r in rewrite(a, _rows(folder, "model_replies"), DEFAULT_MODEL, DEFAULT_INSTRUCTION)}
+    got = {_key(r): r.asDict() for r in q.rewrite_faq(spark, folder).collect()}
+    assert set(got) == set(expected)
+    bad = [k for k in expected if got[k] != expected[k]]
+    assert not bad, [(got[k], expected[k]) for k in bad[:3]]
