@@ -29,7 +29,7 @@ def strict_parse(text: Column | str) -> Column:
     as_elem = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), t, F.lit("]"))), "$", "array<variant>")
     as_member = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
     single = F.coalesce(F.size(as_elem) == 1, F.lit(False))
-    return F.when(single & as_member.isNotNull(), as_elem[0])
+    return F.when(single & as_member.isNotNull(), F.try_element_at(as_elem, F.lit(1)))
 
 
 def vtype(v: Column) -> Column:

@@ -37,9 +37,9 @@ def _item_array(v: F.Column, mv: F.Column, ms: F.Column) -> F.Column:
         chain = chain.when(is_array(value), pair(ms[key], value)).when(
             is_object(value) & is_array(nested), pair(nested_text, nested)
         )
-    first_array_key = F.element_at(
+    first_array_key = F.try_element_at(
         F.filter(F.map_keys(mv), lambda k: F.coalesce(vtype(mv[k]).startswith("ARRAY"), F.lit(False))),
-        1,
+        F.lit(1),
     )
     return chain.when(first_array_key.isNotNull(), pair(ms[first_array_key], mv[first_array_key]))
 
