@@ -12,7 +12,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # The 29 characters Python's str.strip() removes, as a Java regex class body.
 WS = (
@@ -45,36 +45,83 @@ def _unescape_series(s: pd.Series) -> pd.Series:
     return s.map(lambda v: html.unescape(v) if isinstance(v, str) else v)
 
 
+def _unescape_arrays(s: pd.Series) -> pd.Series:
+    def one(values):
+        if values is None:
+            return None
+        return [html.unescape(v) if isinstance(v, str) else v for v in values]
+
+    return s.map(one)
+
+
 html_unescape_udf = F.pandas_udf(_unescape_series, StringType())
+html_unescape_array_udf = F.pandas_udf(_unescape_arrays, ArrayType(StringType()))
+
+
+# Character references decoded on the JVM; each ends in ';', so none is a
+# prefix of another and one pass of replacements (``&amp;`` last) decodes once.
+SIMPLE_ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&apos;", "'"), ("&#39;", "'"),
+                   ("&nbsp;", "\u00a0"), ("&amp;", "&")]
+OTHER_REFERENCE = r"&(?!(?:lt|gt|quot|apos|#39|nbsp|amp);)"
+
+
+def _fast_decode(c: Column) -> Column:
+    for ref, char in SIMPLE_ENTITIES:
+        c = F.replace(c, F.lit(ref), F.lit(char))
+    return c
 
 
 def decode_entities(c: Column | str) -> Column:
-    """Decode HTML5 character references once, like Python's html.unescape."""
+    """Decode HTML5 character references once, like Python's html.unescape.
+
+    Text whose only references are the common ones above is decoded with
+    built-in replacements; any other ``&`` sends the value to Python's decoder.
+    """
     c = _col(c)
-    has_amp = F.instr(c, "&") > 0
-    return F.coalesce(html_unescape_udf(F.when(has_amp, c)), c)
+    other = F.coalesce(c.rlike(OTHER_REFERENCE), F.lit(False))
+    return F.when(other, html_unescape_udf(F.when(other, c))).otherwise(_fast_decode(c))
 
 
-def html_to_text(c: Column | str) -> Column:
-    """Clean an HTML fragment into non-empty, space-collapsed lines joined by LF.
+def decode_entities_all(values: Column) -> Column:
+    """``decode_entities`` over an array of strings, with one Python call per row at most."""
+    other = F.exists(values, lambda v: F.coalesce(v.rlike(OTHER_REFERENCE), F.lit(False)))
+    return F.when(other, html_unescape_array_udf(F.when(other, values))).otherwise(F.transform(values, _fast_decode))
 
-    Order matters: script and style blocks go first, line-breaking tags become
-    newlines, every other tag is dropped, entities are decoded once, no-break
-    spaces become spaces and carriage returns vanish; then every line has runs
-    of spaces and tabs collapsed and is stripped, and empty lines are dropped.
-    """
+
+def strip_markup(c: Column | str) -> Column:
+    """First half of the cleaning: drop script/style, mark line breaks, remove tags."""
     s = F.regexp_replace(_col(c), SCRIPT_STYLE, "")
     s = F.regexp_replace(s, LINE_BREAK, "\n")
     s = F.regexp_replace(s, BLOCK_CLOSE, "\n")
-    s = F.regexp_replace(s, ANY_TAG, "")
-    s = decode_entities(s)
-    s = F.replace(F.replace(s, F.lit("\u00a0"), F.lit(" ")), F.lit("\r"), F.lit(""))
+    return F.regexp_replace(s, ANY_TAG, "")
+
+
+def tidy_lines(c: Column | str) -> Column:
+    """Second half of the cleaning, after entity decoding: spaces, CR and blank lines."""
+    s = F.replace(F.replace(_col(c), F.lit("\u00a0"), F.lit(" ")), F.lit("\r"), F.lit(""))
     lines = F.transform(
         F.split(s, "\n", -1), lambda line: ustrip(F.regexp_replace(line, "[ \t]+", " "))
     )
     return F.array_join(F.filter(lines, lambda line: line != ""), "\n")
 
 
+def html_to_text(c: Column | str) -> Column:
+    """Clean an HTML fragment into non-empty, space-collapsed lines joined by LF.
+
+    Order matters: script and style blocks go first, line-breaking tags become
+    newlines, every other tag is dropped, entities are decoded once, no-break
+    spaces become spaces and carriage returns vanish; then every line has runs
+    of spaces and tabs collapsed and is stripped, and empty lines are dropped.
+    """
+    return tidy_lines(decode_entities(strip_markup(c)))
+
+
+def html_to_text_all(values: list[Column]) -> list[Column]:
+    """``html_to_text`` of several fragments of one row, decoding them in one call."""
+    decoded = decode_entities_all(F.array(*[strip_markup(v) for v in values]))
+    return [tidy_lines(decoded[i]) for i in range(len(values))]
+
+
 def collapse_ws(c: Column | str) -> Column:
     """Collapse every run of Python white space to one space and strip the ends."""
     return ustrip(F.regexp_replace(_col(c), rf"[{WS}]+", " "))

@@ -49,3 +49,17 @@ def blocked_running_sum(
         out = out.withColumn(name, (F.col(f"_off_{name}") + F.col(f"_in_{name}")).cast("bigint"))
     drop = [blk] + [f"_{p}_{name}" for name in sums for p in ("v", "off", "in")]
     return out.drop(*drop)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when it arrives in fewer partitions.
+
+    Raw logs stored as a few large files (or one file with one row group) are
+    read by few tasks; the per-row HTML and JSON work that follows would run
+    on those few cores.  Inputs already split into enough partitions are left
+    as they are, so large inputs pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

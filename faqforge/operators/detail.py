@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faqforge.functions.jsonx import json_string
-from faqforge.functions.text import WS, html_to_text
+from faqforge.functions.text import WS, decode_entities_all, html_to_text, strip_markup, tidy_lines
+from faqforge.functions.windows import spread
 
 
 @dataclass(frozen=True)
@@ -38,17 +39,38 @@ FAQ_PROFILE = MarkupProfile(
 )
 
 
+def _view(html: F.Column, profile: MarkupProfile) -> F.Column:
+    if not profile.scope:
+        return html
+    return F.when(html.rlike(profile.scope), F.regexp_extract(html, profile.scope, 1)).otherwise(html)
+
+
+def raw_captures(html: F.Column, profile: MarkupProfile = FAQ_PROFILE) -> F.Column:
+    """Array of the category, title and answer captures with markup removed, not yet decoded."""
+    view = _view(html, profile)
+    return F.array(*[strip_markup(F.regexp_extract(view, p, 1)) for p in (profile.category, profile.title, profile.answer)])
+
+
 def page_fields(html: F.Column, profile: MarkupProfile = FAQ_PROFILE) -> F.Column:
     """Struct(category, title, answer) cleaned to text; a miss gives ''."""
-    if profile.scope:
-        view = F.when(html.rlike(profile.scope), F.regexp_extract(html, profile.scope, 1)).otherwise(html)
-    else:
-        view = html
-    return F.struct(
-        html_to_text(F.regexp_extract(view, profile.category, 1)).alias("category"),
-        html_to_text(F.regexp_extract(view, profile.title, 1)).alias("title"),
-        html_to_text(F.regexp_extract(view, profile.answer, 1)).alias("answer"),
-    )
+    view = _view(html, profile)
+    category, title, answer = [
+        html_to_text(F.regexp_extract(view, p, 1)) for p in (profile.category, profile.title, profile.answer)
+    ]
+    return F.struct(category.alias("category"), title.alias("title"), answer.alias("answer"))
+
+
+def extract_fields(df: DataFrame, html_col: str, when: F.Column, profile: MarkupProfile = FAQ_PROFILE) -> DataFrame:
+    """Add struct ``fields`` (category, title, answer) for rows where ``when`` holds.
+
+    Captures, entity decoding (one Python call per row at most) and line
+    tidying run in separate projections, so each is evaluated once.
+    """
+    keep = [c for c in df.columns]
+    staged = df.select(*keep, F.when(when, raw_captures(F.col(html_col), profile)).alias("_raw"))
+    staged = staged.select(*keep, decode_entities_all(F.col("_raw")).alias("_dec"))
+    fields = F.struct(*[tidy_lines(F.col("_dec")[i]).alias(n) for i, n in enumerate(("category", "title", "answer"))])
+    return staged.select(*keep, F.when(F.col("_dec").isNotNull(), fields).alias("fields"))
 
 
 def _success(df: DataFrame) -> F.Column:
@@ -64,13 +86,17 @@ def detail_results(detail_pages: DataFrame, profile: MarkupProfile = FAQ_PROFILE
     before the aggregation, so page HTML is never shuffled.
     """
     ok = _success(detail_pages)
-    staged = detail_pages.select(
+    rows = spread(detail_pages).select(
+        "feed_id", "source_id", "fetched_at", "error", "html", ok.alias("_ok")
+    )
+    rows = extract_fields(rows, "html", F.col("_ok"), profile)
+    staged = rows.select(
         "feed_id",
         "source_id",
         "fetched_at",
         "error",
-        ok.alias("_ok"),
-        F.when(ok, F.struct(page_fields(F.col("html"), profile).alias("f"), (F.col("html") == "").alias("empty"))).alias("_res"),
+        "_ok",
+        F.when(F.col("_ok"), F.struct(F.col("fields").alias("f"), (F.col("html") == "").alias("empty"))).alias("_res"),
     )
     agg = staged.groupBy("feed_id", "source_id").agg(
         F.max("_ok").alias("fetched"),

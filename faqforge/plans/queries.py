@@ -21,6 +21,7 @@ from faqforge.operators import envelopes, records, review
 from faqforge.operators import rewrite as rw
 from faqforge.operators.crawl import page_yield as yield_per_page
 from faqforge.operators.detail import ingest_detail_pages as ingest_details
+from faqforge.functions.windows import spread
 from faqforge.plans import reports
 from faqforge.plans.collect import A_COLUMNS
 from faqforge.plans.runs import collection_for, rewrite_for
@@ -220,7 +221,7 @@ def enrich_with_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 def html_to_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every fetched detail page cleaned to text."""
     pages = Tables(spark, tables_dir).detail_pages.filter(F.col("html").isNotNull())
-    return pages.repartition(spark.sparkContext.defaultParallelism).select(
+    return spread(pages).select(
         "feed_id", "source_id", "fetched_at", clean_html(F.col("html")).alias("text")
     )
 

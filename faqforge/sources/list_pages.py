@@ -39,8 +39,16 @@ def scan_list_pages(list_pages: DataFrame) -> DataFrame:
 
 
 def scan_with_values(list_pages: DataFrame) -> DataFrame:
-    """``scan_list_pages`` plus ``value``: the parsed body of ok results as a variant."""
-    latest = list_pages.groupBy("feed_id", "page").agg(
+    """``scan_list_pages`` plus ``value``: the parsed body of ok results as a variant.
+
+    The fetch rows are hash-partitioned on (feed_id, page) into the session's
+    shuffle partition count; the aggregation reuses that partitioning, and
+    because the count is explicit the adaptive planner keeps it instead of
+    merging small partitions, so the JSON work after it stays spread out.
+    """
+    parts = max(int(list_pages.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                list_pages.sparkSession.sparkContext.defaultParallelism)
+    latest = list_pages.repartition(parts, "feed_id", "page").groupBy("feed_id", "page").agg(
         F.count(F.lit(1)).alias("fetches"),
         F.max_by(F.struct("fetched_at", "body", "error"), "fetched_at").alias("_r"),
     )
