@@ -117,6 +117,24 @@ def detail_results(detail_pages: DataFrame, profile: MarkupProfile = FAQ_PROFILE
     )
 
 
+# Cross-check in DuckDB SQL over the raw detail_pages table.
+INGEST_DETAIL_PAGES_SQL = """
+WITH g AS (
+  SELECT feed_id, source_id,
+         bool_or(error IS NULL AND html IS NOT NULL) AS fetched,
+         count(*) AS fetches,
+         arg_max(html, fetched_at) FILTER (WHERE error IS NULL AND html IS NOT NULL) AS good_html,
+         arg_max_null(error, fetched_at) AS latest_error
+  FROM detail_pages
+  GROUP BY feed_id, source_id
+)
+SELECT feed_id, source_id, fetched, fetches,
+       CASE WHEN fetched THEN good_html END AS html,
+       CASE WHEN NOT fetched THEN latest_error END AS last_error
+FROM g
+"""
+
+
 def ingest_detail_pages(detail_pages: DataFrame) -> DataFrame:
     """One row per (feed_id, source_id): fetched flag, fetch count, latest good HTML, last error."""
     ok = _success(detail_pages)

@@ -277,6 +277,22 @@ def retry_outcomes(r: Rewrite) -> DataFrame:
     )
 
 
+# Cross-check in DuckDB SQL over the raw model_replies table.
+BACKOFF_GAPS_SQL = """
+WITH d AS (
+  SELECT DISTINCT ON (feed_id, page, pos, attempt) feed_id, page, pos, attempt, requested_at
+  FROM model_replies
+)
+SELECT c.feed_id, c.page, c.pos, c.attempt,
+       (epoch_us(c.requested_at) - epoch_us(p.requested_at)) / 1e6 AS gap_seconds,
+       least(8.0, 1.5 * (c.attempt - 1)) AS required_seconds,
+       (epoch_us(c.requested_at) - epoch_us(p.requested_at)) / 1e6 < least(8.0, 1.5 * (c.attempt - 1)) AS too_soon
+FROM d c JOIN d p
+  ON c.feed_id = p.feed_id AND c.page = p.page AND c.pos = p.pos AND p.attempt = c.attempt - 1
+WHERE c.attempt >= 2
+"""
+
+
 def backoff_gaps(model_replies: DataFrame) -> DataFrame:
     """Gap before each retry against the linear backoff min(8, 1.5 x previous attempt)."""
     rows = distinct_attempts(model_replies).select(*REPLY_KEYS, "attempt", "requested_at")
@@ -296,6 +312,21 @@ def backoff_gaps(model_replies: DataFrame) -> DataFrame:
     )
 
 
+# Cross-check in DuckDB SQL over the raw model_replies table.
+FAILURES_BY_HOUR_SQL = """
+WITH d AS (SELECT DISTINCT ON (feed_id, page, pos, attempt) * FROM model_replies)
+SELECT date_trunc('hour', requested_at) AS hour,
+       count(*) AS attempts,
+       count(*) FILTER (WHERE http_status = 429) AS rate_limited,
+       count(*) FILTER (WHERE http_status BETWEEN 500 AND 599) AS server_errors,
+       count(*) FILTER (WHERE error IS NOT NULL) AS transport_errors,
+       count(*) FILTER (WHERE http_status IS NOT NULL AND http_status <> 200 AND http_status <> 429
+                        AND NOT (http_status BETWEEN 500 AND 599)) AS other_errors
+FROM d
+GROUP BY 1
+"""
+
+
 def failures_by_hour(model_replies: DataFrame) -> DataFrame:
     """Attempts and failures per UTC hour."""
     rows = distinct_attempts(model_replies)
