@@ -1,0 +1,57 @@
+"""A live crawl in waves: fetch list pages until every feed's stop rule has fired.
+
+Each wave asks the next ``wave`` pages of every unfinished feed, appends the
+replies to the stored list log and re-judges the feeds; the driver only learns
+how many feeds remain open.  Detail pages of the collected ids are fetched
+once at the end.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from faqforge.operators import crawl, envelopes, records
+from faqforge.plans.collect import Collection
+from faqforge.sources import remote
+from faqforge.sources.list_pages import scan_with_values
+
+
+def crawl_in_waves(spark: SparkSession, feeds: DataFrame, log_dir: str, wave: int = 5,
+                   transport: remote.Transport | None = None, max_waves: int = 1000) -> DataFrame:
+    """Fetch list pages wave by wave into ``<log_dir>/list_pages``; return the final crawl walk.
+
+    Pages already in the log are kept; a page that failed is not asked again
+    within the run.
+    """
+    path = f"{log_dir.rstrip('/')}/list_pages"
+    for _ in range(max_waves):
+        try:
+            logged = spark.read.parquet(path)
+        except Exception:
+            logged = spark.createDataFrame([], remote.LIST_LOG_SCHEMA)
+        walk = _walk(logged, feeds)
+        wanted = remote.next_wave(walk, wave).join(feeds.select("feed_id", "max_pages"), "feed_id")
+        wanted = wanted.filter(F.col("max_pages").isNull() | (F.col("page") <= F.col("max_pages"))).drop("max_pages")
+        if wanted.limit(1).count() == 0:
+            return walk
+        remote.fetch_list_pages(wanted, feeds, transport).write.mode("append").parquet(path)
+    return _walk(spark.read.parquet(path), feeds)
+
+
+def _walk(list_log: DataFrame, feeds: DataFrame) -> DataFrame:
+    scan = scan_with_values(list_log)
+    env = envelopes.page_envelopes(scan)
+    items = envelopes.keep_object_items(envelopes.explode_elements(env), with_value=True)
+    firsts = records.first_listings(records.with_record_key(records.normalize_with_aliases(items)))
+    return crawl.crawl_walk(crawl.page_table(env, firsts), feeds)
+
+
+def fetch_details_for(spark: SparkSession, feeds: DataFrame, log_dir: str,
+                      transport: remote.Transport | None = None) -> DataFrame:
+    """Fetch the detail page of every collected id once into ``<log_dir>/detail_pages``."""
+    base = log_dir.rstrip("/")
+    empty = spark.createDataFrame([], remote.DETAIL_LOG_SCHEMA)
+    c = Collection(feeds, spark.read.parquet(f"{base}/list_pages"), empty)
+    remote.fetch_detail_pages(c.urls, transport).write.mode("overwrite").parquet(f"{base}/detail_pages")
+    return spark.read.parquet(f"{base}/detail_pages")
