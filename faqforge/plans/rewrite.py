@@ -32,9 +32,15 @@ class Rewrite:
     def a(self) -> DataFrame:
         return self.a_in
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        """A joined once to the final attempts, with every step's result as columns."""
+        finals = mr.final_attempts(self.model_replies, self.max_retries)
+        return self._stage(rw.rewrite_rows(self.a, finals), "rows")
+
     @cached_property
     def routes(self) -> DataFrame:
-        return rw.route_by_answer(self.a)
+        return self.rows.select(*mr.REPLY_KEYS, "to_model")
 
     @cached_property
     def to_model(self) -> DataFrame:
@@ -43,27 +49,43 @@ class Rewrite:
     @cached_property
     def finals(self) -> DataFrame:
         """Final logged call outcome of every row that goes to the model."""
-        return self._stage(mr.batch_inference(self.to_model, self.model_replies, self.max_retries), "finals")
+        return self.rows.filter(F.col("to_model")).select(*mr.REPLY_KEYS, "attempts", "http_status", "body", "error")
 
     @cached_property
     def completions(self) -> DataFrame:
-        return self._stage(rw.unwrap_completions(self.finals), "completions")
+        return self.rows.filter(F.col("to_model")).select(
+            *mr.REPLY_KEYS, "content", F.col("call_reason").alias("reason")
+        )
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return self._stage(rw.parse_model_json(self.completions), "parsed")
+        return self.rows.filter(F.col("content").isNotNull()).select(
+            *mr.REPLY_KEYS, "payload", F.col("parse_reason").alias("reason")
+        )
 
     @cached_property
     def validated(self) -> DataFrame:
-        return self._stage(rw.validate_payloads(self.parsed, self.a), "validated")
+        return self.rows.filter(F.col("payload").isNotNull()).select(
+            *mr.REPLY_KEYS,
+            F.col("v_valid").alias("valid"),
+            F.col("v_question").alias("question"),
+            F.col("v_answer").alias("answer"),
+            F.col("v_status").alias("status"),
+            F.col("v_reason").alias("reason"),
+        )
 
     @cached_property
     def payloads(self) -> DataFrame:
-        return self._stage(rw.apply_fallback(self.a, self.completions, self.parsed, self.validated), "payloads")
+        return self.rows.select(
+            *mr.REPLY_KEYS,
+            F.col("f_question").alias("question"),
+            F.col("f_answer").alias("answer"),
+            F.col("f_status").alias("status"),
+            F.col("f_reason").alias("reason"),
+        )
 
     @cached_property
     def b(self) -> DataFrame:
         """Dataset B with status and reason; reason is empty on ok rows."""
-        b = rw.build_b_records(self.a, self.payloads, self.model, self.instruction)
-        b = b.withColumn("reason", F.when(F.col("status") == rw.OK, F.lit("")).otherwise(F.col("reason")))
-        return self._stage(b, "b")
+        b = rw.b_from_rows(self.rows, self.model, self.instruction)
+        return b.withColumn("reason", F.when(F.col("status") == rw.OK, F.lit("")).otherwise(F.col("reason")))
