@@ -63,3 +63,13 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach the columns of ``totals``, a global aggregate of exactly one row, to every row of ``df``.
+
+    ``totals`` must come from ``agg`` without grouping keys, so its size is
+    one row whatever the input; broadcasting it costs one row per task and
+    ``df`` is never shuffled.
+    """
+    return df.join(F.broadcast(totals), how="inner")

@@ -21,7 +21,7 @@ from faqforge.operators import envelopes, records, review
 from faqforge.operators import rewrite as rw
 from faqforge.operators.crawl import page_yield as yield_per_page
 from faqforge.operators.detail import ingest_detail_pages as ingest_details
-from faqforge.functions.windows import spread
+from faqforge.functions.windows import spread, with_totals
 from faqforge.plans import reports
 from faqforge.plans.collect import A_COLUMNS
 from faqforge.plans.runs import collection_for, rewrite_for
@@ -78,7 +78,8 @@ def run_collect_rewrite(spark: SparkSession, tables_dir: str, skip_rewrite: bool
     write_snapshot(c.a, f"{out}/faq_a", "collected_at")
     stored_a = read_snapshot(spark, f"{out}/faq_a")
     export_csv(stored_a, f"{out}/faq_a_csv", A_CSV_COLUMNS)
-    counters = reports.collect_metrics(c).crossJoin(
+    counters = with_totals(
+        reports.collect_metrics(c),
         c.walk.agg(F.sum(F.col("failed").cast("int")).cast("bigint").alias("failed_feeds"))
     )
     if skip_rewrite:
@@ -90,7 +91,7 @@ def run_collect_rewrite(spark: SparkSession, tables_dir: str, skip_rewrite: bool
         stored_b = read_snapshot(spark, f"{out}/faq_b")
         export_csv(stored_b, f"{out}/faq_b_csv", B_CSV_COLUMNS)
         rewrite_counts = reports.transform_metrics(_StoredB(stored_b))
-    row = counters.crossJoin(rewrite_counts).select(
+    row = with_totals(counters, rewrite_counts).select(
         "collected", "detail_filled", "detail_failed", F.coalesce("failed_feeds", F.lit(0)).alias("failed_feeds"),
         "total", "ok", "held",
     )

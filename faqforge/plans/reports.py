@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faqforge.functions.text import collapse_ws, html_to_text, is_blank, ustrip
-from faqforge.functions.windows import blocked_running_sum
+from faqforge.functions.windows import blocked_running_sum, with_totals
 from faqforge.operators.records import ALIASES, KEYS
 from faqforge.operators.rewrite import HELD, OK
 from faqforge.plans.collect import Collection
@@ -228,7 +228,7 @@ def collect_metrics(c: Collection) -> DataFrame:
         _count_if((~has_id | fetched) & ~is_blank(answer)).alias("detail_filled"),
     )
     collected = c.a.agg(F.count(F.lit(1)).alias("collected"))
-    return collected.crossJoin(per_run).select(
+    return with_totals(collected, per_run).select(
         F.col("collected").cast("bigint"),
         F.coalesce("detail_filled", F.lit(0)).cast("bigint").alias("detail_filled"),
         F.coalesce("detail_failed", F.lit(0)).cast("bigint").alias("detail_failed"),
@@ -429,9 +429,7 @@ def reason_counts(r: Rewrite) -> DataFrame:
     total = r.b.agg(F.count(F.lit(1)).alias("_total"))
     held = r.b.filter((F.col("status") == HELD) & (F.col("reason") != ""))
     return (
-        held.groupBy("reason")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .crossJoin(total)
+        with_totals(held.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")), total)
         .select("reason", "rows", (F.col("rows") / F.col("_total")).alias("share"))
     )
 
@@ -477,7 +475,7 @@ def progress_checkpoints(r: Rewrite, step: int = 50) -> DataFrame:
     )
     total = b.agg(F.count(F.lit(1)).alias("total"))
     return (
-        rows.crossJoin(total)
+        with_totals(rows, total)
         .filter((F.col("row_number") % step == 0) | (F.col("row_number") == F.col("total")))
         .select("row_number", F.col("total").cast("bigint"), "ok_so_far", "held_so_far")
     )
