@@ -103,12 +103,14 @@ def detail_results(detail_pages: DataFrame, profile: MarkupProfile = FAQ_PROFILE
         F.count(F.lit(1)).alias("fetches"),
         F.max_by("_res", F.when(F.col("_ok"), F.col("fetched_at"))).alias("_res"),
         F.max_by("error", "fetched_at").alias("_last_error"),
+        F.max(F.when(F.col("_ok"), F.col("fetched_at"))).alias("detail_fetched_at"),
     )
     return agg.select(
         "feed_id",
         "source_id",
         "fetched",
         "fetches",
+        "detail_fetched_at",
         F.col("_res.f.category").alias("d_category"),
         F.col("_res.f.title").alias("d_title"),
         F.col("_res.f.answer").alias("d_answer"),

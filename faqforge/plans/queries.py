@@ -446,3 +446,13 @@ def question_rewrites(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rewrite_length_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.rewrite_length_change(rewrite_for(spark, tables_dir))
+
+
+def stale_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected ids whose detail page is older than their latest listing."""
+    return reports.stale_details(collection_for(spark, tables_dir))
+
+
+def answer_change_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, the share of ok rows the model changed and their mean length ratio."""
+    return reports.answer_change_by_feed(rewrite_for(spark, tables_dir))

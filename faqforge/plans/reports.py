@@ -56,6 +56,30 @@ def answer_source_breakdown(c: Collection) -> DataFrame:
     return c.enriched.groupBy("feed_id", answer_source(c).alias("source")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def stale_details(c: Collection) -> DataFrame:
+    """Collected ids whose detail page was fetched before the list page that last listed them.
+
+    ``listed_at`` is the latest fetch time of a kept list page that lists the
+    id; ``detail_fetched_at`` is the time of the detail fetch whose fields A
+    used.  A detail page older than a later listing may be outdated.  Rows
+    are keyed by (feed_id, source_id); ids with no successful detail fetch
+    are absent.
+    """
+    page_times = c.envelopes.select("feed_id", "page", "fetched_at")
+    listings = c.kept_records.filter(F.col("source_id") != "").select("feed_id", "page", "source_id")
+    listed = listings.join(page_times, ["feed_id", "page"]).groupBy("feed_id", "source_id").agg(
+        F.max("fetched_at").alias("listed_at"), F.count(F.lit(1)).alias("listings")
+    )
+    fetched = c.details.filter(F.col("fetched")).select("feed_id", "source_id", "detail_fetched_at")
+    lag = F.unix_micros(F.col("listed_at").cast("timestamp")) - F.unix_micros(F.col("detail_fetched_at").cast("timestamp"))
+    return (
+        listed.join(fetched, ["feed_id", "source_id"])
+        .filter(F.col("detail_fetched_at") < F.col("listed_at"))
+        .select("feed_id", "source_id", "listed_at", "detail_fetched_at",
+                (lag / F.lit(1e6)).alias("lag_seconds"), F.col("listings").cast("bigint"))
+    )
+
+
 def empty_answer_records(c: Collection) -> DataFrame:
     """A rows with no answer to rewrite, and why the detail page did not help."""
     reason = (
@@ -375,10 +399,11 @@ def top_feeds_by_held(r: Rewrite, k: int = 10) -> DataFrame:
 
 
 def _ok_with_a(r: Rewrite) -> DataFrame:
-    ok = r.payloads.filter(F.col("status") == OK).select(
-        *KEYS, F.col("question").alias("new_question"), F.col("answer").alias("new_answer")
+    """Ok rows with A's columns and the model's question and answer, from the one joined rewrite row."""
+    return r.rows.filter(F.col("f_status") == OK).select(
+        *KEYS, "source_id", "category", "question", "answer",
+        F.col("f_question").alias("new_question"), F.col("f_answer").alias("new_answer"),
     )
-    return ok.join(r.a.select(*KEYS, "source_id", "category", "question", "answer"), KEYS)
 
 
 def unchanged_rewrites(r: Rewrite) -> DataFrame:
@@ -414,6 +439,35 @@ def rewrite_length_change(r: Rewrite) -> DataFrame:
     )
 
 
+def answer_change_by_feed(r: Rewrite) -> DataFrame:
+    """Per feed: how many ok rows the model changed, and how much longer or shorter it made them.
+
+    An answer counts as changed when its cleaned, white-space-collapsed text
+    differs from the cleaned original (the ``unchanged_rewrites`` test).
+    ``mean_length_ratio`` averages cleaned rewritten length over cleaned
+    original length, over rows whose cleaned original is not empty.  Feeds
+    whose rows were all held are absent.
+    """
+    rows = _ok_with_a(r).select(
+        "feed_id",
+        collapse_ws(html_to_text(F.col("answer"))).alias("_orig"),
+        collapse_ws(html_to_text(F.col("new_answer"))).alias("_new"),
+    )
+    ratio = F.when(F.length("_orig") > 0, F.length("_new") / F.length("_orig"))
+    out = rows.groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("ok_rows"),
+        _count_if(F.col("_new") != F.col("_orig")).alias("changed"),
+        F.avg(ratio).alias("mean_length_ratio"),
+    )
+    return out.select(
+        "feed_id",
+        F.col("ok_rows").cast("bigint"),
+        F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed"),
+        (F.coalesce("changed", F.lit(0)) / F.col("ok_rows")).alias("changed_share"),
+        "mean_length_ratio",
+    )
+
+
 def transform_metrics(r: Rewrite) -> DataFrame:
     """One row over B: total, ok and held rows."""
     return r.b.agg(

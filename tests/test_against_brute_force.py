@@ -7,7 +7,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from brute import collect, rewrite
+from brute import collect, html_to_text, latest_pages, rewrite
 from conftest import data_dir
 from faqforge.operators.rewrite import DEFAULT_INSTRUCTION, DEFAULT_MODEL
 from faqforge.plans import queries as q
@@ -58,3 +58,59 @@ def test_rewrite_matches(spark, case):
     assert set(got) == set(expected)
     bad = [k for k in expected if got[k] != expected[k]]
     assert not bad, [(got[k], expected[k]) for k in bad[:3]]
+
+
+def _collapse(s):
+    return " ".join(s.split())
+
+
+def test_answer_change_matches(spark, case):
+    folder, a, _ = case
+    b = rewrite(a, _rows(folder, "model_replies"), DEFAULT_MODEL, DEFAULT_INSTRUCTION, with_payload=True)
+    originals = {_key(r): r["answer"] for r in a}
+    per_feed = {}
+    for r in b:
+        if r["status"] != "ok":
+            continue
+        orig = _collapse(html_to_text(originals[_key(r)]))
+        new = _collapse(html_to_text(r["new_answer"]))
+        n, changed, ratios = per_feed.get(r["feed_id"], (0, 0, []))
+        if orig:
+            ratios = ratios + [len(new) / len(orig)]
+        per_feed[r["feed_id"]] = (n + 1, changed + (new != orig), ratios)
+    want = {f: (n, c, c / n, sum(rs) / len(rs) if rs else None) for f, (n, c, rs) in per_feed.items()}
+    got = {r.feed_id: (r.ok_rows, r.changed, r.changed_share, r.mean_length_ratio)
+           for r in q.answer_change_by_feed(spark, folder).collect()}
+    assert set(got) == set(want)
+    for f in want:
+        assert got[f][:2] == want[f][:2]
+        assert got[f][2] == pytest.approx(want[f][2])
+        assert (got[f][3] is None) == (want[f][3] is None)
+        if want[f][3] is not None:
+            assert got[f][3] == pytest.approx(want[f][3])
+
+
+def test_stale_details_matches(spark, case):
+    folder, _, _ = case
+    list_rows, detail_rows = _rows(folder, "list_pages"), _rows(folder, "detail_pages")
+    _, _, kept = collect(_rows(folder, "feeds"), list_rows, detail_rows)
+    pages = latest_pages(list_rows)
+    listed = {}
+    for r in kept:
+        if r["source_id"]:
+            key = (r["feed_id"], r["source_id"])
+            at = pages[(r["feed_id"], r["page"])]["fetched_at"]
+            last, n = listed.get(key, (at, 0))
+            listed[key] = (max(last, at), n + 1)
+    fetched = {}
+    for r in detail_rows:
+        if r["error"] is None and r["html"] is not None:
+            key = (r["feed_id"], r["source_id"])
+            fetched[key] = max(fetched.get(key, r["fetched_at"]), r["fetched_at"])
+    want = {k: (listed[k][0], fetched[k], listed[k][1]) for k in listed if k in fetched and fetched[k] < listed[k][0]}
+    got = {(r.feed_id, r.source_id): (r.listed_at, r.detail_fetched_at, r.listings, r.lag_seconds)
+           for r in q.stale_details(spark, folder).collect()}
+    assert set(got) == set(want)
+    for k, (listed_at, detail_at, n) in want.items():
+        assert got[k][:3] == (listed_at, detail_at, n)
+        assert got[k][3] == pytest.approx((listed_at - detail_at).total_seconds())
