@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faqforge.functions.joins import join_per_key
 from faqforge.functions.windows import blocked_running_sum
 
 KEPT_RULES = ("no_new_records", "total_pages", "total_count")
@@ -100,22 +101,24 @@ def crawl_walk(pages: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
-def on_kept_pages(df: DataFrame, walk: DataFrame) -> DataFrame:
+def on_kept_pages(df: DataFrame, walk: DataFrame, walk_rows: int | None = None) -> DataFrame:
     """Rows of ``df`` on pages kept by the walk (failed feeds keep nothing).
 
-    ``walk`` has one row per feed, so the adaptive planner broadcasts it.
+    ``walk`` has one row per feed; it is broadcast when its measured size
+    allows, else joined with salt on the page so a hot feed spans many tasks.
     """
     live = walk.filter(~F.col("failed")).select("feed_id", F.col("kept_pages").alias("_last"))
-    return df.join(live, "feed_id").filter(F.col("page") <= F.col("_last")).drop("_last")
+    joined = join_per_key(df, live, "feed_id", small_rows=walk_rows, salt_by=["page"])
+    return joined.filter(F.col("page") <= F.col("_last")).drop("_last")
 
 
-def crawl_cutoff(pages: DataFrame, walk: DataFrame) -> DataFrame:
+def crawl_cutoff(pages: DataFrame, walk: DataFrame, walk_rows: int | None = None) -> DataFrame:
     """Kept pages: one row per page up to each non-failed feed's last kept page."""
-    return on_kept_pages(pages.select("feed_id", "page"), walk)
+    return on_kept_pages(pages.select("feed_id", "page"), walk, walk_rows)
 
 
-def page_yield(pages: DataFrame, walk: DataFrame) -> DataFrame:
+def page_yield(pages: DataFrame, walk: DataFrame, walk_rows: int | None = None) -> DataFrame:
     """New and cumulative unique records on every kept page of non-failed feeds."""
-    return on_kept_pages(pages, walk).select(
+    return on_kept_pages(pages, walk, walk_rows).select(
         "feed_id", "page", "new_records", F.col("unique_so_far").alias("cumulative")
     )

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faqforge.functions.joins import join_per_key
 from faqforge.functions.jsonx import json_string
 from faqforge.functions.text import WS, decode_entities_all, html_to_text, strip_markup, tidy_lines
 from faqforge.functions.windows import spread
@@ -171,11 +172,12 @@ def fill_template(template: F.Column, source_id: F.Column) -> F.Column:
 def plan_detail_urls(ids: DataFrame, feeds: DataFrame) -> DataFrame:
     """Detail URL for each distinct (feed_id, source_id) with a non-empty id.
 
-    Feeds absent from ``feeds`` give no rows.  The feeds table is small; the
-    adaptive planner broadcasts it when its measured size allows.
+    Feeds absent from ``feeds`` give no rows.  The feeds table is broadcast
+    when its measured size allows, else joined with salt on the id.
     """
     distinct_ids = ids.filter(F.col("source_id") != "").select("feed_id", "source_id").distinct()
-    return distinct_ids.join(feeds.select("feed_id", "detail_url_template"), "feed_id").select(
+    templates = feeds.select("feed_id", "detail_url_template")
+    return join_per_key(distinct_ids, templates, "feed_id", salt_by=["source_id"]).select(
         "feed_id",
         "source_id",
         fill_template(F.col("detail_url_template"), F.col("source_id")).alias("detail_url"),
@@ -206,7 +208,7 @@ def enrich_with_detail(records: DataFrame, details: DataFrame, feeds: DataFrame)
     """
     templates = feeds.select("feed_id", "detail_url_template")
     joined = (
-        records.join(templates, "feed_id", "left")
+        join_per_key(records, templates, "feed_id", "left", salt_by=["page", "pos"])
         .join(details, ["feed_id", "source_id"], "left")
         .withColumn(
             "detail_url",

@@ -84,12 +84,17 @@ class Collection:
     def walk(self) -> DataFrame:
         return self._stage(crawl.crawl_walk(self.pages, self.feeds), "walk")
 
+    @cached_property
+    def walk_rows(self) -> int:
+        """Row count of the stored walk (one per feed), which sizes the joins to it."""
+        return self.walk.count()
+
     @cached_property
     def kept_pages(self) -> DataFrame:
-        return crawl.crawl_cutoff(self.pages, self.walk)
+        return crawl.crawl_cutoff(self.pages, self.walk, self.walk_rows)
 
     def on_kept_pages(self, df: DataFrame) -> DataFrame:
-        return crawl.on_kept_pages(df, self.walk)
+        return crawl.on_kept_pages(df, self.walk, self.walk_rows)
 
     @cached_property
     def kept_records(self) -> DataFrame:

@@ -238,7 +238,7 @@ def extract_page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = collection_for(spark, tables_dir)
-    return yield_per_page(c.pages, c.walk)
+    return yield_per_page(c.pages, c.walk, c.walk_rows)
 
 
 def crawl_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
