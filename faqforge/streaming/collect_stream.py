@@ -3,10 +3,12 @@
 One Structured Streaming query reads both fetch logs (as one unioned stream)
 and, for every micro-batch:
 
-1. appends the batch's raw rows to the stored fetch logs
-   (``raw/list_pages/batch=<id>``, ``raw/detail_pages/batch=<id>``);
+1. appends the batch's raw rows to the stored fetch logs, partitioned by
+   feed (``raw/list_pages/batch=<id>/feed_id=<feed>``, likewise for details);
 2. recomputes A for the feeds the batch touched, over their whole stored logs,
-   and writes it as version ``<id>`` (``a_versions/version=<id>``);
+   and writes it as version ``<id>`` (``a_versions/version=<id>``).  The
+   semi-join on the touched feeds prunes the stored logs to those feeds'
+   partitions, so a batch reads only the logs of the feeds it touched;
 3. records which feeds version ``<id>`` covers (``feed_versions``).
 
 The current A is, per feed, the rows of its latest version.  A later fetch of
@@ -21,12 +23,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faqforge.functions.joins import join_per_key
 from faqforge.plans.collect import A_COLUMNS, Collection
 from faqforge.plans.store import StageStore
 from faqforge.sources.tables import DETAIL_PAGES, LIST_PAGES, Tables
 
 LIST_COLUMNS = ["feed_id", "page", "fetched_at", "http_status", "body", "error"]
 DETAIL_COLUMNS = ["feed_id", "source_id", "detail_url", "fetched_at", "http_status", "html", "error"]
+# Most touched feeds of one batch that are named in a partition filter; each is one short id.
+MAX_PRUNED_FEEDS = 10_000
+# Stored log schemas, batch and feed partitions included, so partition values are never type-guessed.
+LIST_LOG = "page int, fetched_at timestamp, http_status int, body string, error string, batch bigint, feed_id string"
+DETAIL_LOG = ("source_id string, detail_url string, fetched_at timestamp, http_status int, html string, "
+              "error string, batch bigint, feed_id string")
 _ENVELOPE = [
     "kind", "feed_id", "page", "source_id", "detail_url", "fetched_at", "http_status", "body", "html", "error",
 ]
@@ -56,20 +65,34 @@ class FeedStream:
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         lists = batch.filter(F.col("kind") == "list").select(*LIST_COLUMNS)
         details = batch.filter(F.col("kind") == "detail").select(*DETAIL_COLUMNS)
-        lists.write.mode("overwrite").parquet(f"{self._raw('list_pages')}/batch={batch_id}")
-        details.write.mode("overwrite").parquet(f"{self._raw('detail_pages')}/batch={batch_id}")
+        lists.write.mode("overwrite").partitionBy("feed_id").parquet(f"{self._raw('list_pages')}/batch={batch_id}")
+        details.write.mode("overwrite").partitionBy("feed_id").parquet(f"{self._raw('detail_pages')}/batch={batch_id}")
         touched = batch.select("feed_id").distinct()
-        all_lists = self.spark.read.parquet(self._raw("list_pages")).drop("batch")
-        all_details = self.spark.read.parquet(self._raw("detail_pages")).drop("batch")
+        all_lists = self.spark.read.schema(LIST_LOG).parquet(self._raw("list_pages")).select(*LIST_COLUMNS)
+        all_details = self.spark.read.schema(DETAIL_LOG).parquet(self._raw("detail_pages")).select(*DETAIL_COLUMNS)
+        scope = self._scope(touched)
         run = Collection(
-            self.feeds.join(touched, "feed_id", "left_semi"),
-            all_lists.join(touched, "feed_id", "left_semi"),
-            all_details.join(touched, "feed_id", "left_semi"),
+            scope(self.feeds),
+            scope(all_lists),
+            scope(all_details),
             store=StageStore(self.spark, f"{self.root}/stages"),
         )
         run.a.write.mode("overwrite").parquet(f"{self.root}/a_versions/version={batch_id}")
         touched.write.mode("overwrite").parquet(f"{self.root}/feed_versions/version={batch_id}")
 
+    def _scope(self, touched: DataFrame):
+        """A filter of frames to the touched feeds.
+
+        Up to ``MAX_PRUNED_FEEDS`` touched feeds are read as a list of ids and
+        filtered on the stored logs' partition column, so only their files are
+        read.  More feeds than that are kept by a size-checked semi-join.
+        """
+        ids = [r.feed_id for r in touched.limit(MAX_PRUNED_FEEDS + 1).collect()]
+        if len(ids) <= MAX_PRUNED_FEEDS:
+            return lambda df: df.filter(F.col("feed_id").isin(ids))
+        keys = touched.select("feed_id")
+        return lambda df: join_per_key(df, keys.withColumn("_t", F.lit(True)), "feed_id").drop("_t")
+
     def current(self) -> DataFrame:
         """A as maintained so far: per feed, the rows of its latest version."""
         versions = self.spark.read.parquet(f"{self.root}/feed_versions")
