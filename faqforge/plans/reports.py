@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faqforge.functions.text import collapse_ws, html_to_text, is_blank, ustrip
+from faqforge.functions.joins import join_per_key
 from faqforge.functions.windows import blocked_running_sum, with_totals
 from faqforge.operators.records import ALIASES, KEYS
 from faqforge.operators.rewrite import HELD, OK
@@ -268,7 +269,9 @@ def approx_distinct_ids(c: Collection, rsd: float = 0.01, exact_below: int = 200
     ids = c.normalized.filter(F.col("source_id") != "").select("feed_id", "source_id")
     approx = ids.groupBy("feed_id").agg(F.approx_count_distinct("source_id", rsd).alias("_est"))
     small = approx.filter(F.col("_est") < exact_below).select("feed_id")
-    exact = ids.join(small, "feed_id", "left_semi").groupBy("feed_id").agg(F.countDistinct("source_id").alias("_exact"))
+    exact = join_per_key(ids, small, "feed_id", salt_by=["source_id"]).groupBy("feed_id").agg(
+        F.countDistinct("source_id").alias("_exact")
+    )
     feeds = c.normalized.select("feed_id").distinct()
     return (
         feeds.join(approx, "feed_id", "left")
