@@ -56,9 +56,11 @@ def final_attempts(model_replies: DataFrame, max_retries: int = 2) -> DataFrame:
     Among attempts up to ``max(1, max_retries + 1)``, the first whose result is
     not retryable, else the last one present.  The row-number filter lets
     Spark keep one attempt per key in each map task before the exchange.
+    Logged copies of an attempt are identical rows, so whichever copy the
+    filter keeps carries the same values; no separate dedup shuffle is needed.
     """
     allowed = max(1, max_retries + 1)
-    rows = distinct_attempts(model_replies).filter(F.col("attempt") <= allowed)
+    rows = model_replies.filter(F.col("attempt") <= allowed)
     is_final = ~retryable(F.col("http_status"), F.col("error"))
     # Final results first, earliest first; otherwise the latest retried attempt.
     order = Window.partitionBy(*REPLY_KEYS).orderBy(
