@@ -204,7 +204,8 @@ def enrich_with_detail(records: DataFrame, details: DataFrame, feeds: DataFrame)
     non-empty detail category replaces category, a non-empty detail title
     replaces title and question, a non-empty detail answer replaces answer, and
     raw_json becomes the lineage object even when nothing was extracted.
-    Adds ``wrapped``, ``from_detail``, ``d_title`` and ``html_empty`` for reports.
+    Adds ``wrapped``, ``from_detail``, the listed question and category, ``d_title`` and
+    ``html_empty`` for reports.
     """
     templates = feeds.select("feed_id", "detail_url_template")
     joined = (
@@ -238,6 +239,7 @@ def enrich_with_detail(records: DataFrame, details: DataFrame, feeds: DataFrame)
         wrapped.alias("wrapped"),
         from_detail.alias("from_detail"),
         F.col("question").alias("listed_question"),
+        F.col("category").alias("listed_category"),
         F.coalesce(F.col("d_title"), F.lit("")).alias("d_title"),
         F.coalesce(F.col("fetched"), F.lit(False)).alias("fetched"),
         F.coalesce(F.col("html_empty"), F.lit(False)).alias("html_empty"),

@@ -404,6 +404,11 @@ def detail_title_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.detail_title_overrides(collection_for(spark, tables_dir))
 
 
+def detail_category_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected records whose category came from the detail page and differs from the listing."""
+    return reports.detail_category_overrides(collection_for(spark, tables_dir))
+
+
 def approx_distinct_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.approx_distinct_ids(collection_for(spark, tables_dir))
 

@@ -240,6 +240,17 @@ def detail_title_overrides(c: Collection) -> DataFrame:
     ).select(*KEYS, "listed_question", "question")
 
 
+def detail_category_overrides(c: Collection) -> DataFrame:
+    """A rows whose listed category was replaced by a different category from the detail page.
+
+    Many such rows in one feed mean the list endpoint and the site disagree
+    about the category names, so category reports over A mix both schemes.
+    """
+    return c.enriched.filter(F.col("category") != F.col("listed_category")).select(
+        *KEYS, "source_id", "listed_category", "category"
+    )
+
+
 def collect_metrics(c: Collection) -> DataFrame:
     """One row: records kept, answers filled and detail failures, counted before dedup."""
     rows = c.kept_records.join(

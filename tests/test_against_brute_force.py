@@ -114,3 +114,12 @@ def test_stale_details_matches(spark, case):
     for k, (listed_at, detail_at, n) in want.items():
         assert got[k][:3] == (listed_at, detail_at, n)
         assert got[k][3] == pytest.approx((listed_at - detail_at).total_seconds())
+
+
+def test_category_overrides_match(spark, case):
+    folder, a, _ = case
+    _, _, kept = collect(_rows(folder, "feeds"), _rows(folder, "list_pages"), _rows(folder, "detail_pages"))
+    listed = {_key(r): r["category"] for r in kept}
+    want = {_key(r): (r["source_id"], listed[_key(r)], r["category"]) for r in a if r["category"] != listed[_key(r)]}
+    got = {_key(r): (r.source_id, r.listed_category, r.category) for r in q.detail_category_overrides(spark, folder).collect()}
+    assert got == want
