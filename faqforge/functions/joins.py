@@ -38,3 +38,17 @@ def join_per_key(big: DataFrame, small: DataFrame, key: str | list[str], how: st
     salted_small = small.select("*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_salt"))
     salted_big = big.select("*", F.pmod(F.xxhash64(*salt_cols), F.lit(buckets)).cast("int").alias("_salt"))
     return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")
+
+
+def left_join_by_id(df: DataFrame, other: DataFrame, keys: list[str], id_col: str = "source_id") -> DataFrame:
+    """Left join on ``keys`` for rows whose ``id_col`` is non-empty; rows with an empty id bypass it.
+
+    Rows without an id can never match, and they all share one join key per
+    feed, so a feed full of id-less items would put them in a single task.
+    They skip the shuffle and get nulls for ``other``'s columns instead.
+    """
+    blank = F.coalesce(F.col(id_col), F.lit("")) == ""
+    extra = [f for f in other.schema.fields if f.name not in keys]
+    matched = df.filter(~blank).join(other, keys, "left")
+    skipped = df.filter(blank).select("*", *[F.lit(None).cast(f.dataType).alias(f.name) for f in extra])
+    return matched.unionByName(skipped)

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faqforge.functions.joins import join_per_key
+from faqforge.functions.joins import join_per_key, left_join_by_id
 from faqforge.functions.jsonx import json_string
 from faqforge.functions.text import WS, decode_entities_all, html_to_text, strip_markup, tidy_lines
 from faqforge.functions.windows import spread
@@ -209,8 +209,8 @@ def enrich_with_detail(records: DataFrame, details: DataFrame, feeds: DataFrame)
     """
     templates = feeds.select("feed_id", "detail_url_template")
     joined = (
-        join_per_key(records, templates, "feed_id", "left", salt_by=["page", "pos"])
-        .join(details, ["feed_id", "source_id"], "left")
+        left_join_by_id(join_per_key(records, templates, "feed_id", "left", salt_by=["page", "pos"]),
+                        details, ["feed_id", "source_id"])
         .withColumn(
             "detail_url",
             F.when(F.col("source_id") != "", fill_template(F.col("detail_url_template"), F.col("source_id"))),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faqforge.functions.text import collapse_ws, html_to_text, is_blank, ustrip
-from faqforge.functions.joins import join_per_key
+from faqforge.functions.joins import join_per_key, left_join_by_id
 from faqforge.functions.windows import blocked_running_sum, with_totals
 from faqforge.operators.records import ALIASES, KEYS
 from faqforge.operators.rewrite import HELD, OK
@@ -253,8 +253,8 @@ def detail_category_overrides(c: Collection) -> DataFrame:
 
 def collect_metrics(c: Collection) -> DataFrame:
     """One row: records kept, answers filled and detail failures, counted before dedup."""
-    rows = c.kept_records.join(
-        c.details.select("feed_id", "source_id", "fetched", "d_answer"), ["feed_id", "source_id"], "left"
+    rows = left_join_by_id(
+        c.kept_records, c.details.select("feed_id", "source_id", "fetched", "d_answer"), ["feed_id", "source_id"]
     )
     has_id = F.col("source_id") != ""
     fetched = has_id & F.coalesce(F.col("fetched"), F.lit(False))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from faqforge.functions.joins import join_per_key
+from faqforge.functions.joins import join_per_key, left_join_by_id
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -19,3 +19,16 @@ def test_join_per_key_matches_plain_join(spark, how, max_rows):
     canon = lambda rows: sorted(tuple("" if v is None else str(v) for v in r) for r in rows)
     assert canon(got.collect()) == canon(want.collect())
     assert got.columns == want.columns
+
+
+def test_left_join_by_id_matches_plain_left_join(spark):
+    # Many id-less rows of one feed (the skew case), rows with and without a match, and a null id.
+    rows = [("f", "", i) for i in range(50)] + [("f", "1", 0), ("f", "2", 1), ("g", "1", 2), ("f", None, 3)]
+    df = spark.createDataFrame(rows, "feed_id string, source_id string, pos int")
+    other = spark.createDataFrame([("f", "1", "x", True), ("g", "9", "y", False)],
+                                  "feed_id string, source_id string, d string, ok boolean")
+    got = left_join_by_id(df, other, ["feed_id", "source_id"])
+    want = df.join(other, ["feed_id", "source_id"], "left")
+    canon = lambda rs: sorted(tuple("" if v is None else str(v) for v in r) for r in rs)
+    assert canon(got.select(*want.columns).collect()) == canon(want.collect())
+    assert dict(got.dtypes) == dict(want.dtypes)
