@@ -461,3 +461,8 @@ def stale_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_change_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed, the share of ok rows the model changed and their mean length ratio."""
     return reports.answer_change_by_feed(rewrite_for(spark, tables_dir))
+
+
+def held_reasons_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, the held reasons of B with their share of the feed's rows."""
+    return reports.held_reasons_by_feed(rewrite_for(spark, tables_dir))

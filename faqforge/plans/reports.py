@@ -502,6 +502,21 @@ def reason_counts(r: Rewrite) -> DataFrame:
     )
 
 
+def held_reasons_by_feed(r: Rewrite) -> DataFrame:
+    """Per feed and held reason: rows, and their share of the feed's rows in B.
+
+    Tells a feed with a prompt or format problem (``invalid_response_format``)
+    from one hit by API failures or empty sources.  Feeds with no held row are
+    absent.  One pass over B aggregates by feed, status and reason; the feed
+    totals are a window over those few aggregated rows per feed.
+    """
+    per = r.b.groupBy("feed_id", "status", "reason").agg(F.count(F.lit(1)).alias("rows"))
+    per = per.withColumn("_feed_rows", F.sum("rows").over(Window.partitionBy("feed_id")))
+    return per.filter(F.col("status") == HELD).select(
+        "feed_id", "reason", F.col("rows").cast("bigint"), (F.col("rows") / F.col("_feed_rows")).alias("share")
+    )
+
+
 def progress_checkpoints(r: Rewrite, step: int = 50) -> DataFrame:
     """Running ok and held counts at every ``step``-th row of B and at its last row.
 

@@ -123,3 +123,19 @@ def test_category_overrides_match(spark, case):
     want = {_key(r): (r["source_id"], listed[_key(r)], r["category"]) for r in a if r["category"] != listed[_key(r)]}
     got = {_key(r): (r.source_id, r.listed_category, r.category) for r in q.detail_category_overrides(spark, folder).collect()}
     assert got == want
+
+
+def test_held_reasons_by_feed_match(spark, case):
+    folder, a, _ = case
+    b = rewrite(a, _rows(folder, "model_replies"), DEFAULT_MODEL, DEFAULT_INSTRUCTION)
+    rows, held = {}, {}
+    for r in b:
+        rows[r["feed_id"]] = rows.get(r["feed_id"], 0) + 1
+        if r["status"] == "insufficient_source":
+            key = (r["feed_id"], r["reason"])
+            held[key] = held.get(key, 0) + 1
+    got = {(r.feed_id, r.reason): (r.rows, r.share) for r in q.held_reasons_by_feed(spark, folder).collect()}
+    assert set(got) == set(held)
+    for k, n in held.items():
+        assert got[k][0] == n
+        assert got[k][1] == pytest.approx(n / rows[k[0]])
