@@ -30,6 +30,19 @@ def rendezvous(key: Column, weights: Sequence[float]) -> Column:
     return F.array_min(F.array(*costs))["shard"]
 
 
+def _key() -> Column:
+    """Hash of a row's id, or of its text where it has none."""
+    return F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("text"))
+
+
+def with_shard(docs: DataFrame, weights: Sequence[float] = (1.0,) * 8) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) with the number of each row's shard in column ``shard``, replacing any such column.
+
+    Nothing is shuffled.  Rows without an id are placed by their text, so they spread too.
+    """
+    return docs.withColumn("shard", rendezvous(_key(), weights))
+
+
 def assign_shards(docs: DataFrame, weights: Sequence[float] = (1.0,) * 8, added_weight: float = 1.0) -> DataFrame:
     """Shard and place of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -41,7 +54,7 @@ def assign_shards(docs: DataFrame, weights: Sequence[float] = (1.0,) * 8, added_
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         "doc_id", (F.octet_length(text) + F.lit(1)).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("text")).alias("_key"))
+        _key().alias("_key"))
     rows = rows.select("doc_id", "size", "text_crc32", rendezvous(F.col("_key"), weights).alias("shard"),
                        rendezvous(F.col("_key"), [*weights, added_weight]).alias("grown_shard"), "_key")
     # Stored with a number for each row, so blocks are even whatever the keys are and hold no ties.
