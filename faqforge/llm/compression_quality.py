@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from faqforge.llm.arrow_text import text_slices
+from faqforge.llm.sampling import hash_sample
 
 BLOCK = 512
 LEVEL = 3
 DICTIONARY_BYTES = 256 << 10
-# The fit reads at most this many labelled texts of each class, and this many blocks for each dictionary.
+# The fit reads about this many labelled texts of each class, and this many blocks for each dictionary.
 SAMPLE_TEXTS = 5_000
 SAMPLE_BLOCKS = 6_000
 
@@ -71,25 +72,24 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
 def fit_compression_model(docs: DataFrame, labels: DataFrame) -> CompressionModel:
     """Learn from ``docs`` (``doc_id``, ``text``) whose ``labels`` row (``doc_id``, ``quality``) is 0 or 1.
 
-    The fit uses a fixed pseudo-random sample of labelled texts, at most
+    The fit uses a fixed pseudo-random sample of labelled texts, about
     ``SAMPLE_TEXTS`` of each class: three fifths fill the dictionaries, the rest
     fit the curve.  Rows with a null id or label are left out.  Without
     labels of both classes every text scores 0.5.
     """
-    order = F.xxhash64("doc_id", F.lit("sample"))
     rated = labels.filter(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rated = rated.filter("doc_id IS NOT NULL").select("doc_id", "quality", order.alias("_order"))
-    picked = [rated.filter(F.col("quality") == q).orderBy("_order", "doc_id").limit(SAMPLE_TEXTS) for q in (0, 1)]
+    rated = rated.filter("doc_id IS NOT NULL")
+    picked = [hash_sample(rated.filter(F.col("quality") == q), SAMPLE_TEXTS, "doc_id") for q in (0, 1)]
     sample = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
         F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
 
-    for_dictionary = F.pmod("_order", F.lit(5)) < 3
+    for_dictionary = F.pmod(F.xxhash64("doc_id"), F.lit(5)) < 3
     starts = F.sequence(F.lit(1), F.greatest(F.length("text"), F.lit(1)), F.lit(BLOCK))
     blocks = sample.filter(for_dictionary).select("doc_id", "quality", "text", F.explode(starts).alias("at"))
-    blocks = blocks.select("quality", F.substring("text", F.col("at"), F.lit(BLOCK)).alias("block"),
-                           F.xxhash64("doc_id", "at").alias("_order"))
+    blocks = blocks.select("doc_id", "at", "quality", F.substring("text", F.col("at"), F.lit(BLOCK)).alias("block"))
     dictionaries = tuple(
-        _dictionary([r.block.encode() for r in blocks.filter(F.col("quality") == q).orderBy("_order", "block").limit(SAMPLE_BLOCKS).collect()])
+        _dictionary(sorted(r.block.encode() for r in hash_sample(
+            blocks.filter(F.col("quality") == q), SAMPLE_BLOCKS, "doc_id", "at").collect()))
         for q in (0, 1))
     seen = sample.filter(~for_dictionary).select("quality", "text").mapInArrow(
         lambda batches: _rated_measures(batches, dictionaries), "quality int, difference double, size double").toPandas()

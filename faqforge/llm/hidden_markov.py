@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faqforge.llm.matrix_sums import summed_matrix
+from faqforge.llm.sampling import hash_sample
 
 # Training cuts sequences into pieces of this length, which step through the model side by side.
 PIECE = 128
@@ -122,7 +123,7 @@ def train_hidden_markov(sequences: DataFrame, prior: np.ndarray, states: int = 8
     """
     pieces = sequences.select(F.explode(F.transform(
         F.sequence(F.lit(1), F.size("codes"), F.lit(PIECE)), lambda at: F.slice("codes", at, PIECE))).alias("piece"))
-    sample = [r.piece for r in pieces.orderBy(F.xxhash64("piece"), "piece").limit(WARM_PIECES).collect()]
+    sample = sorted(r.piece for r in hash_sample(pieces, WARM_PIECES, "piece").collect())
     rng = np.random.default_rng(7)
     noise = rng.gamma(1.0, size=(len(prior), states)) * prior[:, None]
     stay = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)

@@ -54,6 +54,18 @@ def _encoded(docs: DataFrame, frequent: list[str]) -> DataFrame:
     return docs.mapInArrow(encode, f"doc_id {id_type}, _row bigint, _train boolean, codes array<int>, rare array<string>")
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The words from the lowest count up at which there are no more than ``FREQUENT_WORDS``."""
+    band = F.floor(16 * F.log2("n"))
+    left, least = FREQUENT_WORDS, None
+    for row in sorted(counts.groupBy(band.alias("band")).count().collect(), reverse=True):
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row.band
+    return counts.filter(band >= least if least is not None else F.lit(False))
+
+
 def score_language(docs: DataFrame, training: Column, states: int = 8, passes: int = 3) -> DataFrame:
     """Score every whole text of ``docs`` (``doc_id``, ``text``) by models learned from the rows where ``training`` holds.
 
@@ -69,7 +81,7 @@ def score_language(docs: DataFrame, training: Column, states: int = 8, passes: i
         "word_counts")
     texts_seen = texts.filter("_train").count()
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    head = _frequent(counts).toPandas().sort_values("word")
     all_tokens, distinct = totals.n + texts_seen, totals.words + (texts_seen > 0)
     mass = all_tokens + 0.5 * (distinct + 1)
     rare_mass = totals.n - int(head["n"].sum()) + 0.5 * (totals.words - len(head) + 1)
