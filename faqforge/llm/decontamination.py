@@ -31,6 +31,8 @@ POWER_PASSES = 3
 # Words in over this share of the documents carry no weight in the space.
 COMMON = 0.1
 MIN_COSINE = 0.5
+# Least projection of a passage on an item, over the item's own length (or the part of it that a passage can hold).
+MIN_PROJECTION = 0.35
 # Share of an item's words, in order, that a copy holds; and the shares for a paraphrase, of the item and of its answer.
 COPY, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
 # Without an answer column, an item's last words stand for its answer.
@@ -80,6 +82,21 @@ def _document_counts(documents: DataFrame, size: int) -> np.ndarray:
     return summed_matrix(documents.select("codes"), counts, (size, 1))[:, 0]
 
 
+def _word_weights(held: np.ndarray, total: int, questions: list[list[int]]) -> np.ndarray:
+    """IDF of each word, 0 for common ones.
+
+    An item made mostly of common words, perhaps because it leaked into many
+    documents, keeps the weight of all its words, or it could not be found.
+    """
+    idf = np.log((total + 1) / (held + 0.5))
+    common = held > max(COMMON * total, 1)
+    weight = np.where(common, 0.0, idf)
+    for question in map(np.unique, questions):
+        if 2 * common[question].sum() > len(question):
+            weight[question] = np.maximum(idf[question], 0.5)
+    return weight
+
+
 def _latent_space(items: DataFrame, weight: np.ndarray) -> np.ndarray:
     """Word vectors whose sums place a passage in the latent space: IDF weights times right singular vectors.
 
@@ -154,9 +171,12 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     documents = StageStore(docs.sparkSession).materialize(_numbered(docs.select("doc_id", "text"), vocabulary), "word_numbers")
     held = _document_counts(documents, len(vocabulary))
     total = max(documents.count(), 1)
-    weight = np.where(held <= max(COMMON * total, 1), np.log((total + 1) / (held + 0.5)), 0.0)
+    weight = _word_weights(held, total, [q for _, q, _ in items])
     space = _latent_space(_numbered(benchmark.select("item_id", "text"), vocabulary), weight)
-    targets = _unit(np.stack([space[q].sum(axis=0) for _, q, _ in items]))
+    targets = np.stack([space[q].sum(axis=0) for _, q, _ in items])
+    # Passages with few weighty words point anywhere, so they must also reach far enough.
+    held_part = np.array([min(1.0, STEP * STEPS / len(q)) for _, q, _ in items], np.float32)
+    reach = MIN_PROJECTION * held_part * np.linalg.norm(targets, axis=1)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         masks = [(_places(q), _places(a)) for _, q, a in items]
@@ -164,7 +184,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in batches:
             ids, found = batch.column("doc_id"), []
             codes, bounds = list_values(batch.column("codes"))
-            for row, start, item, cosine in _near_passages(codes, bounds, space, carries, targets):
+            for row, start, item, cosine in _near_passages(codes, bounds, space, carries, _unit(targets), reach):
                 if found and found[-1][:2] == (row, item) and found[-1][3] >= COPY:
                     continue
                 _, question, reply = items[item]
@@ -188,7 +208,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _near_passages(codes: np.ndarray, bounds: np.ndarray, space: np.ndarray, carries: np.ndarray,
-                   targets: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
+                   targets: np.ndarray, reach: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
     """(row, first word, item, cosine) of passages near an item, by row and item, nearest first."""
     steps = -(-np.diff(bounds) // STEP)
     first_step = np.r_[0, np.cumsum(steps)]
@@ -211,9 +231,11 @@ def _near_passages(codes: np.ndarray, bounds: np.ndarray, space: np.ndarray, car
             same = rows[ahead:] == rows[:-ahead]
             passages[:-ahead][same] += sums[ahead:][same]
         passages = passages[:CHUNK]
-        cosines = _unit(passages) @ targets.T
-        passage, item = np.nonzero(cosines >= MIN_COSINE)
-        hits.append(np.c_[passage + at, item, cosines[passage, item]])
+        projections = passages @ targets.T
+        passage, item = np.nonzero(projections >= reach)
+        cosines = projections[passage, item] / np.linalg.norm(passages[passage], axis=1)
+        near = cosines >= MIN_COSINE
+        hits.append(np.c_[passage[near] + at, item[near], cosines[near]])
     if hits:
         hits = np.concatenate(hits)
         rows = row_of_step[hits[:, 0].astype(np.int64)]

@@ -22,7 +22,7 @@ from pyspark.sql import Window
 from faqforge.llm.expressions import words
 
 # Hash ranges in which a source's tokens are summed to find where its last pass ends.
-RANGES = 1 << 14
+RANGES = 1 << 12
 BLOCK_TOKENS = 1_000_000
 
 
