@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text handled at once; with the arrays derived from it this keeps a task near 200 MB.
-SLICE_BYTES = 8 << 20
+# Text handled at once; the lists and arrays derived from it take up to fifty times as much memory.
+SLICE_BYTES = 2 << 20
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",

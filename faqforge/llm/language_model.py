@@ -25,7 +25,8 @@ FREQUENT_WORDS = 30_000
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, text in text_slices(batches):
+    # Larger slices hold fewer repeated words between them, so less is shuffled.
+    for _, text in text_slices(batches, max_bytes=8 << 20):
         found = pc.value_counts(ascii_words(pc.ascii_lower(text))[1])
         yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
 
