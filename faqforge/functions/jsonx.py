@@ -79,5 +79,6 @@ def stringify(v: Column) -> Column:
 
 
 def json_string(c: Column | str) -> Column:
-    """A string column rendered as a JSON string literal (quoted and escaped)."""
-    return F.regexp_extract(F.to_json(F.struct(_col(c).alias("s"))), r'^\{"s":(.*)\}$', 1)
+    """A string column rendered as a JSON string literal (quoted and escaped), or ``null``."""
+    wrapped = F.to_json(F.struct(_col(c).alias("s")))
+    return F.when(_col(c).isNull(), F.lit("null")).otherwise(F.substring(wrapped, F.lit(6), F.length(wrapped) - 6))

@@ -116,12 +116,6 @@ def html_to_text(c: Column | str) -> Column:
     return tidy_lines(decode_entities(strip_markup(c)))
 
 
-def html_to_text_all(values: list[Column]) -> list[Column]:
-    """``html_to_text`` of several fragments of one row, decoding them in one call."""
-    decoded = decode_entities_all(F.array(*[strip_markup(v) for v in values]))
-    return [tidy_lines(decoded[i]) for i in range(len(values))]
-
-
 def collapse_ws(c: Column | str) -> Column:
     """Collapse every run of Python white space to one space and strip the ends."""
     return ustrip(F.regexp_replace(_col(c), rf"[{WS}]+", " "))

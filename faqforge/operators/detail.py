@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from faqforge.functions.joins import join_per_key, left_join_by_id
 from faqforge.functions.jsonx import json_string
-from faqforge.functions.text import WS, decode_entities_all, html_to_text, strip_markup, tidy_lines
+from faqforge.functions.text import WS, decode_entities_all, strip_markup, tidy_lines
 from faqforge.functions.windows import spread
 
 
@@ -52,15 +52,6 @@ def raw_captures(html: F.Column, profile: MarkupProfile = FAQ_PROFILE) -> F.Colu
     return F.array(*[strip_markup(F.regexp_extract(view, p, 1)) for p in (profile.category, profile.title, profile.answer)])
 
 
-def page_fields(html: F.Column, profile: MarkupProfile = FAQ_PROFILE) -> F.Column:
-    """Struct(category, title, answer) cleaned to text; a miss gives ''."""
-    view = _view(html, profile)
-    category, title, answer = [
-        html_to_text(F.regexp_extract(view, p, 1)) for p in (profile.category, profile.title, profile.answer)
-    ]
-    return F.struct(category.alias("category"), title.alias("title"), answer.alias("answer"))
-
-
 def extract_fields(df: DataFrame, html_col: str, when: F.Column, profile: MarkupProfile = FAQ_PROFILE) -> DataFrame:
     """Add struct ``fields`` (category, title, answer) for rows where ``when`` holds.
 
@@ -169,15 +160,15 @@ def fill_template(template: F.Column, source_id: F.Column) -> F.Column:
     return F.when(foreign, only_id).otherwise(all_three)
 
 
-def plan_detail_urls(ids: DataFrame, feeds: DataFrame) -> DataFrame:
+def plan_detail_urls(ids: DataFrame, feeds: DataFrame, how: str = "inner") -> DataFrame:
     """Detail URL for each distinct (feed_id, source_id) with a non-empty id.
 
-    Feeds absent from ``feeds`` give no rows.  The feeds table is broadcast
+    Feeds absent from ``feeds`` give no rows, or with ``how="left"`` rows without a URL.  The feeds table is broadcast
     when its measured size allows, else joined with salt on the id.
     """
     distinct_ids = ids.filter(F.col("source_id") != "").select("feed_id", "source_id").distinct()
     templates = feeds.select("feed_id", "detail_url_template")
-    return join_per_key(distinct_ids, templates, "feed_id", salt_by=["source_id"]).select(
+    return join_per_key(distinct_ids, templates, "feed_id", how, salt_by=["source_id"]).select(
         "feed_id",
         "source_id",
         fill_template(F.col("detail_url_template"), F.col("source_id")).alias("detail_url"),

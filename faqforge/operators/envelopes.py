@@ -121,11 +121,6 @@ def explode_elements(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def unwrap_envelopes(scan: DataFrame) -> DataFrame:
-    """Element rows of every usable list page (see ``page_envelopes``, ``explode_elements``)."""
-    return explode_elements(page_envelopes(scan)).drop("is_object", "value")
-
-
 def keep_object_items(elements: DataFrame, with_value: bool = False) -> DataFrame:
     """Only elements that are JSON objects, keeping their original positions.
 

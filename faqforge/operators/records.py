@@ -81,16 +81,6 @@ def normalize_with_aliases(items: DataFrame) -> DataFrame:
     return staged.select(*KEYS, *cols, F.col("item_json").alias("raw_json"))
 
 
-def normalize_records(items: DataFrame) -> DataFrame:
-    """Map alias keys of each item onto the eight record columns.
-
-    Each column takes the first truthy alias, stringified (strings as-is, other
-    values as compact JSON), else the empty string; nothing is trimmed.
-    ``raw_json`` is the item itself.
-    """
-    return normalize_with_aliases(items).select(*KEYS, *RECORD_COLUMNS)
-
-
 def with_record_key(records: DataFrame) -> DataFrame:
     """Add ``record_key``: the id when non-empty, else a SHA-256 of the item JSON."""
     key = F.when(F.col("source_id") != "", F.concat(F.lit("i:"), F.col("source_id"))).otherwise(

@@ -34,18 +34,15 @@ def review_sort(b: DataFrame, column: str, direction: str = "asc", k: int | None
                 materialize: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """B ordered by ``column`` (code-point order), ties by feed_id, page, pos; ``rank`` from 1.
 
-    With ``k`` only ranks 1..k are kept; Spark computes that as a distributed
-    top-k.  Without ``k`` the rank comes from a range-partitioned sort, which
-    ``materialize`` stores once so partition offsets and rows agree.
+    With ``k`` only ranks 1..k are kept.  The rank comes from a range-partitioned
+    sort, which ``materialize`` stores once so partition offsets and rows agree.
     """
     if column not in b.columns:
         raise ValueError(f"unknown column {column!r}")
     key = F.col(column).asc() if direction == "asc" else F.col(column).desc()
     order = [key, *[F.col(c).asc() for c in ORDER_KEYS]]
-    if k is not None:
-        top = b.orderBy(*order).limit(k)
-        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    return ranked_by(b, order, materialize)
+    ranked = ranked_by(b, order, materialize)
+    return ranked if k is None else ranked.filter(F.col("rank") <= k)
 
 
 def ranked_by(df: DataFrame, order: list,

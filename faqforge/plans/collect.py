@@ -126,7 +126,7 @@ class Collection:
     @cached_property
     def fetch_results(self) -> DataFrame:
         """Detail result for every collected id: fetched flag, URL and failure."""
-        ids = self.urls
+        ids = detail.plan_detail_urls(self.deduped, self.feeds, "left")
         return ids.join(self.details, ["feed_id", "source_id"], "left").select(
             "feed_id",
             "source_id",

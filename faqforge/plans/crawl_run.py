@@ -8,6 +8,7 @@ once at the end.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +19,19 @@ from faqforge.sources.list_pages import scan_with_values
 
 
 def crawl_in_waves(spark: SparkSession, feeds: DataFrame, log_dir: str, wave: int = 5,
-                   transport: remote.Transport | None = None, max_waves: int = 1000) -> DataFrame:
+                   transport: remote.Transport | None = None) -> DataFrame:
     """Fetch list pages wave by wave into ``<log_dir>/list_pages``; return the final crawl walk.
 
     Pages already in the log are kept; a page that failed is not asked again
-    within the run.
+    within the run.  The crawl goes on until every feed has ended.
     """
     path = f"{log_dir.rstrip('/')}/list_pages"
-    for _ in range(max_waves):
+    while True:
         try:
             logged = spark.read.parquet(path)
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             logged = spark.createDataFrame([], remote.LIST_LOG_SCHEMA)
         walk = _walk(logged, feeds)
         wanted = remote.next_wave(walk, wave).join(feeds.select("feed_id", "max_pages"), "feed_id")
@@ -36,7 +39,6 @@ def crawl_in_waves(spark: SparkSession, feeds: DataFrame, log_dir: str, wave: in
         if wanted.limit(1).count() == 0:
             return walk
         remote.fetch_list_pages(wanted, feeds, transport).write.mode("append").parquet(path)
-    return _walk(spark.read.parquet(path), feeds)
 
 
 def _walk(list_log: DataFrame, feeds: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ Every query reads ``feeds``, ``list_pages``, ``detail_pages`` and, for the
 rewrite side, ``model_replies`` from ``tables_dir`` and returns a DataFrame.
 Queries over the same folder in one session share one collection run and one
 rewrite run (see ``faqforge.plans.runs``).  Jobs that publish datasets write
-below ``out_dir``, by default the ``outputs`` folder of the session's shared
-work folder.
+below ``out_dir``, by default a folder for these tables under ``outputs`` in
+the session's shared work folder.  Returned datasets are read from the run's
+own stage tables, so publishing again does not disturb them.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable
 from datetime import datetime
 
@@ -35,8 +37,10 @@ from faqforge.sources.tables import Tables
 DEFAULT_SEARCH_TERM = "니다"
 
 
-def output_dir(spark: SparkSession, out_dir: str | None = None) -> str:
-    return (out_dir or f"{work_root(spark)}/outputs").rstrip("/")
+def output_dir(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
+    """``out_dir``, or the folder that belongs to the tables of ``tables_dir``."""
+    own = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    return (out_dir or f"{work_root(spark)}/outputs/{own}").rstrip("/")
 
 
 # ---- datasets and publishing ---------------------------------------------------------------
@@ -46,11 +50,11 @@ def collect_faq(spark: SparkSession, tables_dir: str, out_dir: str | None = None
                 stamp: str | datetime | None = None) -> DataFrame:
     """Dataset A.  Also replaces table faq_a, exports A as CSV and stores failed feeds apart."""
     c = collection_for(spark, tables_dir)
-    out = output_dir(spark, out_dir)
+    out = output_dir(spark, tables_dir, out_dir)
     write_snapshot(c.a, f"{out}/faq_a", "collected_at", stamp)
     export_csv(read_snapshot(spark, f"{out}/faq_a"), f"{out}/faq_a_csv", A_CSV_COLUMNS)
     reports.failed_feeds(c).write.mode("overwrite").parquet(f"{out}/failed_feeds")
-    return read_snapshot(spark, f"{out}/faq_a").select(*A_COLUMNS)
+    return c.a
 
 
 def rewrite_faq(spark: SparkSession, tables_dir: str, model: str = rw.DEFAULT_MODEL,
@@ -58,10 +62,10 @@ def rewrite_faq(spark: SparkSession, tables_dir: str, model: str = rw.DEFAULT_MO
                 stamp: str | datetime | None = None) -> DataFrame:
     """Dataset B.  Also replaces table faq_b and exports B's seven original columns as CSV."""
     r = rewrite_for(spark, tables_dir, model, instruction)
-    out = output_dir(spark, out_dir)
+    out = output_dir(spark, tables_dir, out_dir)
     write_snapshot(r.b, f"{out}/faq_b", "transformed_at", stamp)
     export_csv(read_snapshot(spark, f"{out}/faq_b"), f"{out}/faq_b_csv", B_CSV_COLUMNS)
-    return read_snapshot(spark, f"{out}/faq_b").select(*rw.B_COLUMNS)
+    return r.b
 
 
 def run_collect_rewrite(spark: SparkSession, tables_dir: str, skip_rewrite: bool = False,
@@ -74,7 +78,7 @@ def run_collect_rewrite(spark: SparkSession, tables_dir: str, skip_rewrite: bool
     from faqforge.plans.rewrite import Rewrite
 
     c = collection_for(spark, tables_dir)
-    out = output_dir(spark, out_dir)
+    out = output_dir(spark, tables_dir, out_dir)
     write_snapshot(c.a, f"{out}/faq_a", "collected_at")
     stored_a = read_snapshot(spark, f"{out}/faq_a")
     export_csv(stored_a, f"{out}/faq_a_csv", A_CSV_COLUMNS)
@@ -107,14 +111,14 @@ class _StoredB:
 
 def export_csv_a(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite the CSV export of A and return it read back."""
-    path = f"{output_dir(spark, out_dir)}/faq_a_csv"
+    path = f"{output_dir(spark, tables_dir, out_dir)}/faq_a_csv"
     export_csv(collection_for(spark, tables_dir).a, path, A_CSV_COLUMNS)
     return read_csv_export(spark, path, A_CSV_COLUMNS)
 
 
 def export_csv_b(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Overwrite the CSV export of B (seven original columns) and return it read back."""
-    path = f"{output_dir(spark, out_dir)}/faq_b_csv"
+    path = f"{output_dir(spark, tables_dir, out_dir)}/faq_b_csv"
     export_csv(rewrite_for(spark, tables_dir).b, path, B_CSV_COLUMNS)
     return read_csv_export(spark, path, B_CSV_COLUMNS)
 
@@ -122,7 +126,7 @@ def export_csv_b(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 def snapshot_a(spark: SparkSession, tables_dir: str, stamp: str | datetime | None = None,
                out_dir: str | None = None) -> DataFrame:
     """Replace table faq_a with A stamped with one collected_at; return the table read back."""
-    path = f"{output_dir(spark, out_dir)}/faq_a"
+    path = f"{output_dir(spark, tables_dir, out_dir)}/faq_a"
     write_snapshot(collection_for(spark, tables_dir).a, path, "collected_at", stamp)
     return read_snapshot(spark, path)
 
@@ -130,7 +134,7 @@ def snapshot_a(spark: SparkSession, tables_dir: str, stamp: str | datetime | Non
 def snapshot_b(spark: SparkSession, tables_dir: str, stamp: str | datetime | None = None,
                out_dir: str | None = None) -> DataFrame:
     """Replace table faq_b with B stamped with one transformed_at; return the table read back."""
-    path = f"{output_dir(spark, out_dir)}/faq_b"
+    path = f"{output_dir(spark, tables_dir, out_dir)}/faq_b"
     write_snapshot(rewrite_for(spark, tables_dir).b, path, "transformed_at", stamp)
     return read_snapshot(spark, path)
 
@@ -149,7 +153,7 @@ def ingest_list_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
     store = collection_for(spark, tables_dir).store
     verdicts = store.materialize(verdicts, "list_verdicts")
     verdicts.filter(F.col("verdict") == "quarantined").write.mode("overwrite").parquet(
-        f"{output_dir(spark, out_dir)}/list_pages_quarantine"
+        f"{output_dir(spark, tables_dir, out_dir)}/list_pages_quarantine"
     )
     return verdicts.select("feed_id", "page", "fetched_at", "verdict", "cause")
 
@@ -159,7 +163,7 @@ def ingest_detail_pages(spark: SparkSession, tables_dir: str, out_dir: str | Non
     store = collection_for(spark, tables_dir).store
     details = store.materialize(ingest_details(Tables(spark, tables_dir).detail_pages), "detail_ingest")
     details.filter(~F.col("fetched")).write.mode("overwrite").parquet(
-        f"{output_dir(spark, out_dir)}/detail_pages_quarantine"
+        f"{output_dir(spark, tables_dir, out_dir)}/detail_pages_quarantine"
     )
     return details
 
@@ -310,7 +314,7 @@ def review_search(spark: SparkSession, tables_dir: str, term: str = DEFAULT_SEAR
 
 
 def review_sort(spark: SparkSession, tables_dir: str, column: str = "original_title", direction: str = "asc",
-                k: int | None = 100) -> DataFrame:
+                k: int | None = None) -> DataFrame:
     r = rewrite_for(spark, tables_dir)
     return review.review_sort(r.b, column, direction, k, r.store.materialize if r.store else None)
 
@@ -326,7 +330,7 @@ def review_compare(spark: SparkSession, tables_dir: str, source_ids: Iterable[st
     Without ids, the ids of held rows are compared.
     """
     r = rewrite_for(spark, tables_dir)
-    path = f"{output_dir(spark, out_dir)}/faq_b_csv"
+    path = f"{output_dir(spark, tables_dir, out_dir)}/faq_b_csv"
     export_csv(r.b, path, B_CSV_COLUMNS)
     if source_ids is None:
         held_ids = review.review_held(r.b).select("source_id").distinct()

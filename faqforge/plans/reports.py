@@ -253,15 +253,20 @@ def detail_category_overrides(c: Collection) -> DataFrame:
 
 def collect_metrics(c: Collection) -> DataFrame:
     """One row: records kept, answers filled and detail failures, counted before dedup."""
+    # Listings are counted per id before the join, so an id listed on every page is one row in it.
+    listed = c.kept_records.groupBy("feed_id", "source_id").agg(
+        F.count(F.lit(1)).alias("rows"), _count_if(~is_blank(F.col("answer"))).alias("answered")
+    )
     rows = left_join_by_id(
-        c.kept_records, c.details.select("feed_id", "source_id", "fetched", "d_answer"), ["feed_id", "source_id"]
+        listed, c.details.select("feed_id", "source_id", "fetched", "d_answer"), ["feed_id", "source_id"]
     )
     has_id = F.col("source_id") != ""
-    fetched = has_id & F.coalesce(F.col("fetched"), F.lit(False))
-    answer = F.when(fetched & (F.col("d_answer") != ""), F.col("d_answer")).otherwise(F.col("answer"))
+    failed = has_id & ~F.coalesce(F.col("fetched"), F.lit(False))
+    from_page = F.when(is_blank(F.col("d_answer")), 0).otherwise(F.col("rows"))
+    filled = F.when(F.coalesce("d_answer", F.lit("")) != "", from_page).otherwise(F.col("answered"))
     per_run = rows.agg(
-        _count_if(has_id & ~fetched).alias("detail_failed"),
-        _count_if((~has_id | fetched) & ~is_blank(answer)).alias("detail_filled"),
+        F.sum(F.when(failed, F.col("rows"))).alias("detail_failed"),
+        F.sum(F.when(~failed, filled)).alias("detail_filled"),
     )
     collected = c.a.agg(F.count(F.lit(1)).alias("collected"))
     return with_totals(collected, per_run).select(
@@ -306,10 +311,9 @@ def approx_answer_length_quantiles(c: Collection, accuracy: int = 10000) -> Data
 
 def retry_outcomes(r: Rewrite) -> DataFrame:
     """Histogram of model calls by attempts used and final outcome."""
-    outcome = F.when(F.col("content").isNotNull(), F.lit("content")).otherwise(F.col("reason"))
+    outcome = F.when(F.col("content").isNotNull(), F.lit("content")).otherwise(F.col("call_reason"))
     return (
-        r.finals.select(*REPLY_KEYS, "attempts")
-        .join(r.completions, REPLY_KEYS)
+        r.rows.filter(F.col("to_model"))
         .groupBy("attempts", outcome.alias("outcome"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )

@@ -5,8 +5,10 @@ the files instead of redoing the JSON and HTML work), keeps later query plans
 small, and lets every report of a run read the same stage outputs.
 
 The folder is the session's checkpoint directory (``spark.checkpoint.dir`` or
-``SparkContext.setCheckpointDir``); when none is set, the SQL warehouse
-directory is used.  Each run writes below its own fresh sub-folder.
+``SparkContext.setCheckpointDir``).  A local session without one uses the SQL
+warehouse directory; on a cluster that is an error, since executors could not
+read each other's files.  Each run writes below its own fresh sub-folder, and
+each stored table into a folder of its own, so earlier results stay readable.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir") + "/_faqforge_stages"
     return root.rstrip("/")
 
@@ -37,7 +41,7 @@ class StageStore:
         return f"{self.root}/{name}"
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as Parquet under the run folder and return it read back."""
-        target = self.path(name)
-        df.write.mode("overwrite").parquet(target)
+        """Write ``df`` as Parquet to a fresh folder of the run and return it read back."""
+        target = f"{self.path(name)}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(target)
         return self.spark.read.parquet(target)

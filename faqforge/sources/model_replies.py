@@ -23,20 +23,15 @@ def retryable(status: F.Column, error: F.Column) -> F.Column:
 def ingest_model_replies(model_replies: DataFrame, a: DataFrame) -> DataFrame:
     """One row per (feed_id, page, pos): its highest attempt and that attempt's reply.
 
-    ``first_at`` and ``last_at`` are the earliest and latest request times of
-    the highest attempt; ``orphan`` marks keys with no row in A.
+    ``first_at`` and ``last_at`` are the earliest and latest request times over
+    all attempts of the key; ``orphan`` marks keys with no row in A.
     """
-    agg = model_replies.groupBy(*REPLY_KEYS).agg(
+    top = model_replies.groupBy(*REPLY_KEYS).agg(
         F.max("attempt").alias("attempts"),
+        F.min("requested_at").alias("first_at"),
+        F.max("requested_at").alias("last_at"),
         F.max_by(F.struct("http_status", "body", "error"), "attempt").alias("_r"),
     )
-    times = (
-        model_replies.groupBy(*REPLY_KEYS, "attempt")
-        .agg(F.min("requested_at").alias("first_at"), F.max("requested_at").alias("last_at"))
-    )
-    top = agg.join(
-        times.withColumnRenamed("attempt", "attempts"), [*REPLY_KEYS, "attempts"], "left"
-    )
     in_a = a.select(*REPLY_KEYS).withColumn("_in_a", F.lit(True))
     return top.join(in_a, REPLY_KEYS, "left").select(
         *REPLY_KEYS,
@@ -71,15 +66,3 @@ def final_attempts(model_replies: DataFrame, max_retries: int = 2) -> DataFrame:
         .filter(F.col("_rn") == 1)
         .select(*REPLY_KEYS, F.col("attempt").cast("int").alias("attempts"), "http_status", "body", "error")
     )
-
-
-def batch_inference(to_model: DataFrame, model_replies: DataFrame, max_retries: int = 2) -> DataFrame:
-    """Final call outcome for every row that goes to the model; no logged attempt gives 0 and nulls."""
-    finals = final_attempts(model_replies, max_retries)
-    return to_model.select(*REPLY_KEYS).join(finals, REPLY_KEYS, "left").select(
-        *REPLY_KEYS,
-        F.coalesce("attempts", F.lit(0)).cast("int").alias("attempts"),
-        "http_status",
-        "body",
-        "error",
-    )

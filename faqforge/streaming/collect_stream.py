@@ -30,12 +30,12 @@ from faqforge.sources.tables import DETAIL_PAGES, LIST_PAGES, Tables
 
 LIST_COLUMNS = ["feed_id", "page", "fetched_at", "http_status", "body", "error"]
 DETAIL_COLUMNS = ["feed_id", "source_id", "detail_url", "fetched_at", "http_status", "html", "error"]
-# Most touched feeds of one batch that are named in a partition filter; each is one short id.
-MAX_PRUNED_FEEDS = 10_000
-# Stored log schemas, batch and feed partitions included, so partition values are never type-guessed.
-LIST_LOG = "page int, fetched_at timestamp, http_status int, body string, error string, batch bigint, feed_id string"
-DETAIL_LOG = ("source_id string, detail_url string, fetched_at timestamp, http_status int, html string, "
-              "error string, batch bigint, feed_id string")
+# Stored logs are partitioned into this many buckets of feeds; a batch reads the buckets it touches.
+BUCKETS = 64
+# Stored log schemas, batch and bucket partitions included, so partition values are never type-guessed.
+LIST_LOG = "feed_id string, page int, fetched_at timestamp, http_status int, body string, error string, batch bigint, bucket int"
+DETAIL_LOG = ("feed_id string, source_id string, detail_url string, fetched_at timestamp, http_status int, html string, "
+              "error string, batch bigint, bucket int")
 _ENVELOPE = [
     "kind", "feed_id", "page", "source_id", "detail_url", "fetched_at", "http_status", "body", "html", "error",
 ]
@@ -62,37 +62,34 @@ class FeedStream:
     def _raw(self, name: str) -> str:
         return f"{self.root}/raw/{name}"
 
+    @staticmethod
+    def _bucket() -> F.Column:
+        return F.pmod(F.xxhash64("feed_id"), F.lit(BUCKETS)).cast("int")
+
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         lists = batch.filter(F.col("kind") == "list").select(*LIST_COLUMNS)
         details = batch.filter(F.col("kind") == "detail").select(*DETAIL_COLUMNS)
-        lists.write.mode("overwrite").partitionBy("feed_id").parquet(f"{self._raw('list_pages')}/batch={batch_id}")
-        details.write.mode("overwrite").partitionBy("feed_id").parquet(f"{self._raw('detail_pages')}/batch={batch_id}")
+        lists.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(f"{self._raw('list_pages')}/batch={batch_id}")
+        details.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(f"{self._raw('detail_pages')}/batch={batch_id}")
         touched = batch.select("feed_id").distinct()
-        all_lists = self.spark.read.schema(LIST_LOG).parquet(self._raw("list_pages")).select(*LIST_COLUMNS)
-        all_details = self.spark.read.schema(DETAIL_LOG).parquet(self._raw("detail_pages")).select(*DETAIL_COLUMNS)
-        scope = self._scope(touched)
+        buckets = [r.bucket for r in touched.select(self._bucket().alias("bucket")).distinct().collect()]
+
+        def of_touched(df: DataFrame) -> DataFrame:
+            return join_per_key(df, touched.withColumn("_t", F.lit(True)), "feed_id").drop("_t")
+
+        def logged(name: str, schema: str, columns: list[str]) -> DataFrame:
+            log = self.spark.read.schema(schema).parquet(self._raw(name)).filter(F.col("bucket").isin(buckets))
+            return of_touched(log.select(*columns))
+
         run = Collection(
-            scope(self.feeds),
-            scope(all_lists),
-            scope(all_details),
+            of_touched(self.feeds),
+            logged("list_pages", LIST_LOG, LIST_COLUMNS),
+            logged("detail_pages", DETAIL_LOG, DETAIL_COLUMNS),
             store=StageStore(self.spark, f"{self.root}/stages"),
         )
         run.a.write.mode("overwrite").parquet(f"{self.root}/a_versions/version={batch_id}")
         touched.write.mode("overwrite").parquet(f"{self.root}/feed_versions/version={batch_id}")
 
-    def _scope(self, touched: DataFrame):
-        """A filter of frames to the touched feeds.
-
-        Up to ``MAX_PRUNED_FEEDS`` touched feeds are read as a list of ids and
-        filtered on the stored logs' partition column, so only their files are
-        read.  More feeds than that are kept by a size-checked semi-join.
-        """
-        ids = [r.feed_id for r in touched.limit(MAX_PRUNED_FEEDS + 1).collect()]
-        if len(ids) <= MAX_PRUNED_FEEDS:
-            return lambda df: df.filter(F.col("feed_id").isin(ids))
-        keys = touched.select("feed_id")
-        return lambda df: join_per_key(df, keys.withColumn("_t", F.lit(True)), "feed_id").drop("_t")
-
     def current(self) -> DataFrame:
         """A as maintained so far: per feed, the rows of its latest version."""
         versions = self.spark.read.parquet(f"{self.root}/feed_versions")
