@@ -121,6 +121,17 @@ def collapse_ws(c: Column | str) -> Column:
     return ustrip(F.regexp_replace(_col(c), rf"[{WS}]+", " "))
 
 
+def numbers(c: Column | str) -> Column:
+    """Distinct numbers in a text, in code point order; none for null.
+
+    A number is a run of the digits 0-9 in which single commas and full stops
+    may stand between two digits.  Its commas are dropped, so ``3,000`` is 3000.
+    """
+    loose = r"(?<![0-9])[.,]|[.,](?![0-9])"
+    text = F.replace(F.regexp_replace(F.coalesce(_col(c), F.lit("")), loose, " "), F.lit(","))
+    return F.array_sort(F.array_distinct(F.regexp_extract_all(text, F.lit("[0-9][0-9.]*"), 0)))
+
+
 def code_points(c: Column | str) -> Column:
     """Length in Unicode code points (Spark's length counts code points)."""
     return F.length(_col(c))

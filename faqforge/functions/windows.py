@@ -9,6 +9,8 @@ more than ``block`` rows of a group, plus one row per block of it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,26 @@ def blocked_running_sum(
     return out.drop(*drop)
 
 
+def running_sum_in_order(df: DataFrame, order: list[F.Column], sums: dict[str, F.Column],
+                         materialize: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
+    """Add one column per entry of ``sums``: its inclusive running sum over all of ``df`` in a total order.
+
+    Rows are range-partitioned and sorted, and each partition starts from the
+    sums of the earlier ones, so no task sees more than its own range.
+    ``materialize`` stores the sorted rows once, so that both reads agree.
+    """
+    placed = df.select("*", *[v.alias(f"_v_{n}") for n, v in sums.items()]).orderBy(*order)
+    placed = placed.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_idx"))
+    if materialize is not None:
+        placed = materialize(placed, "sorted")
+    parts = placed.groupBy("_part").agg(*[F.sum(f"_v_{n}").alias(f"_p_{n}") for n in sums])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", *[F.coalesce(F.sum(f"_p_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums])
+    within = Window.partitionBy("_part").orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
+    return placed.join(F.broadcast(offsets), "_part").select(
+        *df.columns, *[(F.col(f"_o_{n}") + F.sum(f"_v_{n}").over(within)).cast("bigint").alias(n) for n in sums])
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism when it arrives in fewer partitions.
 

@@ -196,7 +196,7 @@ def enrich_with_detail(records: DataFrame, details: DataFrame, feeds: DataFrame)
     replaces title and question, a non-empty detail answer replaces answer, and
     raw_json becomes the lineage object even when nothing was extracted.
     Adds ``wrapped``, ``from_detail``, the listed question and category, ``d_title`` and
-    ``html_empty`` for reports.
+    ``html_empty`` for reports, and keeps the records' ``record_key``.
     """
     templates = feeds.select("feed_id", "detail_url_template")
     joined = (
@@ -235,4 +235,5 @@ def enrich_with_detail(records: DataFrame, details: DataFrame, feeds: DataFrame)
         F.coalesce(F.col("fetched"), F.lit(False)).alias("fetched"),
         F.coalesce(F.col("html_empty"), F.lit(False)).alias("html_empty"),
         "detail_url",
+        "record_key",
     )

@@ -45,7 +45,7 @@ def _item_array(v: F.Column, mv: F.Column, ms: F.Column) -> F.Column:
 
 
 def page_envelopes(scan: DataFrame) -> DataFrame:
-    """One row per stored page: fetch time, ok flag, item array text, its size and paging totals.
+    """One row per stored page: fetches, outcome, item array text, its size and paging totals.
 
     ``scan`` is the page scan with parsed ``value``.  Only usable pages get
     items; totals come from top-level members only and count only when they
@@ -56,7 +56,7 @@ def page_envelopes(scan: DataFrame) -> DataFrame:
     """
     b = ustrip(F.col("body"))
     obj = is_object(F.col("value"))
-    carried = [c for c in ("fetched_at",) if c in scan.columns]
+    carried = ["fetches", "fetched_at", "failure"]
     parsed = scan.select(
         "feed_id",
         "page",

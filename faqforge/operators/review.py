@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faqforge.functions.joins import join_per_key
+from faqforge.functions.windows import running_sum_in_order
 from faqforge.operators.rewrite import HELD
 from faqforge.sinks.csv_export import B_CSV_COLUMNS, read_csv_export
 
@@ -41,41 +43,21 @@ def review_sort(b: DataFrame, column: str, direction: str = "asc", k: int | None
         raise ValueError(f"unknown column {column!r}")
     key = F.col(column).asc() if direction == "asc" else F.col(column).desc()
     order = [key, *[F.col(c).asc() for c in ORDER_KEYS]]
-    ranked = ranked_by(b, order, materialize)
+    ranked = running_sum_in_order(b, order, {"rank": F.lit(1)}, materialize)
     return ranked if k is None else ranked.filter(F.col("rank") <= k)
 
 
-def ranked_by(df: DataFrame, order: list,
-              materialize: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
-    """Add a 1-based ``rank`` following a total order, without a single-partition window.
-
-    Rows are range-partitioned and sorted by the order; each partition's
-    row count gives the offset of the next one.
-    """
-    sorted_df = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
-    sorted_df = sorted_df.withColumn("_idx", F.monotonically_increasing_id())
-    if materialize is not None:
-        sorted_df = materialize(sorted_df, "sorted")
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_part", "_off")
-    within = Window.partitionBy("_part").orderBy("_idx")
-    out = sorted_df.join(F.broadcast(offsets), "_part").withColumn(
-        "rank", (F.col("_off") + F.row_number().over(within)).cast("bigint")
-    )
-    return out.drop("_part", "_idx", "_off")
-
-
 def review_held(b: DataFrame) -> DataFrame:
     """Held rows of B, whatever the reason."""
     return b.filter(F.col("status") == HELD)
 
 
-def review_compare(spark: SparkSession, csv_path: str, source_ids: Iterable[str]) -> DataFrame:
-    """Original and rewritten text side by side for chosen ids, read from the B export."""
-    ids = spark.createDataFrame([(s,) for s in sorted(set(source_ids))], "source_id string")
+def review_compare(spark: SparkSession, csv_path: str, ids: DataFrame) -> DataFrame:
+    """Original and rewritten text side by side, read from the B export, for the distinct ``source_id`` of ``ids``.
+
+    Rows without an id share the empty one, so they are spread by their other columns.
+    """
     rows = read_csv_export(spark, csv_path, B_CSV_COLUMNS)
-    return rows.join(ids, "source_id", "left_semi").select(
+    return join_per_key(rows, ids, "source_id").select(
         "source_id", "original_question", "original_answer", "transformed_text"
     )

@@ -24,9 +24,9 @@ from faqforge.operators import rewrite as rw
 from faqforge.operators.crawl import page_yield as yield_per_page
 from faqforge.operators.detail import ingest_detail_pages as ingest_details
 from faqforge.functions.windows import spread, with_totals
-from faqforge.plans import reports
+from faqforge.plans import reports, updates
 from faqforge.plans.collect import A_COLUMNS
-from faqforge.plans.runs import collection_for, rewrite_for
+from faqforge.plans.runs import collection_for, earlier_collection_for, rewrite_for
 from faqforge.plans.store import StageStore, work_root
 from faqforge.sinks.csv_export import A_CSV_COLUMNS, B_CSV_COLUMNS, export_csv, read_csv_export
 from faqforge.sinks.snapshot import read_snapshot, write_snapshot
@@ -35,6 +35,8 @@ from faqforge.sources import model_replies as mr
 from faqforge.sources.tables import Tables
 
 DEFAULT_SEARCH_TERM = "니다"
+# Earlier collection that updates start from, in UTC.
+DEFAULT_SINCE = "2026-03-04 00:00:00"
 
 
 def output_dir(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> str:
@@ -102,6 +104,26 @@ def run_collect_rewrite(spark: SparkSession, tables_dir: str, skip_rewrite: bool
     return c.store.materialize(row, "run_counters")
 
 
+def collection_changes(spark: SparkSession, tables_dir: str, since: str = DEFAULT_SINCE) -> DataFrame:
+    """Records added, removed or changed since an earlier time."""
+    return updates.collection_changes(earlier_collection_for(spark, tables_dir, since), collection_for(spark, tables_dir))
+
+
+def refresh_rewrite(spark: SparkSession, tables_dir: str, since: str = DEFAULT_SINCE, model: str = rw.DEFAULT_MODEL,
+                    instruction: str = rw.DEFAULT_INSTRUCTION, out_dir: str | None = None) -> DataFrame:
+    """B brought up to date since an earlier time, keeping rewrites of unchanged records.  Also replaces table faq_b."""
+    b = updates.refresh_rewrite(
+        earlier_collection_for(spark, tables_dir, since), collection_for(spark, tables_dir),
+        Tables(spark, tables_dir).model_replies, model, instruction, StageStore(spark))
+    write_snapshot(b.drop("reused"), f"{output_dir(spark, tables_dir, out_dir)}/faq_b", "transformed_at")
+    return b.select(*records.KEYS, "source_id", "transformed_text", "status", "reason", "reused")
+
+
+def publish_faq(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The FAQ to show customers: rewritten text, or the cleaned original where the rewrite was held."""
+    return reports.publish_faq(rewrite_for(spark, tables_dir))
+
+
 class _StoredB:
     """A stored B, shaped like a rewrite run for the reports that only read B."""
 
@@ -333,12 +355,10 @@ def review_compare(spark: SparkSession, tables_dir: str, source_ids: Iterable[st
     path = f"{output_dir(spark, tables_dir, out_dir)}/faq_b_csv"
     export_csv(r.b, path, B_CSV_COLUMNS)
     if source_ids is None:
-        held_ids = review.review_held(r.b).select("source_id").distinct()
-        rows = read_csv_export(spark, path, B_CSV_COLUMNS)
-        return rows.join(held_ids, "source_id", "left_semi").select(
-            "source_id", "original_question", "original_answer", "transformed_text"
-        )
-    return review.review_compare(spark, path, source_ids)
+        ids = review.review_held(r.b).select("source_id").distinct()
+    else:
+        ids = spark.createDataFrame([(s,) for s in sorted(set(source_ids))], "source_id string")
+    return review.review_compare(spark, path, ids)
 
 
 # ---- reports ---------------------------------------------------------------------------------
@@ -457,6 +477,16 @@ def rewrite_length_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.rewrite_length_change(rewrite_for(spark, tables_dir))
 
 
+def rewrite_number_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ok rows whose rewrite lost or invented a number."""
+    return reports.rewrite_number_check(rewrite_for(spark, tables_dir))
+
+
+def model_token_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, model calls, tokens paid and tokens wasted."""
+    return reports.model_token_usage(rewrite_for(spark, tables_dir))
+
+
 def stale_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collected ids whose detail page is older than their latest listing."""
     return reports.stale_details(collection_for(spark, tables_dir))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faqforge.functions.text import collapse_ws, html_to_text, is_blank, ustrip
+from faqforge.functions.jsonx import is_integer, strict_parse
+from faqforge.functions.text import collapse_ws, html_to_text, is_blank, numbers, ustrip
 from faqforge.functions.joins import join_per_key, left_join_by_id
-from faqforge.functions.windows import blocked_running_sum, with_totals
+from faqforge.functions.windows import running_sum_in_order, with_totals
 from faqforge.operators.records import ALIASES, KEYS
 from faqforge.operators.rewrite import HELD, OK
 from faqforge.plans.collect import Collection
 from faqforge.plans.rewrite import Rewrite
 from faqforge.sources.list_pages import _body_check
-from faqforge.sources.model_replies import REPLY_KEYS, distinct_attempts
+from faqforge.sources.model_replies import REPLY_KEYS, distinct_attempts, retryable
 
 NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
@@ -121,14 +122,14 @@ def feed_crawl_report(c: Collection) -> DataFrame:
 def failed_feeds(c: Collection) -> DataFrame:
     """Feeds whose crawl hit a page that never fetched, with that page's failure."""
     failed = c.walk.filter(F.col("failed")).select("feed_id", F.col("stop_page").alias("page"))
-    return failed.join(c.scan.select("feed_id", "page", "failure", "fetches"), ["feed_id", "page"], "left")
+    return failed.join(c.envelopes.select("feed_id", "page", "failure", "fetches"), ["feed_id", "page"], "left")
 
 
 def pages_past_stop(c: Collection) -> DataFrame:
     """Stored pages beyond the last kept page of feeds that stopped by a rule."""
     done = c.walk.filter(F.col("finished")).select("feed_id", "kept_pages")
     return (
-        c.scan.join(done, "feed_id")
+        join_per_key(c.envelopes.select("feed_id", "page", "fetches", "ok"), done, "feed_id", salt_by=["page"])
         .filter(F.col("page") > F.col("kept_pages"))
         .select("feed_id", "page", "fetches", "ok")
     )
@@ -154,10 +155,17 @@ def refetch_summary(c: Collection) -> DataFrame:
 
 
 def duplicate_records(c: Collection) -> DataFrame:
-    """Every dropped duplicate listing with the position of the listing that survived."""
-    survivors = c.deduped.select("feed_id", "record_key", F.col("page").alias("kept_page"), F.col("pos").alias("kept_pos"))
+    """Every dropped duplicate listing with the position of the listing that survived.
+
+    Only records listed more than once are joined back to their listings, so
+    an id listed on every page needn't gather its listings in one task.
+    """
+    keys = ["feed_id", "record_key"]
+    listings = c.kept_records.select(*KEYS, "record_key", "source_id")
+    repeated = listings.groupBy(*keys).agg(F.min(F.struct("page", "pos")).alias("_first"), F.count(F.lit(1)).alias("_n"))
+    survivors = repeated.filter("_n > 1").select(*keys, F.col("_first.page").alias("kept_page"), F.col("_first.pos").alias("kept_pos"))
     return (
-        c.kept_records.join(survivors, ["feed_id", "record_key"])
+        join_per_key(listings, survivors, keys, salt_by=["page", "pos"])
         .filter((F.col("page") != F.col("kept_page")) | (F.col("pos") != F.col("kept_pos")))
         .select(*KEYS, "kept_page", "kept_pos", (F.col("source_id") != "").alias("by_id"))
     )
@@ -398,22 +406,21 @@ def feed_summary(r: Rewrite) -> DataFrame:
 
 def held_by_category(r: Rewrite) -> DataFrame:
     """Per A category: rows, ok and held counts and the held share."""
-    joined = r.b.select(*KEYS, "status").join(r.a.select(*KEYS, "category"), KEYS)
-    return joined.groupBy("category").agg(
+    return r.rows.groupBy("category").agg(
         F.count(F.lit(1)).alias("rows"),
-        _count_if(F.col("status") == OK).alias("ok"),
-        _count_if(F.col("status") == HELD).alias("held"),
+        _count_if(F.col("f_status") == OK).alias("ok"),
+        _count_if(F.col("f_status") == HELD).alias("held"),
     ).withColumn("held_share", F.col("held") / F.col("rows"))
 
 
 def top_feeds_by_held(r: Rewrite, k: int = 10) -> DataFrame:
-    """The k feeds with the most held rows, ties by feed_id; one row per feed before the top-k."""
+    """The k feeds with the most held rows, ties by feed_id."""
     per_feed = r.b.groupBy("feed_id").agg(
         _count_if(F.col("status") == HELD).alias("held"), F.count(F.lit(1)).alias("rows")
     )
     order = [F.col("held").desc(), F.col("feed_id").asc()]
-    top = per_feed.orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "feed_id", "held", "rows")
+    ranked = running_sum_in_order(per_feed, order, {"rank": F.lit(1)}, r.store.materialize if r.store else None)
+    return ranked.filter(F.col("rank") <= k).select(F.col("rank").cast("int").alias("rank"), "feed_id", "held", "rows")
 
 
 def _ok_with_a(r: Rewrite) -> DataFrame:
@@ -524,47 +531,71 @@ def held_reasons_by_feed(r: Rewrite) -> DataFrame:
 def progress_checkpoints(r: Rewrite, step: int = 50) -> DataFrame:
     """Running ok and held counts at every ``step``-th row of B and at its last row.
 
-    Rows are numbered in (feed_id, page, pos) order without a global window:
-    per-page counts are summed over pages within feeds in blocks, feeds get
-    offsets from one row per feed, and rows count within their page.
+    Rows are numbered in (feed_id, page, pos) order.
     """
     if step <= 0:
         return r.b.sparkSession.createDataFrame(
             [], "row_number bigint, total bigint, ok_so_far bigint, held_so_far bigint"
         )
-    b = r.b.select(*KEYS, (F.col("status") == OK).cast("int").alias("_ok"), (F.col("status") == HELD).cast("int").alias("_held"))
-    per_page = b.groupBy("feed_id", "page").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("_ok").alias("_pok"), F.sum("_held").alias("_pheld")
-    )
-    per_page = blocked_running_sum(
-        per_page, ["feed_id"], "page", {"_cn": F.col("_n"), "_cok": F.col("_pok"), "_cheld": F.col("_pheld")}
-    )
-    per_feed = per_page.groupBy("feed_id").agg(
-        F.sum("_n").alias("_fn"), F.sum("_pok").alias("_fok"), F.sum("_pheld").alias("_fheld")
-    )
-    before = Window.orderBy("feed_id").rowsBetween(Window.unboundedPreceding, -1)
-    feed_off = per_feed.select(
-        "feed_id",
-        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_o{c[2:]}") for c in ("_fn", "_fok", "_fheld")],
-    )
-    page_off = per_page.join(feed_off, "feed_id").select(
-        "feed_id",
-        "page",
-        (F.col("_on") + F.col("_cn") - F.col("_n")).alias("_base_n"),
-        (F.col("_ook") + F.col("_cok") - F.col("_pok")).alias("_base_ok"),
-        (F.col("_oheld") + F.col("_cheld") - F.col("_pheld")).alias("_base_held"),
-    )
-    within = Window.partitionBy("feed_id", "page").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    rows = b.join(page_off, ["feed_id", "page"]).select(
-        (F.col("_base_n") + F.row_number().over(Window.partitionBy("feed_id", "page").orderBy("pos"))).cast("bigint").alias("row_number"),
-        (F.col("_base_ok") + F.sum("_ok").over(within)).cast("bigint").alias("ok_so_far"),
-        (F.col("_base_held") + F.sum("_held").over(within)).cast("bigint").alias("held_so_far"),
-    )
-    total = b.agg(F.count(F.lit(1)).alias("total"))
+    sums = {"row_number": F.lit(1), "ok_so_far": (F.col("status") == OK).cast("int"),
+            "held_so_far": (F.col("status") == HELD).cast("int")}
+    rows = running_sum_in_order(r.b.select(*KEYS, "status"), [F.col(k) for k in KEYS], sums,
+                                r.store.materialize if r.store else None)
     return (
-        with_totals(rows, total)
+        with_totals(rows, r.b.agg(F.count(F.lit(1)).alias("total")))
         .filter((F.col("row_number") % step == 0) | (F.col("row_number") == F.col("total")))
-        .select("row_number", F.col("total").cast("bigint"), "ok_so_far", "held_so_far")
+        .select("row_number", "total", "ok_so_far", "held_so_far")
+    )
+
+
+def publish_faq(r: Rewrite) -> DataFrame:
+    """The FAQ that customers read: the rewritten text, or the cleaned original where the rewrite was held.
+
+    An empty original question falls back to the title.  Records without an
+    answer to show are left out, and a held row's own answer is never shown.
+    """
+    columns = [*KEYS, "source_id", "category"]
+    rewritten = r.rows.filter(F.col("f_status") == OK).select(
+        *columns, F.col("f_question").alias("question"), F.col("f_answer").alias("answer"), F.lit("rewritten").alias("origin"))
+    held = r.rows.filter(F.col("f_status") != OK).select(
+        *columns, *[html_to_text(F.col(c)).alias(f"_{c}") for c in ("title", "question", "answer")])
+    return rewritten.unionByName(held.filter(F.col("_answer") != "").select(
+        *columns, F.when(F.col("_question") != "", F.col("_question")).otherwise(F.col("_title")).alias("question"),
+        F.col("_answer").alias("answer"), F.lit("original").alias("origin")))
+
+
+def rewrite_number_check(r: Rewrite) -> DataFrame:
+    """Ok rows whose rewrite lost a number of the original answer, or holds one that no original text has."""
+    rows = r.b.filter(F.col("status") == OK).select(
+        *KEYS, "source_id", numbers("transformed_text").alias("_new"),
+        *[html_to_text(F.col(f"original_{c}")).alias(f"_{c}") for c in ("title", "question", "answer")])
+    rows = rows.select(*KEYS, "source_id", "_new", *[numbers(c).alias(c) for c in ("_title", "_question", "_answer")])
+    known = F.concat("_title", "_question", "_answer")
+    return rows.select(
+        *KEYS, "source_id", F.array_except("_answer", "_new").alias("lost"), F.array_except("_new", known).alias("added")
+    ).filter((F.size("lost") > 0) | (F.size("added") > 0))
+
+
+def model_token_usage(r: Rewrite) -> DataFrame:
+    """Per feed in the call log: attempts, tokens paid, and tokens of attempts that gave no usable rewrite.
+
+    Replies that state no token count, or none that is a whole number, count as 0.
+    """
+    body = distinct_attempts(r.model_replies).select(*REPLY_KEYS, "attempt", strict_parse("body").alias("_v"))
+
+    def tokens(name: str) -> F.Column:
+        count = F.try_variant_get("_v", f"$.usage.{name}", "variant")
+        value = F.when(is_integer(count), F.try_variant_get(count, "$", "bigint"))
+        return F.greatest(F.coalesce(value, F.lit(0)), F.lit(0)).alias(name)
+
+    used = body.select(*REPLY_KEYS, F.col("attempt").cast("int").alias("attempts"), tokens("prompt_tokens"), tokens("completion_tokens"))
+    useful = r.rows.filter(F.col("f_status") == OK).select(*REPLY_KEYS, "attempts", F.lit(True).alias("_useful"))
+    both = F.col("prompt_tokens") + F.col("completion_tokens")
+    return used.join(useful, [*REPLY_KEYS, "attempts"], "left").groupBy("feed_id").agg(
+        F.count(F.lit(1)).alias("calls"),
+        F.sum("prompt_tokens").alias("prompt_tokens"),
+        F.sum("completion_tokens").alias("completion_tokens"),
+        F.sum(F.when(F.col("_useful").isNull(), both).otherwise(0)).alias("wasted_tokens"),
     )
 
 
@@ -577,8 +608,7 @@ def resume_rewrite(r: Rewrite) -> DataFrame:
         F.max_by(F.struct("http_status", "error"), "attempt").alias("_r"),
     )
     status = F.col("_r.http_status")
-    retry = F.col("_r.error").isNotNull() | F.coalesce(status.isin(429, 500, 502, 503, 504), F.lit(False))
-    pending = F.col("_top").isNull() | ((F.col("_top") < allowed) & retry)
+    pending = F.col("_top").isNull() | ((F.col("_top") < allowed) & retryable(status, F.col("_r.error")))
     return (
         r.to_model.select(*REPLY_KEYS)
         .join(last, REPLY_KEYS, "left")

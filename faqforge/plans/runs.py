@@ -2,8 +2,8 @@
 
 Every query over the same tables reads the same stage tables, so a session
 that asks many questions of one crawl does the JSON and HTML work once.  The
-input files' sizes and modification times are part of the key, so changed
-inputs start a new run.
+input files' names, sizes and modification times are part of the key, so
+changed inputs start a new run.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from faqforge.operators.rewrite import DEFAULT_INSTRUCTION, DEFAULT_MODEL
 from faqforge.plans.collect import Collection
 from faqforge.plans.rewrite import Rewrite
 from faqforge.plans.store import StageStore
+from faqforge.plans.updates import collection_before
 from faqforge.sources.tables import DETAIL_PAGES, FEEDS, LIST_PAGES, MODEL_REPLIES, Tables
 
 _collections: dict[tuple, Collection] = {}
@@ -21,7 +22,7 @@ _rewrites: dict[tuple, Rewrite] = {}
 
 
 def _fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> tuple:
-    """Sizes and modification times of the input tables, via the Hadoop file system."""
+    """Names, sizes and modification times of the input tables' files, via the Hadoop file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
@@ -29,10 +30,10 @@ def _fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> tupl
         path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
         fs = path.getFileSystem(conf)
         if fs.exists(path):
-            summary = fs.getContentSummary(path)
-            parts.append((name, summary.getLength(), fs.getFileStatus(path).getModificationTime()))
+            files = [(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)]
+            parts.append((name, tuple(files)))
         else:
-            parts.append((name, None, None))
+            parts.append((name, None))
     return tuple(parts)
 
 
@@ -44,6 +45,14 @@ def collection_for(spark: SparkSession, tables_dir: str) -> Collection:
     return _collections[key]
 
 
+def earlier_collection_for(spark: SparkSession, tables_dir: str, moment: str) -> Collection:
+    """The collection as it stood at ``moment``, built on first use."""
+    key = (id(collection_for(spark, tables_dir)), moment)
+    if key not in _collections:
+        _collections[key] = collection_before(Tables(spark, tables_dir), moment, StageStore(spark))
+    return _collections[key]
+
+
 def rewrite_for(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL,
                 instruction: str = DEFAULT_INSTRUCTION, max_retries: int = 2) -> Rewrite:
     """The rewrite run over ``tables_dir`` with these settings, built on first use."""

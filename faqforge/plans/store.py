@@ -45,3 +45,8 @@ class StageStore:
         target = f"{self.path(name)}-{uuid.uuid4().hex[:8]}"
         df.write.parquet(target)
         return self.spark.read.parquet(target)
+
+    def extend(self, df: DataFrame, name: str) -> DataFrame:
+        """Append ``df`` to a table of the run that grows step by step; return all of it."""
+        df.write.mode("append").parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
