@@ -5,12 +5,14 @@ at most three bits agree on at least two blocks, so each is filed under its ten
 pairs of blocks and compared only within a file.  There, up to 64 fingerprints
 share one machine word per bit position.  One operation per position then
 updates 64 distances, kept as carry-save counters, and a word is dropped once
-all its distances exceed the radius.
+all its distances exceed the radius.  A crowded file is split into finer ones, by
+the same argument on its remaining bits, so no task compares an unbounded group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -29,6 +31,8 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 # First bit and width of the five blocks.
 BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 12))
+# Fingerprints of a file that one task compares; larger files are split.
+CROWD = 1 << 14
 # Comparisons (fingerprint against a word of 64) held in memory at once.
 CHUNK = 1 << 16
 ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
@@ -138,46 +142,90 @@ def link_within_groups(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return parent
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (fingerprint, least linked fingerprint of its file) from rows sorted by file."""
-    rest = (np.zeros(0, np.uint64), np.zeros(0, np.int64))
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
 
-    def linked(values: np.ndarray, files: np.ndarray) -> pa.RecordBatch:
-        to = link_within_groups(values, files)
-        moved = np.flatnonzero(to != np.arange(len(to)))
-        pair = [pa.array(values[i].view(np.int64)) for i in (moved, to[moved])]
-        return pa.RecordBatch.from_arrays(pair, ["a", "b"])
+
+def first_masks() -> list[int]:
+    """Bits on which the members of a file agree: one mask for each pair of blocks."""
+    bits = [((1 << width) - 1) << at for at, width in BLOCKS]
+    return [_signed(a | b) for a, b in combinations(bits, 2)]
+
+
+def finer_masks(mask: int) -> list[int]:
+    """Masks that split the files of ``mask`` without parting near fingerprints.
+
+    The other bits are dealt into one part more than the radius, so near
+    fingerprints agree on all of at least one part.
+    """
+    free = [k for k in range(64) if not mask >> k & 1]
+    return [_signed((mask | sum(1 << k for k in free[part::RADIUS + 1])) % (1 << 64)) for part in range(RADIUS + 1)]
+
+
+def _links(batches: Iterator[pa.RecordBatch], crowd: int) -> Iterator[pa.RecordBatch]:
+    """Links (fingerprint ``a``, least linked fingerprint ``b`` of its file) from rows sorted by file.
+
+    Members of files with more than ``crowd`` rows are handed back instead, with ``b`` null.
+    """
+    held = np.zeros((3, 0), np.int64)
+    # File whose first rows have been handed back already.
+    crowded = np.zeros(0, np.int64)
+
+    def handed_back(rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(rows[0]), pa.nulls(rows.shape[1], pa.int64()), pa.array(rows[1])], ["a", "b", "mask"])
+
+    def linked(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
+        _, sizes = np.unique(rows[2], return_counts=True)
+        large = np.repeat(sizes > crowd, sizes) | np.isin(rows[2], crowded)
+        yield handed_back(rows[:, large])
+        values, masks, files = rows[:, ~large]
+        if len(values):
+            to = link_within_groups(values.view(np.uint64), files)
+            moved = np.flatnonzero(to != np.arange(len(to)))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (values[moved], values[to[moved]], masks[moved])], ["a", "b", "mask"])
 
     for batch in batches:
-        values = np.r_[rest[0], batch.column("fingerprint").to_numpy().view(np.uint64)]
-        files = np.r_[rest[1], batch.column("file").to_numpy()]
-        if not len(values):
+        rows = np.c_[held, np.stack([batch.column(c).to_numpy() for c in ("fingerprint", "mask", "file")])]
+        if not rows.shape[1]:
             continue
         # The last file may go on in the next batch.
-        whole = int(np.searchsorted(files, files[-1]))
-        rest = values[whole:], files[whole:]
-        if whole:
-            yield linked(values[:whole], files[:whole])
-    if len(rest[0]):
-        yield linked(*rest)
-
-
-def near_duplicates(docs: DataFrame) -> DataFrame:
+        whole = int(np.searchsorted(rows[2], rows[2, -1]))
+        yield from linked(rows[:, :whole])
+        held = rows[:, whole:]
+        if held.shape[1] > crowd or held[2, 0] in crowded:
+            yield handed_back(held)
+            crowded, held = held[2, :1], held[:, :0]
+    yield from linked(held)
+
+
+def _all_links(prints: DataFrame, store: StageStore, crowd: int) -> DataFrame:
+    """Links that connect all near fingerprints of ``prints`` (``fingerprint``, distinct)."""
+    rows, finer, links = prints.select("fingerprint", F.lit(0).cast("long").alias("mask")), {0: first_masks()}, []
+    while finer:
+        masks = F.create_map(*[x for m, parts in finer.items() for x in (F.lit(m).cast("long"), F.lit(parts).cast("array<bigint>"))])
+        filed = rows.select("fingerprint", F.explode(masks[F.col("mask")]).alias("mask"))
+        filed = filed.withColumn("file", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+        found = store.materialize(filed.repartition("file").sortWithinPartitions("file").mapInArrow(
+            lambda batches: _links(batches, crowd), "a bigint, b bigint, mask bigint"), "file_links")
+        links.append(found.filter("b IS NOT NULL").select("a", "b"))
+        rows = found.filter("b IS NULL").select(F.col("a").alias("fingerprint"), "mask")
+        finer = {r.mask: finer_masks(r.mask) for r in rows.select("mask").distinct().collect()}
+    return reduce(DataFrame.unionByName, links)
+
+
+def near_duplicates(docs: DataFrame, crowd: int = CROWD) -> DataFrame:
     """Fingerprint and group of every row of ``docs`` (``doc_id``, ``text``).
 
     Texts are linked when their fingerprints differ in at most three bits;
     ``component_id`` is the smallest ``doc_id`` reachable over links.  It is
-    null for a group whose rows all lack an id.
+    null for a group whose rows all lack an id.  Files of more than ``crowd``
+    fingerprints (16 at least) are split before they are compared.
     """
     store = StageStore(docs.sparkSession)
     prints = store.materialize(fingerprints(docs), "fingerprints")
     distinct = store.materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
 
-    part = lambda at, width: F.shiftright("fingerprint", at).bitwiseAND(F.lit((1 << width) - 1))
-    files = [F.shiftleft(part(*a), 17).bitwiseOR(F.shiftleft(part(*b), 4)).bitwiseOR(F.lit(i).cast("long"))
-             for i, (a, b) in enumerate(combinations(BLOCKS, 2))]
-    filed = distinct.select("fingerprint", F.explode(F.array(*files)).alias("file"))
-    links = filed.repartition("file").sortWithinPartitions("file").mapInArrow(_links, "a bigint, b bigint")
+    links = _all_links(distinct, store, crowd)
     roots = connected_components(links, store)
 
     grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(

@@ -149,7 +149,11 @@ def test_near_duplicates(spark, docs, none, texts):
             low, high = sorted((top(a), top(b)))
             root[high] = low
     found = _by_id(near_duplicates(rows).filter("doc_id IS NOT NULL"))
-    assert {i: (int(r.fingerprint, 16), r.component_id) for i, r in found.items()} == {i: (p, top(i)) for i, p in prints.items()}
+    expected = {i: (p, top(i)) for i, p in prints.items()}
+    assert {i: (int(r.fingerprint, 16), r.component_id) for i, r in found.items()} == expected
+    # Files of over 16 fingerprints are split, which must lose no link.
+    split = _by_id(near_duplicates(rows, crowd=16).filter("doc_id IS NOT NULL"))
+    assert {i: (int(r.fingerprint, 16), r.component_id) for i, r in split.items()} == expected
     assert near_duplicates(none).count() == 0
 
 
