@@ -27,7 +27,7 @@ A_COLUMNS = [*KEYS, *RECORD_COLUMNS]
 class Collection:
     """All stages of one collection run over a set of raw tables."""
 
-    def __init__(self, feeds: DataFrame, list_pages: DataFrame, detail_pages: DataFrame,
+    def __init__(self, feeds: DataFrame, list_pages: DataFrame | None, detail_pages: DataFrame | None,
                  profile: detail.MarkupProfile = detail.FAQ_PROFILE, store: StageStore | None = None):
         self.feeds = feeds
         self.list_pages = list_pages
@@ -46,6 +46,14 @@ class Collection:
     def from_tables(cls, tables: Tables, store: StageStore | None = None) -> "Collection":
         return cls(tables.feeds, tables.list_pages, tables.detail_pages, store=store)
 
+    @classmethod
+    def from_parsed(cls, feeds: DataFrame, envelopes: DataFrame, records: DataFrame, details: DataFrame,
+                    store: StageStore | None = None) -> "Collection":
+        """A run over results parsed earlier: one row per page, keyed records, and one detail result per id."""
+        run = cls(feeds, None, None, store=store)
+        run.envelopes, run.normalized, run.details = envelopes, records, details
+        return run
+
     @cached_property
     def scan(self) -> DataFrame:
         return scan_with_values(self.list_pages)

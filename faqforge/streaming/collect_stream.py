@@ -3,12 +3,12 @@
 One Structured Streaming query reads both fetch logs (as one unioned stream)
 and, for every micro-batch:
 
-1. appends the batch's raw rows to the stored fetch logs, partitioned by
-   feed (``raw/list_pages/batch=<id>/feed_id=<feed>``, likewise for details);
-2. recomputes A for the feeds the batch touched, over their whole stored logs,
-   and writes it as version ``<id>`` (``a_versions/version=<id>``).  The
-   semi-join on the touched feeds prunes the stored logs to those feeds'
-   partitions, so a batch reads only the logs of the feeds it touched;
+1. parses the batch's own rows and stores the results in buckets of feeds:
+   list pages, their records, and the fields of fetched detail pages
+   (``parsed/<table>/batch=<id>/bucket=<n>``).  Nothing is parsed again later;
+2. puts A together again for the feeds the batch touched, from the stored
+   results of their latest fetches, and writes it as version ``<id>``
+   (``a_versions/version=<id>``);
 3. records which feeds version ``<id>`` covers (``feed_versions``).
 
 The current A is, per feed, the rows of its latest version.  A later fetch of
@@ -24,18 +24,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faqforge.functions.joins import join_per_key
+from faqforge.operators.detail import detail_results
+from faqforge.operators.records import KEYS, RECORD_COLUMNS, normalize_with_aliases, with_record_key
 from faqforge.plans.collect import A_COLUMNS, Collection
 from faqforge.plans.store import StageStore
 from faqforge.sources.tables import DETAIL_PAGES, LIST_PAGES, Tables
 
 LIST_COLUMNS = ["feed_id", "page", "fetched_at", "http_status", "body", "error"]
 DETAIL_COLUMNS = ["feed_id", "source_id", "detail_url", "fetched_at", "http_status", "html", "error"]
-# Stored logs are partitioned into this many buckets of feeds; a batch reads the buckets it touches.
+# Parsed results are stored in this many buckets of feeds; a batch reads the buckets it touches.
 BUCKETS = 64
-# Stored log schemas, batch and bucket partitions included, so partition values are never type-guessed.
-LIST_LOG = "feed_id string, page int, fetched_at timestamp, http_status int, body string, error string, batch bigint, bucket int"
-DETAIL_LOG = ("feed_id string, source_id string, detail_url string, fetched_at timestamp, http_status int, html string, "
-              "error string, batch bigint, bucket int")
+# Columns of the parsed results.  Schemas are stated, so that partition values are never type-guessed.
+PARSED = {
+    "pages": "feed_id string, page int, fetched_at timestamp, ok boolean, n_elements int, total_pages bigint, total_count bigint",
+    "records": "feed_id string, page int, pos int, " + ", ".join(f"{c} string" for c in [*RECORD_COLUMNS, "record_key"]),
+    "details": "feed_id string, source_id string, detail_fetched_at timestamp, fetched boolean, d_category string, d_title string, "
+               "d_answer string, html_empty boolean",
+}
 _ENVELOPE = [
     "kind", "feed_id", "page", "source_id", "detail_url", "fetched_at", "http_status", "body", "html", "error",
 ]
@@ -59,34 +64,43 @@ class FeedStream:
         self.feeds = feeds
         self.root = root.rstrip("/")
 
-    def _raw(self, name: str) -> str:
-        return f"{self.root}/raw/{name}"
-
-    @staticmethod
-    def _bucket() -> F.Column:
-        return F.pmod(F.xxhash64("feed_id"), F.lit(BUCKETS)).cast("int")
+    def _store(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store parsed results of a batch and return their feeds."""
+        columns = [c.split()[0] for c in PARSED[name].split(", ")]
+        path = f"{self.root}/parsed/{name}/batch={batch_id}"
+        bucket = F.pmod(F.xxhash64("feed_id"), F.lit(BUCKETS)).cast("int").alias("bucket")
+        # Rebalancing gives a bucket one file, or several when a hot feed makes it large.
+        rows.select(*columns, bucket).hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(path)
+        return self.spark.read.schema(f"{PARSED[name]}, bucket int").parquet(path).select("feed_id", "bucket")
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
+        store = StageStore(self.spark, f"{self.root}/stages")
         lists = batch.filter(F.col("kind") == "list").select(*LIST_COLUMNS)
         details = batch.filter(F.col("kind") == "detail").select(*DETAIL_COLUMNS)
-        lists.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(f"{self._raw('list_pages')}/batch={batch_id}")
-        details.withColumn("bucket", self._bucket()).write.mode("overwrite").partitionBy("bucket").parquet(f"{self._raw('detail_pages')}/batch={batch_id}")
-        touched = batch.select("feed_id").distinct()
-        buckets = [r.bucket for r in touched.select(self._bucket().alias("bucket")).distinct().collect()]
-
-        def of_touched(df: DataFrame) -> DataFrame:
-            return join_per_key(df, touched.withColumn("_t", F.lit(True)), "feed_id").drop("_t")
-
-        def logged(name: str, schema: str, columns: list[str]) -> DataFrame:
-            log = self.spark.read.schema(schema).parquet(self._raw(name)).filter(F.col("bucket").isin(buckets))
-            return of_touched(log.select(*columns))
-
-        run = Collection(
-            of_touched(self.feeds),
-            logged("list_pages", LIST_LOG, LIST_COLUMNS),
-            logged("detail_pages", DETAIL_LOG, DETAIL_COLUMNS),
-            store=StageStore(self.spark, f"{self.root}/stages"),
-        )
+        new = Collection(self.feeds, lists, details, store=store)
+        touched = self._store("pages", new.envelopes, batch_id).unionByName(
+            self._store("details", detail_results(details).filter("fetched"), batch_id)).distinct()
+        self._store("records", with_record_key(normalize_with_aliases(new.items)), batch_id)
+        touched = store.materialize(touched, "touched")
+        buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
+        touched = touched.select("feed_id")
+        feeds_touched = touched.count()
+
+        def parsed(name: str) -> DataFrame:
+            rows = self.spark.read.schema(f"{PARSED[name]}, batch bigint, bucket int").parquet(f"{self.root}/parsed/{name}")
+            return join_per_key(rows.filter(F.col("bucket").isin(buckets)).drop("bucket"), touched, "feed_id", small_rows=feeds_touched)
+
+        def latest(rows: DataFrame, keys: list[str], time: str) -> DataFrame:
+            rest = [c for c in rows.columns if c not in keys]
+            return rows.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(time, "batch")).alias("r")).select(*keys, "r.*")
+
+        pages = store.materialize(latest(parsed("pages"), ["feed_id", "page"], "fetched_at"), "pages")
+        # A page's records are those of the batch that brought its latest fetch.
+        records = parsed("records").join(pages.select("feed_id", "page", "batch"), ["feed_id", "page", "batch"], "left_semi")
+        run = Collection.from_parsed(
+            join_per_key(self.feeds, touched, "feed_id", small_rows=feeds_touched), pages,
+            store.materialize(records.select(*KEYS, *RECORD_COLUMNS, "record_key"), "records"),
+            latest(parsed("details"), ["feed_id", "source_id"], "detail_fetched_at").drop("batch"), store)
         run.a.write.mode("overwrite").parquet(f"{self.root}/a_versions/version={batch_id}")
         touched.write.mode("overwrite").parquet(f"{self.root}/feed_versions/version={batch_id}")
 
