@@ -32,8 +32,7 @@ def scan_list_pages(list_pages: DataFrame) -> DataFrame:
     array or object; ``body`` is kept only for ok results and ``failure`` names
     the error, ``invalid_json`` or ``scalar_json`` otherwise.
 
-    One shuffle on (feed_id, page) with map-side partial aggregation, so
-    repeated fetches of a page are reduced before the exchange.
+    One shuffle on (feed_id, page), which moves every fetched body once.
     """
     return scan_with_values(list_pages).drop("value")
 

@@ -1,4 +1,4 @@
-"""Reports over one small crawl, with expected rows worked out by hand.
+"""Steps and reports over one small crawl, with expected rows worked out by hand.
 
 All rows are made up for the test.  Feed ``shop`` lists two records twice and
 ends with an empty page, ``bank`` is still open, ``gone`` never answers and
@@ -92,3 +92,69 @@ def test_lineage_read_back(spark, folder):
              for r in q.raw_json_lineage(spark, folder).filter("feed_id = 'shop'").collect()}
     assert found == {(1, 0): (True, "https://shop.test/f/1", True, 1), (1, 1): (True, "https://shop.test/f/2", False, 2),
                      (1, 2): (False, None, None, None), (2, 2): (False, None, None, 4)}
+
+
+# Every listing, and those left after deduplication.
+LISTED = [("bank", 1, 0, "7"), ("shop", 1, 0, "1"), ("shop", 1, 1, "2"), ("shop", 1, 2, ""), ("shop", 2, 0, "1"), ("shop", 2, 1, ""),
+          ("shop", 2, 2, "4")]
+COLLECTED = [r for r in LISTED if r[:3] not in (("shop", 2, 0), ("shop", 2, 1))]
+# Columns of each step's table, and their rows.
+STEPS = {
+    q.scan_list_pages: ("feed_id page fetches ok failure", [
+        ("bank", 1, 1, True, None), ("gone", 1, 1, False, "Timeout"), ("shop", 1, 2, True, None), ("shop", 2, 1, True, None),
+        ("shop", 3, 1, True, None), ("shop", 4, 1, False, "Timeout")]),
+    q.ingest_list_pages: ("feed_id page verdict cause", [
+        ("bank", 1, "used", None), ("gone", 1, "quarantined", "fetch_error"), ("shop", 1, "superseded", None), ("shop", 1, "used", None),
+        ("shop", 2, "used", None), ("shop", 3, "used", None), ("shop", 4, "quarantined", "fetch_error")]),
+    q.unwrap_envelopes: ("feed_id page pos", sorted([r[:3] for r in LISTED] + [("shop", 3, None)])),
+    q.keep_object_items: ("feed_id page pos", [r[:3] for r in LISTED]),
+    q.normalize_records: ("feed_id page pos source_id", LISTED),
+    q.dedup_first: ("feed_id page pos source_id", COLLECTED),
+    q.plan_detail_urls: ("feed_id source_id detail_url", [
+        ("bank", "7", "https://shop.test/f/7"), *(("shop", i, f"https://shop.test/f/{i}") for i in "124")]),
+    q.extract_page_fields: ("feed_id source_id category title answer", [("shop", "1", "", "New t1", "From the page"), ("shop", "2", "", "", "")]),
+    q.enrich_with_detail: ("feed_id page pos question answer", [
+        ("bank", 1, 0, "b", "seven"), ("shop", 1, 0, "New t1", "From the page"), ("shop", 1, 1, "t2", "two"), ("shop", 1, 2, "t3", "x"),
+        ("shop", 2, 2, "t4", "")]),
+    q.attach_lineage: ("feed_id page pos lineage", [(*r[:3], r[3] in ("1", "2")) for r in COLLECTED]),
+    q.route_by_answer: ("feed_id page pos to_model", [(*r[:3], r[3] != "4") for r in COLLECTED]),
+    q.batch_inference: ("feed_id page pos attempts http_status", [
+        ("bank", 1, 0, 1, 200), ("shop", 1, 0, 1, 200), ("shop", 1, 1, 1, 503), ("shop", 1, 2, 1, 200)]),
+    q.apply_fallback: ("feed_id page pos status reason", [
+        ("bank", 1, 0, "ok", ""), ("shop", 1, 0, "ok", ""), ("shop", 1, 1, "insufficient_source", "api_status_503"),
+        ("shop", 1, 2, "insufficient_source", "too short"), ("shop", 2, 2, "insufficient_source", "answer_empty")]),
+    q.build_b_records: ("feed_id page pos source_id original_answer", [
+        ("bank", 1, 0, "7", "seven"), ("shop", 1, 0, "1", "From the page"), ("shop", 1, 1, "2", "two"), ("shop", 1, 2, "", "x"),
+        ("shop", 2, 2, "4", "")]),
+}
+
+
+@pytest.mark.parametrize("step", STEPS, ids=lambda step: step.__name__)
+def test_step(spark, folder, step):
+    columns, expected = STEPS[step]
+    key = lambda row: tuple((v is not None, v) for v in row)
+    found = map(tuple, step(spark, folder).select(*columns.split()).collect())
+    assert sorted(found, key=key) == sorted(expected, key=key)
+
+
+def test_waves(spark, folder):
+    assert sorted(map(tuple, q.crawl_waves(spark, folder, wave=2).collect())) == [
+        ("bank", 1, 2, 1, 1), ("gone", 1, 2, 0, 2), ("idle", 0, 0, 0, 0), ("shop", 2, 4, 2, 2)]
+
+
+def test_reply_contents(spark, folder):
+    by_key = lambda df: {(r.feed_id, r.page, r.pos): r for r in df.collect()}
+    contents = by_key(q.unwrap_completions(spark, folder))
+    assert json.loads(contents["shop", 1, 0].content)["answer"] == "Nice"
+    assert (contents["shop", 1, 1].content, contents["shop", 1, 1].reason) == (None, "api_status_503")
+    assert json.loads(by_key(q.parse_model_json(spark, folder))["bank", 1, 0].payload)["answer"] == "seven"
+    checked = by_key(q.validate_payloads(spark, folder))["shop", 1, 2]
+    assert (checked.valid, checked.status, checked.reason) == (True, "insufficient_source", "too short")
+
+
+def test_exports_and_snapshots(spark, folder, scratch_dir):
+    ids = sorted(r[3] for r in COLLECTED)
+    for write, stamp in ((q.export_csv_a, None), (q.export_csv_b, None), (q.snapshot_a, "collected_at"), (q.snapshot_b, "transformed_at")):
+        found = write(spark, folder, out_dir=scratch_dir).collect()
+        assert sorted(r.source_id or "" for r in found) == ids
+        assert stamp is None or len({r[stamp] for r in found}) == 1
