@@ -2,7 +2,8 @@
 
 A rule is a pattern over ``host/path``.  It starts at a host label (so
 ``example.org/`` also fits subdomains), ends open, and may hold ``*`` for any
-run of characters.  Each rule is indexed under one word that every matching URL
+run of characters.  Host word rules fit hosts that hold whole words anywhere,
+between hyphens too.  Each rule is indexed under one word that every matching URL
 must contain, the one that fewest rules share.  The words of a URL fetch the
 candidate rules, and only those run their regular expression.  All of it is one
 projection over the URLs, without a join.
@@ -44,6 +45,29 @@ class UrlRule:
         return [m[0] for m in found]
 
 
+@dataclass(frozen=True)
+class HostWordRule(UrlRule):
+    """``verdict`` for hosts that hold the words of ``pattern`` whole and in a row, split at dots and hyphens.
+
+    Hosts that hold one of the phrases ``unless`` in the same way don't fit.
+    """
+
+    unless: tuple[str, ...] = ()
+
+    @property
+    def is_site_rule(self) -> bool:
+        return False
+
+    @property
+    def regex(self) -> str:
+        held = lambda *phrases: (r"(?:[^/]*[^a-z0-9/])?(?:" + "|".join(p.replace("-", "[.-]") for p in phrases) + ")(?![a-z0-9])")
+        return "^" + (f"(?!{held(*self.unless)})" if self.unless else "") + held(self.pattern)
+
+    @property
+    def literals(self) -> list[str]:
+        return self.pattern.split("-")
+
+
 SITE_RULES = (
     UrlRule("org/", "allow"),
     UrlRule("example.org/es/", "block"),
@@ -57,6 +81,19 @@ PAGE_RULES = tuple(UrlRule(p, "block") for p in (
     "*/login/", "*/signup/", "*/register/", "*/cart/", "*/checkout/", "*/wp-admin/", "*/wp-login.", "*/cgi-bin/",
     "*/search/", "*/tag/", "*/feed/", "*/print/",
 ))
+# Words that name what a host offers: gambling, pills, adult content, advertising and tracking.
+_HARMLESS = {
+    "adult": ("adult-education", "adult-learning", "adult-learners", "adult-literacy", "adult-care", "adult-social-care", "young-adult"),
+    "sex": ("sex-education", "sex-ed", "sex-health"),
+    "slots": ("time-slots",),
+}
+HOST_WORD_RULES = tuple(HostWordRule(w, "block", _HARMLESS.get(w, ())) for w in (
+    "casino", "casinos", "gambling", "betting", "bet", "bets", "sportsbook", "poker", "roulette", "blackjack", "jackpot", "slots",
+    "pill", "pills", "viagra", "cialis", "levitra", "xanax", "tramadol",
+    "adult", "adults-only", "porn", "porno", "sex", "xxx", "nsfw", "hentai", "escorts", "camgirls",
+    "ads", "adserver", "adservice", "adsystem", "adtrack", "adtracker", "adtracking", "adclick", "doubleclick", "popunder",
+    "ad-server", "ad-service", "ad-track", "ad-tracker", "ad-tracking", "ad-click", "ad-clicks",
+))
 
 
 def _index(rules: tuple[UrlRule, ...]) -> LookupIndex:
@@ -78,7 +115,7 @@ def split_url(url: Column) -> tuple[Column, Column]:
     return lower_ascii(part(r"^(?s:.*?)://([^/?#]*)")), part(r"^(?s:.*?)://[^/?#]*([^?#]*)")
 
 
-def filter_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = SITE_RULES + PAGE_RULES) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = SITE_RULES + PAGE_RULES + HOST_WORD_RULES) -> DataFrame:
     """One row per row of ``pages`` (``page_id``, ``url``): host, path, deciding site rule and verdict.
 
     ``rule`` is the site rule that decided, ``pattern`` the rule of either kind.

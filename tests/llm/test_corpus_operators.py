@@ -86,6 +86,18 @@ def test_url_filters(spark):
     assert {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in filter_urls(pages).collect()} == {k: v[1:] for k, v in urls.items()}
 
 
+def test_url_filters_know_words_inside_host_labels(spark):
+    # Hosts made up for the test.
+    blocked = ["royal-casino-club.test", "www.best.betting-tips.test", "m.pills4u.pills.test:8080", "diet-pills.test", "adult-films.test",
+               "ads.news.test", "ad-tracker.test", "cdn.ad.server.test", "POKER-night.test", "lucky.casino"]
+    allowed = ["casinoble.test", "alphabet.test", "essex.test", "adult-education.test", "roads.test", "ad-hoc.test", "track-parcel.test",
+               "govern.ad", "news.test/casino-closes"]
+    pages = spark.createDataFrame([(i, f"https://{u}/en/7" if "/" not in u else f"https://{u}") for i, u in enumerate(blocked + allowed)],
+                                  "page_id bigint, url string")
+    found = [(r.verdict, r.rule) for r in filter_urls(pages).orderBy("page_id").collect()]
+    assert found == [("block", None)] * len(blocked) + [("allow", None)] * len(allowed)
+
+
 def test_licence_scan(spark, none):
     texts = ["Some code\nReleased under the MIT License.", None, "", "Licensed  under the Apache License, Version 2.0 (the \"License\");\n"
              "you may not use this file except in compliance with the License.", "The licence is lost.",
