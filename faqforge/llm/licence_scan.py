@@ -1,13 +1,16 @@
 """Licence scan: recognise licences from the sentences that state them.
 
-Texts are cut into sentences, each sentence is normalised and mapped to the
-identifier of a known licence sentence, and the sequence of identifiers is
-matched against ordered rules.  A rule that fits takes its identifiers out, so
-a short rule after a long one cannot claim the same sentences again.
+Known sentences are sought where a sentence or line of the normalised text
+begins, however the text is wrapped, and mapped to their identifiers.  The
+sequence of identifiers is matched against ordered rules.  A rule that fits
+takes its identifiers out, so a short rule after a long one cannot claim the
+same sentences again.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,10 +80,21 @@ RULES = (
 TRIGGER = r"(?i)licen[sc]e|permi(?:ssion|tted)|warrant|redistribut|copyright|rights reserved|public domain"
 
 
-def _identifiers(text: Column, ends: str, index: LookupIndex) -> Column:
-    """Identifiers of the known sentences of a text, in its order; ``ends`` is where sentences end."""
-    normal = F.transform(F.split(text, ends), lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
-    return F.flatten(F.transform(normal, lambda s: F.transform(index.find(s), lambda entry: entry["id"])))
+def _identifiers(text: Column, sentences: dict[str, list[str]]) -> Column:
+    """Identifiers of the known sentences of a text, in its order.
+
+    A sentence counts when it fills one or more whole lines or sentences of the
+    text.  Of those that begin at the same place, the longest counts.
+    """
+    index = LookupIndex([(s, {"id": i}) for i, known in sentences.items() for s in known], "id string")
+    longest_first = sorted({s for known in sentences.values() for s in known}, key=lambda s: (-len(s), s))
+    known = "|".join("[ \n]".join(map(re.escape, s.split(" "))) for s in longest_first)
+    # Line feeds mark where lines and sentences end; all else between words becomes one space.
+    normal = F.concat(F.lit("\n"), F.lower(text), F.lit("\n"))
+    for pattern, mark in ((r"[.!?;:](?=\s)", "\n"), (r"[^\p{L}\p{N}\n]+", " "), (r" ?\n[ \n]*", "\n")):
+        normal = F.regexp_replace(normal, pattern, mark)
+    found = F.regexp_extract_all(normal, F.lit(f"(?<=\n)(?:{known})(?=\n)"), F.lit(0))
+    return F.flatten(F.transform(found, lambda s: F.transform(index.find(F.translate(s, "\n", " ")), lambda entry: entry["id"])))
 
 
 def _licences(ids: Column, rules: Column) -> Column:
@@ -100,17 +114,13 @@ def scan_licences(docs: DataFrame, sentences: dict[str, list[str]] = SENTENCES,
                   rules: tuple[tuple[str, list[str]], ...] = RULES) -> DataFrame:
     """Licences stated in each text of ``docs`` (``doc_id``, ``text``), one row per row.
 
-    ``sentence_ids`` lists the recognised sentences in text order.  Sentences
-    are sought line by line and again with lines joined, because licence texts
-    are often wrapped; the longer list counts.  Null and empty texts state none.
+    ``sentence_ids`` lists the recognised sentences in text order, wrapped ones
+    included.  Null and empty texts state none.
     """
-    index = LookupIndex([(s, {"id": i}) for i, known in sentences.items() for s in known], "id string")
     table = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit("".join(f"<{i}>" for i in ids)).alias("ids"))
                       for name, ids in rules])
     text = F.col("text")
-    by_line = _identifiers(text, r"\n|[.!?;:](?=\s|$)", index)
-    joined = _identifiers(text, r"[.!?;:](?=\s|$)", index)
-    ids = let(by_line, lambda a: let(joined, lambda b: F.when(F.size(b) > F.size(a), b).otherwise(a)))
+    ids = _identifiers(text, sentences)
     none = F.array().cast("array<string>")
     found = docs.select("doc_id", F.when(F.coalesce(F.rlike(text, F.lit(TRIGGER)), F.lit(False)), ids).otherwise(none).alias("ids"))
     return found.select("doc_id", let(F.col("ids"), lambda i: F.when(F.size(i) > 0, _licences(i, table)).otherwise(none)).alias("licences"),

@@ -110,6 +110,19 @@ def test_licence_scan(spark, none):
     assert scan_licences(none).count() == 0
 
 
+def test_licence_scan_keeps_whole_lines_and_wrapped_sentences(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following\n"
+           "# conditions are met:\n# 1. Redistributions of source code must retain the above copyright notice,\n# this list of conditions and "
+           "the following disclaimer.\n# 2. Redistributions in binary form must reproduce the above copyright notice, this list of\n"
+           "# conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n")
+    texts = [f"Released under the MIT License\n\nSome words. More of them.\n# {bsd}", f"Released under the MIT License\n# {bsd}",
+             f"{bsd}Licensed under CC BY 4.0\nAll rights\nreserved", "Not licensed under CC BY 4.0"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = scan_licences(docs).orderBy("doc_id").collect()
+    assert [r.licences for r in found] == [["MIT", "BSD-2-Clause"]] * 2 + [["BSD-2-Clause", "CC-BY-4.0", "All-Rights-Reserved"], []]
+    assert found[1].sentence_ids == ["MIT_REF", "BSD_GRANT", "BSD_SOURCE", "BSD_BINARY"]
+
+
 def test_sharding(spark, docs, none, texts):
     rows = assign_shards(docs).collect()
     assert len(rows) == docs.count()
