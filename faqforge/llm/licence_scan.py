@@ -77,7 +77,7 @@ RULES = (
     ("All-Rights-Reserved", ["RESERVED"]),
 )
 # Every known sentence holds one of these, so texts without any need no further work.
-TRIGGER = r"(?i)licen[sc]e|permi(?:ssion|tted)|warrant|redistribut|copyright|rights reserved|public domain"
+TRIGGER = r"(?i)licen[sc]e|permi(?:ssion|tted)|warrant|redistribut|copyright|reserved|domain"
 
 
 def _identifiers(text: Column, sentences: dict[str, list[str]]) -> Column:

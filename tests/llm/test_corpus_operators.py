@@ -123,6 +123,13 @@ def test_licence_scan_keeps_whole_lines_and_wrapped_sentences(spark):
     assert found[1].sentence_ids == ["MIT_REF", "BSD_GRANT", "BSD_SOURCE", "BSD_BINARY"]
 
 
+def test_licence_scan_reads_statements_with_any_space_between_words(spark):
+    texts = ["This work is dedicated to the public\ndomain under CC0 1.0.", "All rights  reserved", "ALL RIGHTS\nRESERVED."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = [r.licences for r in scan_licences(docs).orderBy("doc_id").collect()]
+    assert found == [["CC0-1.0"], ["All-Rights-Reserved"], ["All-Rights-Reserved"]]
+
+
 def test_sharding(spark, docs, none, texts):
     rows = assign_shards(docs).collect()
     assert len(rows) == docs.count()
