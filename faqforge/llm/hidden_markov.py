@@ -1,23 +1,25 @@
 """Hidden Markov model of integer sequences, trained over Spark partitions.
 
 A sequence walks through latent states, and each state emits symbols with its
-own probabilities.  Baum-Welch passes run over every training sequence; tasks
-emit expected counts per symbol, which Spark sums, so the driver only sees
-totals of the model's own size.
+own probabilities.  Frequent symbols stand in a matrix that every task has.
+All others, however many, have their expected counts per state in a Spark
+table, which is joined to the blocks of sequences that hold them.  Baum-Welch
+passes run over every training sequence, and Spark sums what the tasks expect.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faqforge.llm.matrix_sums import summed_matrix
-from faqforge.llm.sampling import hash_sample
+from faqforge.plans.store import StageStore
 
 # Training cuts sequences into pieces of this length, which step through the model side by side.
 PIECE = 128
@@ -27,14 +29,37 @@ WARM_PIECES = 6_000
 WARM_PASSES = 25
 
 
+# A rare symbol's states count as if it had been seen this many times more, in the states of all rare ones.
+# Without that, the few places where it was seen would decide its states, and new texts score worse.
+SHRINK = 10.0
+
+
+def _spread(n, counts, rare_states):
+    """The ``n`` times that a rare symbol was seen, and half a time more, spread over the states; of arrays or columns."""
+    return (counts + SHRINK * rare_states) / (n + SHRINK) * (n + 0.5)
+
+
 @dataclass(frozen=True)
 class HiddenMarkov:
-    """Probabilities of the first state, of any state, of moves (from, to) and of symbols (symbol, state)."""
+    """Probabilities of the first state, of any state, of moves (from, to) and of symbols (symbol, state).
+
+    The last symbol stands for all rare ones together.  ``rare_states`` are their
+    shares of the states, and ``rare_totals`` the sums per state of what
+    ``_spread`` makes of each of them and of an unseen one.
+    """
 
     first: np.ndarray
     anywhere: np.ndarray
     moves: np.ndarray
     symbols: np.ndarray
+    rare_states: np.ndarray
+    rare_totals: np.ndarray
+
+    def with_rare(self, n: np.ndarray, counts: np.ndarray) -> HiddenMarkov:
+        """This model with symbols of their own for rare ones seen ``n`` times, from their expected ``counts`` per state."""
+        spread = _spread(n[:, None], counts, self.rare_states)
+        rare = self.symbols[-1] * spread / self.rare_totals
+        return replace(self, symbols=np.vstack([self.symbols[:-1], rare.astype(np.float32)]))
 
     def log10_likelihood(self, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Exact log10 probability of each sequence ``values[bounds[i]:bounds[i + 1]]``, by the scaled forward recursion."""
@@ -55,7 +80,7 @@ class HiddenMarkov:
         return result
 
 
-def _pieces(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _pieces(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and length of the pieces of all sequences, longest first, and whether each begins a sequence."""
     length = np.diff(bounds)
     n = -(-length // PIECE)
@@ -71,7 +96,7 @@ def _expected_counts(model: HiddenMarkov, values: np.ndarray, bounds: np.ndarray
     k = len(model.first)
     first, moves = np.zeros(k), np.zeros((k, k))
     symbols = np.zeros(model.symbols.shape)
-    all_start, all_size, all_first = _pieces(values, bounds)
+    all_start, all_size, all_first = _pieces(bounds)
     for at in range(0, len(all_start), PIECES_AT_ONCE):
         start, size, begins = (x[at:at + PIECES_AT_ONCE] for x in (all_start, all_size, all_first))
         steps = int(size[0])
@@ -104,8 +129,9 @@ def _updated(first: np.ndarray, moves: np.ndarray, symbols: np.ndarray, prior: n
     """The model that fits the expected counts, smoothed by ``prior``, the symbols' overall probabilities."""
     k = len(first)
     share = lambda x, axis: (x / x.sum(axis=axis, keepdims=True)).astype(np.float32)
+    rare = symbols[-1] + 10 * k * prior[-1]
     return HiddenMarkov(share(first + 0.1, 0), share(symbols.sum(axis=0) + 0.1, 0), share(moves + 0.1, 1),
-                        share(symbols + 10 * k * prior[:, None], 0))
+                        share(symbols + 10 * k * prior[:, None], 0), rare / rare.sum(), np.ones(k))
 
 
 def list_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -114,38 +140,121 @@ def list_values(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy(), offsets - offsets[0]
 
 
-def train_hidden_markov(sequences: DataFrame, prior: np.ndarray, states: int = 8, passes: int = 3) -> HiddenMarkov:
-    """Fit a model to every sequence of ``sequences`` (``codes array<int>``, none empty).
+def piece_count(bounds: np.ndarray) -> int:
+    """Number of pieces into which training cuts the sequences between ``bounds``."""
+    return int((-(-np.diff(bounds) // PIECE)).sum())
+
+
+def _sampled_pieces(blocks: DataFrame, frequent: int) -> list[np.ndarray]:
+    """About ``WARM_PIECES`` pieces, each drawn by itself, with one symbol for all rare ones."""
+    total = blocks.agg(F.sum("pieces")).first()[0] or 0
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, bounds, codes in zip(*(batch.column(c) for c in ("block", "bounds", "codes")), strict=True):
+                start, size, _ = _pieces(bounds.values.to_numpy().astype(np.int64))
+                drawn = np.random.default_rng([7, block.as_py()]).random(len(start)) * total < WARM_PIECES
+                values = np.minimum(codes.values.to_numpy(), frequent)
+                pieces = [values[a:a + n] for a, n in zip(start[drawn], size[drawn], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.list_(pa.int32()))], ["piece"])
+
+    return sorted(r.piece for r in blocks.select("block", "bounds", "codes").mapInArrow(draw, "piece array<int>").collect())
+
 
-    ``prior`` holds the overall probability of each symbol.  A bounded sample of
-    pieces gives the starting point; then ``passes`` Baum-Welch passes run over
-    all sequences.
+@contextmanager
+def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each query's shuffle files when it ends, so that those of all passes don't add up on disk."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+
+
+def with_expected(blocks: DataFrame, learned: DataFrame, states: int) -> DataFrame:
+    """``blocks`` with ``rare``: place, number and expected counts per state of each of their rare symbols.
+
+    Symbols that ``learned`` doesn't have get nulls.
     """
-    pieces = sequences.select(F.explode(F.transform(
-        F.sequence(F.lit(1), F.size("codes"), F.lit(PIECE)), lambda at: F.slice("codes", at, PIECE))).alias("piece"))
-    sample = sorted(r.piece for r in hash_sample(pieces, WARM_PIECES, "piece").collect())
+    wanted = blocks.select("block", F.posexplode("words").alias("place", "word"))
+    found = wanted.join(learned, "word", "left").groupBy("block").agg(
+        F.collect_list(F.struct("place", "n", *[f"c{i}" for i in range(states)])).alias("rare"))
+    return blocks.join(found, "block", "left")
+
+
+def rare_counts(rare: pa.Scalar, states: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number and expected counts per state of a block's rare symbols, by place."""
+    if not rare.is_valid:
+        return np.zeros(0), np.zeros((0, states))
+    place, *columns = (pc.fill_null(c, 0).to_numpy(zero_copy_only=False) for c in rare.values.flatten())
+    values = np.empty((len(place), states + 1))
+    values[place] = np.column_stack(columns)
+    return values[:, 0], values[:, 1:]
+
+
+def train_hidden_markov(blocks: DataFrame, prior: np.ndarray, store: StageStore, states: int = 8,
+                        passes: int = 3) -> tuple[HiddenMarkov, DataFrame]:
+    """Fit a model to every sequence of ``blocks``; returns it with the table of its rare symbols.
+
+    A block has a number (``block``), its sequences end to end (``codes``, cut at
+    ``bounds``, none empty; ``pieces`` of them) and its rare symbols (``words``).
+    Codes from ``len(prior) - 1`` on are places among these.  ``prior`` holds the
+    overall probability of each frequent symbol and of all rare ones together.  A
+    bounded sample of pieces gives the starting point; then ``passes`` Baum-Welch passes (one at least)
+    run over all sequences.  The table has the columns ``word``, ``n`` and the
+    expected counts ``c0``, ``c1`` and so on.
+    """
+    sample = _sampled_pieces(blocks, len(prior) - 1)
     rng = np.random.default_rng(7)
     noise = rng.gamma(1.0, size=(len(prior), states)) * prior[:, None]
     stay = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
     model = _updated(np.ones(states), 1000 * stay, 1000 * states * noise, prior)
-    if not sample:
-        return model
-    values = np.concatenate([np.asarray(p, np.int32) for p in sample])
-    bounds = np.cumsum([0, *map(len, sample)])
-    for _ in range(WARM_PASSES):
-        model = _updated(*_expected_counts(model, values, bounds), prior)
-
-    # One row per symbol, then one per state moved from, then one for first states.
-    shape = (len(prior) + states + 1, states)
-    for _ in range(passes):
-        def counts(batches: Iterator[pa.RecordBatch], model: HiddenMarkov = model) -> np.ndarray:
-            total = np.zeros(shape)
+    if sample:
+        values = np.concatenate([np.asarray(p, np.int32) for p in sample])
+        bounds = np.cumsum([0, *map(len, sample)])
+        for _ in range(WARM_PASSES):
+            model = _updated(*_expected_counts(model, values, bounds), prior)
+
+    names = [f"c{i}" for i in range(states)]
+    dense, learned = len(prior) - 1, None
+    for turn in range(passes):
+        def expected(batches: Iterator[pa.RecordBatch], model: HiddenMarkov = model, first_turn: bool = learned is None) -> Iterator[pa.RecordBatch]:
+            # One row per frequent symbol, one for the rare ones, then one per state moved from and one for first states.
+            total = np.zeros((len(prior) + states + 1, states))
+            rows = lambda at, word, n, c: pa.RecordBatch.from_arrays(
+                [at, word, n, *(pa.array(c[:, i].astype(np.float32)) for i in range(states))], ["at", "word", "n", *names])
             for batch in batches:
-                if batch.num_rows:
-                    first, moves, symbols = _expected_counts(model, *list_values(batch.column("codes")))
-                    total += np.vstack([symbols, moves, first[None, :]])
-            return total
-
-        total = summed_matrix(sequences.select("codes"), counts, shape)
-        model = _updated(total[-1], total[-1 - states:-1], total[:len(prior)], prior)
-    return model
+                for i in range(batch.num_rows):
+                    codes, bounds, words = (batch.column(c)[i].values for c in ("codes", "bounds", "words"))
+                    codes = codes.to_numpy()
+                    if first_turn:
+                        # Until they have counts of their own, all rare symbols behave alike.
+                        full = replace(model, symbols=np.vstack([model.symbols[:-1], np.repeat(model.symbols[-1:], len(words), axis=0)]))
+                    else:
+                        full = model.with_rare(*rare_counts(batch.column("rare")[i], states))
+                    first, moves, symbols = _expected_counts(full, codes, bounds.to_numpy().astype(np.int64))
+                    total += np.vstack([symbols[:dense], symbols[dense:].sum(axis=0), moves, first])
+                    if len(words):
+                        seen = np.bincount(codes[codes >= dense] - dense, minlength=len(words))
+                        yield rows(pa.nulls(len(words), pa.int64()), words, pa.array(seen), symbols[dense:])
+            at = np.flatnonzero(total.any(axis=1))
+            yield rows(pa.array(at), pa.nulls(len(at), pa.string()), pa.nulls(len(at), pa.int64()), total[at])
+
+        ready = blocks if learned is None else with_expected(blocks, learned, states)
+        parts = ready.select("codes", "bounds", "words", *(["rare"] if learned is not None else [])).mapInArrow(
+            expected, "at bigint, word string, n bigint, " + ", ".join(f"{c} float" for c in names))
+        summed = parts.groupBy("at", "word").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in names])
+        with _shuffles_released(blocks.sparkSession):
+            sums = store.materialize(summed, f"expected_counts_{turn}")
+        found = sums.filter("at IS NOT NULL").select("at", *names).toPandas()
+        total = np.zeros((len(prior) + states + 1, states))
+        total[found["at"].to_numpy(np.int64)] = found[names].to_numpy(float)
+        if sample:
+            model = _updated(total[-1], total[-1 - states:-1], total[:len(prior)], prior)
+        learned = sums.filter("at IS NULL").select("word", "n", *[F.col(c).cast("float").alias(c) for c in names])
+        spread = learned.agg(*[F.coalesce(F.sum(_spread(F.col("n"), F.col(c), float(part))), F.lit(0.0))
+                               for c, part in zip(names, model.rare_states, strict=True)]).first()
+        model = replace(model, rare_totals=np.array(spread) + _spread(0, 0, model.rare_states))
+    return model, learned

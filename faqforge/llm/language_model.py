@@ -1,9 +1,8 @@
 """Language-model scoring: a hidden Markov model over words, beside a plain word-frequency score.
 
-The most frequent words are symbols of their own; all rarer words share one
-symbol, whose probability is split by their exact counts.  A word unseen in
-training has half a count.  Counts of rare words never leave Spark: they are
-joined to the texts' rare words by word.
+Every word of the training texts is a symbol of its own.  Those of the most
+frequent words are sent to every task; those of rarer words never leave Spark
+and are joined to the texts by word.  A word unseen in training has half a count.
 """
 
 from __future__ import annotations
@@ -17,11 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faqforge.llm.arrow_text import ascii_words, text_slices
-from faqforge.llm.hidden_markov import list_values, train_hidden_markov
+from faqforge.llm.hidden_markov import piece_count, rare_counts, train_hidden_markov, with_expected
 from faqforge.plans.store import StageStore
 
-# Words with a symbol of their own: a few hundred kB, sent to every task.
+# Words whose probabilities are sent to every task (about a MB) instead of being joined.
 FREQUENT_WORDS = 30_000
+# Text of one block, whose rarer words are joined together.
+BLOCK_BYTES = 1 << 20
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -31,34 +32,41 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
 
 
-def _encoded(docs: DataFrame, frequent: list[str]) -> DataFrame:
-    """``docs`` (``doc_id``, ``_row``, ``_train``, ``text``) with texts as symbols, and their rarer words as text.
+def _blocks(docs: DataFrame, frequent: list[str]) -> DataFrame:
+    """``docs`` (``doc_id``, ``_row``, ``_train``, ``text``) as blocks of texts, with words as symbols.
 
-    Symbol 0 ends a text, frequent words follow, and the last symbol stands for all other words.
+    Symbol 0 ends a text, frequent words follow, and higher symbols are places in
+    the block's own list of rarer words.  No block mixes training and other texts.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rare = pa.array(frequent, pa.string()), len(frequent) + 1
-        for rows, text in text_slices(batches):
-            bounds, words = ascii_words(pc.ascii_lower(text))
-            codes = pc.fill_null(pc.add(pc.index_in(words, value_set=known), 1), rare).to_numpy().astype(np.int32)
-            ends = bounds + np.arange(len(bounds))
-            with_end = np.insert(codes, bounds[1:], 0)
-            is_rare = codes == rare
-            rare_bounds = np.r_[0, np.cumsum(is_rare)][bounds]
-            lists = lambda at, values: pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), values)
-            yield pa.RecordBatch.from_arrays(
-                [*(rows.column(c) for c in ("doc_id", "_row", "_train")), lists(ends, pa.array(with_end)),
-                 lists(rare_bounds, words.filter(pa.array(is_rare)))], ["doc_id", "_row", "_train", "codes", "rare"])
+        one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        for rows, text in text_slices(batches, max_bytes=BLOCK_BYTES):
+            train = rows.column("_train").to_numpy(zero_copy_only=False)
+            for kind in (True, False):
+                at = pa.array(np.flatnonzero(train == kind))
+                if not len(at):
+                    continue
+                bounds, words = ascii_words(pc.ascii_lower(text.take(at)))
+                codes = pc.fill_null(pc.add(pc.index_in(words, value_set=known), 1), rare).to_numpy().astype(np.int32)
+                others = words.filter(pa.array(codes == rare)).dictionary_encode()
+                codes[codes == rare] += others.indices.to_numpy()
+                ends = bounds + np.arange(len(bounds))
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("_row").take(at[:1]), pa.array([kind]), pa.array([piece_count(ends)]), one(rows.column("doc_id").take(at)),
+                     one(pa.array(ends.astype(np.int32))), one(pa.array(np.insert(codes, bounds[1:], 0))), one(others.dictionary)],
+                    ["block", "train", "pieces", "doc_ids", "bounds", "codes", "words"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(encode, f"doc_id {id_type}, _row bigint, _train boolean, codes array<int>, rare array<string>")
+    return docs.mapInArrow(encode, f"block bigint, train boolean, pieces bigint, doc_ids array<{id_type}>, bounds array<int>, "
+                                   "codes array<int>, words array<string>")
 
 
-def _frequent(counts: DataFrame) -> DataFrame:
-    """The words from the lowest count up at which there are no more than ``FREQUENT_WORDS``."""
+def _frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The words from the lowest count up at which there are no more than ``most``."""
     band = F.floor(16 * F.log2("n"))
-    left, least = FREQUENT_WORDS, None
+    left, least = most, None
     for row in sorted(counts.groupBy(band.alias("band")).count().collect(), reverse=True):
         left -= row["count"]
         if left < 0:
@@ -67,12 +75,14 @@ def _frequent(counts: DataFrame) -> DataFrame:
     return counts.filter(band >= least if least is not None else F.lit(False))
 
 
-def score_language(docs: DataFrame, training: Column, states: int = 8, passes: int = 3) -> DataFrame:
+def score_language(docs: DataFrame, training: Column, states: int = 8, passes: int = 3,
+                   frequent: int = FREQUENT_WORDS) -> DataFrame:
     """Score every whole text of ``docs`` (``doc_id``, ``text``) by models learned from the rows where ``training`` holds.
 
     Tokens are words in lower case (A-Z) and one end.  ``base_score`` is the
     log10 probability under smoothed word frequencies, ``score`` the one under
     the hidden Markov model.  Null texts count as empty and have just the end.
+    ``frequent`` bounds the words whose probabilities every task holds.
     """
     store = StageStore(docs.sparkSession)
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("_row"),
@@ -82,36 +92,29 @@ def score_language(docs: DataFrame, training: Column, states: int = 8, passes: i
         "word_counts")
     texts_seen = texts.filter("_train").count()
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
-    head = _frequent(counts).toPandas().sort_values("word")
+    head = _frequent(counts, frequent).toPandas().sort_values("word")
     all_tokens, distinct = totals.n + texts_seen, totals.words + (texts_seen > 0)
     mass = all_tokens + 0.5 * (distinct + 1)
     rare_mass = totals.n - int(head["n"].sum()) + 0.5 * (totals.words - len(head) + 1)
     overall = np.r_[texts_seen + 0.5, head["n"].to_numpy(float) + 0.5, rare_mass]
     counted = np.r_[texts_seen > 0, np.ones(len(head), bool), False]
 
-    encoded = store.materialize(_encoded(texts, head["word"].tolist()), "encoded")
-    model = train_hidden_markov(encoded.filter("_train"), overall / overall.sum(), states, passes)
+    blocks = store.materialize(_blocks(texts, head["word"].tolist()), "blocks")
+    model, learned = train_hidden_markov(blocks.filter("train"), overall / overall.sum(), store, states, passes)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The shared symbol's part of the base score comes from the words' own counts.
-        base = np.log10(np.r_[overall[:-1] / mass, 1.0])
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            codes, bounds = list_values(batch.column("codes"))
-            total = lambda values: np.add.reduceat(values[codes], bounds[:-1])
-            values = (np.diff(bounds), total(counted.astype(np.int64)), total(base), model.log10_likelihood(codes, bounds))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("_row"), *map(pa.array, values)],
-                                             ["doc_id", "_row", "n_tokens", "known", "base", "score"])
+            for i in range(batch.num_rows):
+                doc_ids, bounds, codes = (batch.column(c)[i].values for c in ("doc_ids", "bounds", "codes"))
+                codes, bounds = codes.to_numpy(), bounds.to_numpy().astype(np.int64)
+                n, expected = rare_counts(batch.column("rare")[i], states)
+                share = (n + 0.5) / mass
+                total = lambda values, codes=codes, bounds=bounds: np.add.reduceat(values[codes], bounds[:-1])
+                values = (np.diff(bounds), total(np.r_[counted[:-1], n > 0].astype(np.int64)), total(np.log10(np.r_[overall[:-1] / mass, share])),
+                          model.with_rare(n, expected).log10_likelihood(codes, bounds))
+                yield pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, values)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = encoded.select("doc_id", "_row", "codes").mapInArrow(
-        score, f"doc_id {id_type}, _row bigint, n_tokens bigint, known bigint, base double, score double")
-    n = F.coalesce("n", F.lit(0))
-    rare = encoded.select("_row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("_row").agg(
-        F.sum(F.log10(n + 0.5)).alias("logs"), F.count("*").alias("rare"), F.count("n").alias("seen"))
-    part = lambda of: F.coalesce(F.col("logs") - F.col("rare") * F.log10(F.lit(float(of))), F.lit(0.0))
-    return scored.join(rare, "_row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + F.coalesce("seen", F.lit(0))).alias("n_known"),
-        F.lit(all_tokens).cast("long").alias("train_tokens"), (F.col("base") + part(mass)).alias("base_score"),
-        (F.col("score") + part(rare_mass)).alias("score"))
+    scored = with_expected(blocks, learned, states).select("doc_ids", "bounds", "codes", "rare").mapInArrow(
+        score, f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(all_tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -216,6 +216,22 @@ def test_language_model(docs, none, texts):
     assert score_language(none, training).count() == 0
 
 
+def test_language_model_learns_the_company_of_rare_words(spark, docs):
+    rng = random.Random(4)
+    # Made-up texts of two kinds, each with one frequent word and many rare ones of its own.
+    text = lambda common, rare: " ".join(f"{common} {rare}{rng.randrange(300)}" for _ in range(40))
+    rows = [(i, text(*(("red", "r"), ("blue", "b"))[i % 2])) for i in range(400)]
+    rows += [(1000 + i, text(*x)) for i, x in enumerate([("red", "r"), ("blue", "b"), ("red", "b"), ("blue", "r")])]
+    made = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = _by_id(score_language(made, F.col("doc_id") < 1000, states=2, frequent=2))
+    gain = [found[1000 + i].score - found[1000 + i].base_score for i in range(4)]
+    assert min(gain[:2]) > max(gain[2:]) + 5
+    # Counts and word frequencies don't depend on how many words every task holds.
+    few, many = (_by_id(score_language(docs, F.col("doc_id") % 3 != 1, states=2, passes=1, frequent=n)) for n in (3, 1000))
+    assert all((few[i].n_tokens, few[i].n_known) == (r.n_tokens, r.n_known) and few[i].base_score == pytest.approx(r.base_score)
+               for i, r in many.items())
+
+
 def test_source_mixing(docs, none):
     shares = {s.source: s for s in source_shares({"big": 9000, "small": 1000, "empty": 0}, repetition_limit=2)}
     assert shares["big"].epochs == 1 and shares["small"].epochs == pytest.approx(2, abs=1e-6) and shares["empty"].epochs == 1
