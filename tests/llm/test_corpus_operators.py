@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 from faqforge.llm.compression_quality import fit_compression_model, score_quality
 from faqforge.llm.decontamination import common_subsequence, find_benchmark_leaks
+from faqforge.llm.hidden_markov import _sampled_pieces
 from faqforge.llm.language_model import score_language
 from faqforge.llm.licence_scan import scan_licences
 from faqforge.llm.quality_rules import apply_quality_rules
@@ -232,6 +233,12 @@ def test_language_model_learns_the_company_of_rare_words(spark, docs):
                for i, r in many.items())
 
 
+def test_starting_sample_draws_copies_one_by_one(spark):
+    copies = spark.range(40).select(F.col("id").alias("block"), F.expr("sequence(0, 1000, 2)").cast("array<int>").alias("bounds"),
+                                    F.expr("flatten(array_repeat(array(1, 0), 500))").alias("codes"), F.lit(500).alias("pieces"))
+    assert 5500 < len(_sampled_pieces(copies, 2)) < 6500
+
+
 def test_source_mixing(docs, none):
     shares = {s.source: s for s in source_shares({"big": 9000, "small": 1000, "empty": 0}, repetition_limit=2)}
     assert shares["big"].epochs == 1 and shares["small"].epochs == pytest.approx(2, abs=1e-6) and shares["empty"].epochs == 1
