@@ -132,7 +132,7 @@ class PrefixCounter:
         # The sigma is lower-cased by itself, as the library does, not by its place in the word.
         normal = unicodedata.normalize("NFC", "\n".join(plain)).replace("\u03a3", "\u03c3").lower().split("\n")
         split = [[w] if w.isalpha() else self.pieces.findall(w) for w in normal]
-        coded = {p: p if p.isascii() else p.encode().decode("latin-1").translate(self.alphabet) for ps in split for p in ps}
+        coded = {p: p if p.isascii() and p.isprintable() else p.encode().decode("latin-1").translate(self.alphabet) for ps in split for p in ps}
         tokens = self.tokens
         tokens.update(self.piece_tokens({p for p in coded.values() if p not in tokens}))
         for word, ps in zip(plain, split, strict=True):

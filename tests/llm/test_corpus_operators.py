@@ -42,7 +42,7 @@ def texts():
     rng = random.Random(3)
     found = [_prose(rng, n) for n in (40, 80, 300, 12, 9, 2, 1)]
     found += [found[0], found[0] + " stone", None, "", " \t\n", "a b c d e a b c d e\nx\nx\n\nx", "Ünï ΣΑΣ ﬁ <|endoftext|> 12#3 it's\u00a0ok \u3000",
-              "### *** | <b> & $", _prose(rng, 30_000), "y" * 50_000]
+              "### *** | <b> & $", "bell\x07 and\x01 escape\x1b", _prose(rng, 30_000), "y" * 50_000]
     return found
 
 
