@@ -11,7 +11,9 @@ from faqforge.llm.compression_quality import fit_compression_model, score_qualit
 from faqforge.llm.decontamination import find_benchmark_leaks
 from faqforge.llm.language_model import score_language
 from faqforge.llm.licence_scan import scan_licences
+from faqforge.llm.pivot_clusters import cluster_vectors
 from faqforge.llm.quality_rules import apply_quality_rules
+from faqforge.llm.sequence_packing import encode_documents, pack_sequences
 from faqforge.llm.sharding import assign_shards
 from faqforge.llm.simhash import near_duplicates
 from faqforge.llm.source_mixing import mix_sources
@@ -23,6 +25,11 @@ from faqforge.sources.tables import read_table
 KEEP_SCORE = 0.7
 
 
+def vocabulary() -> str:
+    """Path of the vocabulary file that queries use when none is named, in ``$TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def held_out(folds: int, fold: int) -> Column:
     """Whether a document belongs to the fold kept out of training, by a checksum of its id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
@@ -83,5 +90,18 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Token count of every document; ``tokenizer`` defaults to a vocabulary in ``$TOKENIZER_DIR``."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return count_tokens(read_table(spark, tables_dir, "documents"), path)
+    return count_tokens(read_table(spark, tables_dir, "documents"), tokenizer or vocabulary())
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Place of every piece of every document in sequences of up to 4096 tokens, with a checksum of its ids."""
+    pieces = encode_documents(read_table(spark, tables_dir, "documents"), tokenizer or vocabulary())
+    return pack_sequences(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every usable embedding, with the checksum of its centroid, so that two runs can be compared."""
+    start = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256)
+    found = cluster_vectors(read_table(spark, tables_dir, "embeddings"), start=start)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
