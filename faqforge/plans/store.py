@@ -31,22 +31,43 @@ def work_root(spark: SparkSession) -> str:
 
 
 class StageStore:
-    """Writes named stage tables below one run folder and reads them back."""
+    """Writes named stage tables below one run folder, reads them back and removes those no longer needed."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = f"{(root or work_root(spark)).rstrip('/')}/run-{uuid.uuid4().hex}"
+        self.run = f"run-{uuid.uuid4().hex}"
+        self.root = f"{(root or work_root(spark)).rstrip('/')}/{self.run}"
+        self.made: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def materialize(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as Parquet to a fresh folder of the run and return it read back."""
-        target = f"{self.path(name)}-{uuid.uuid4().hex[:8]}"
-        df.write.parquet(target)
-        return self.spark.read.parquet(target)
+        return self.extend(df, f"{name}-{uuid.uuid4().hex[:8]}")
 
     def extend(self, df: DataFrame, name: str) -> DataFrame:
         """Append ``df`` to a table of the run that grows step by step; return all of it."""
+        self.made.add(name)
         df.write.mode("append").parquet(self.path(name))
         return self.spark.read.parquet(self.path(name))
+
+    def tables_of(self, *frames: DataFrame) -> set[str]:
+        """Names of the run's tables that ``frames`` read."""
+        parts = (file.partition(f"/{self.run}/")[2] for frame in frames for file in frame.inputFiles())
+        return {part.partition("/")[0] for part in parts if part}
+
+    def discard(self, *frames: DataFrame) -> None:
+        """Remove the run's tables that ``frames`` read, which can't be used any more afterwards."""
+        self._remove(self.tables_of(*frames))
+
+    def keep_only(self, *frames: DataFrame) -> None:
+        """Remove every table of the run that none of ``frames`` reads."""
+        self._remove(self.made - self.tables_of(*frames))
+
+    def _remove(self, names: set[str]) -> None:
+        context = self.spark.sparkContext
+        for name in names & self.made:
+            path = context._jvm.org.apache.hadoop.fs.Path(self.path(name))
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            self.made.discard(name)
