@@ -28,7 +28,7 @@ from faqforge.llm.token_ids import encoder_for
 from faqforge.plans.store import StageStore
 
 # Text encoded at once: larger slices repeat fewer words between them.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 # More pieces than there can be of one length; makes one number of a length and a number within it.
 PER_LENGTH = 1 << 44
 

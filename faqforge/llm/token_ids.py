@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 from faqforge.llm.arrow_text import ascii_words
 
-# Words remembered by a Python worker between slices (about 250 MB).
-REMEMBERED_WORDS = 1_000_000
+# Words remembered by a Python worker between slices (about 200 MB).
+REMEMBERED_WORDS = 800_000
 
 
 def gather(pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
