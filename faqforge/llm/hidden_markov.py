@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from faqforge.plans.store import StageStore
 
 # Training cuts sequences into pieces of this length, which step through the model side by side.
+# All but the first of a sequence begin with the last symbol of the piece before, so that no move is lost.
 PIECE = 128
 PIECES_AT_ONCE = 2048
 # Pieces of the sample on which the first passes run, and the number of those passes.
@@ -86,7 +87,8 @@ def _pieces(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = -(-length // PIECE)
     place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     start = np.repeat(bounds[:-1], n) + place * PIECE
-    size = np.minimum(PIECE, np.repeat(bounds[1:], n) - start)
+    size = np.minimum(PIECE, np.repeat(bounds[1:], n) - start) + (place > 0)
+    start -= place > 0
     order = np.argsort(-size, kind="stable")
     return start[order], size[order], place[order] == 0
 
@@ -119,6 +121,7 @@ def _expected_counts(model: HiddenMarkov, values: np.ndarray, bounds: np.ndarray
         ahead[0] *= behind
         first += ahead[0][begins].sum(axis=0)
         inside = np.arange(steps)[:, None] < size[None, :]
+        inside[0] = begins
         flat, weight = codes[inside], ahead[inside]
         for i in range(k):
             symbols[:, i] += np.bincount(flat, weights=weight[:, i], minlength=len(symbols))
@@ -162,7 +165,7 @@ def _sampled_pieces(blocks: DataFrame, frequent: int) -> list[np.ndarray]:
 
 
 @contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Let Spark drop each query's shuffle files when it ends, so that those of all passes don't add up on disk."""
     key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(key, None)
@@ -245,15 +248,17 @@ def train_hidden_markov(blocks: DataFrame, prior: np.ndarray, store: StageStore,
         ready = blocks if learned is None else with_expected(blocks, learned, states)
         parts = ready.select("codes", "bounds", "words", *(["rare"] if learned is not None else [])).mapInArrow(
             expected, "at bigint, word string, n bigint, " + ", ".join(f"{c} float" for c in names))
-        summed = parts.groupBy("at", "word").agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in names])
-        with _shuffles_released(blocks.sparkSession):
+        summed = parts.groupBy("at", "word").agg(F.sum("n").alias("n"), *[F.sum(c).cast("float").alias(c) for c in names])
+        with shuffles_released(blocks.sparkSession):
             sums = store.materialize(summed, f"expected_counts_{turn}")
+        if learned is not None:
+            store.discard(learned)
         found = sums.filter("at IS NOT NULL").select("at", *names).toPandas()
         total = np.zeros((len(prior) + states + 1, states))
         total[found["at"].to_numpy(np.int64)] = found[names].to_numpy(float)
         if sample:
             model = _updated(total[-1], total[-1 - states:-1], total[:len(prior)], prior)
-        learned = sums.filter("at IS NULL").select("word", "n", *[F.col(c).cast("float").alias(c) for c in names])
+        learned = sums.filter("at IS NULL").select("word", "n", *names)
         spread = learned.agg(*[F.coalesce(F.sum(_spread(F.col("n"), F.col(c), float(part))), F.lit(0.0))
                                for c, part in zip(names, model.rare_states, strict=True)]).first()
         model = replace(model, rare_totals=np.array(spread) + _spread(0, 0, model.rare_states))

@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faqforge.llm.arrow_text import ascii_words, text_slices
-from faqforge.llm.hidden_markov import piece_count, rare_counts, train_hidden_markov, with_expected
+from faqforge.llm.hidden_markov import piece_count, rare_counts, shuffles_released, train_hidden_markov, with_expected
 from faqforge.plans.store import StageStore
 
 # Words whose probabilities are sent to every task (about a MB) instead of being joined.
 FREQUENT_WORDS = 30_000
-# Text of one block, whose rarer words are joined together.
-BLOCK_BYTES = 1 << 20
+# Text of one block, whose rarer words are joined together.  Larger blocks repeat fewer words between them.
+BLOCK_BYTES = 8 << 20
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,15 +87,16 @@ def score_language(docs: DataFrame, training: Column, states: int = 8, passes: i
     store = StageStore(docs.sparkSession)
     texts = docs.select("doc_id", F.monotonically_increasing_id().alias("_row"),
                         F.coalesce(training, F.lit(False)).alias("_train"), "text")
-    counts = store.materialize(
-        texts.filter("_train").select("text").mapInArrow(_word_counts, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n")),
-        "word_counts")
+    counted_words = texts.filter("_train").select("text").mapInArrow(_word_counts, "word string, n bigint")
+    with shuffles_released(docs.sparkSession):
+        counts = store.materialize(counted_words.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     texts_seen = texts.filter("_train").count()
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
     head = _frequent(counts, frequent).toPandas().sort_values("word")
     all_tokens, distinct = totals.n + texts_seen, totals.words + (texts_seen > 0)
     mass = all_tokens + 0.5 * (distinct + 1)
     rare_mass = totals.n - int(head["n"].sum()) + 0.5 * (totals.words - len(head) + 1)
+    store.discard(counts)
     overall = np.r_[texts_seen + 0.5, head["n"].to_numpy(float) + 0.5, rare_mass]
     counted = np.r_[texts_seen > 0, np.ones(len(head), bool), False]
 

@@ -8,8 +8,9 @@ import random
 import re
 import zlib
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise, product
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tokenizers import Tokenizer
 
 from faqforge.llm.compression_quality import fit_compression_model, score_quality
 from faqforge.llm.decontamination import common_subsequence, find_benchmark_leaks
-from faqforge.llm.hidden_markov import _sampled_pieces
+from faqforge.llm.hidden_markov import PIECE, HiddenMarkov, _expected_counts, _sampled_pieces
 from faqforge.llm.language_model import score_language
 from faqforge.llm.licence_scan import scan_licences
 from faqforge.llm.quality_rules import apply_quality_rules
@@ -233,6 +234,32 @@ def test_language_model_learns_the_company_of_rare_words(spark, docs):
                for i, r in many.items())
 
 
+@pytest.fixture(scope="module")
+def small_model():
+    rng = np.random.default_rng(6)
+    share = lambda *size: rng.dirichlet(np.ones(size[-1]), size[:-1])
+    return HiddenMarkov(share(3), share(3), share(3, 3), share(3, 4).T, share(3), np.ones(3))
+
+
+def test_likelihood_equals_the_sum_over_all_state_paths(small_model):
+    m, sequences = small_model, [[2], [0, 1, 3, 3, 2], [1, 1, 0]]
+    path = lambda seq, states: m.first[states[0]] * math.prod(m.moves[a, b] for a, b in pairwise(states)) * math.prod(
+        m.symbols[x, s] for x, s in zip(seq, states, strict=True))
+    expected = [math.log10(sum(path(seq, states) for states in product(range(3), repeat=len(seq)))) for seq in sequences]
+    bounds = np.cumsum([0, *map(len, sequences)])
+    assert m.log10_likelihood(np.concatenate(sequences), bounds) == pytest.approx(expected)
+
+
+def test_training_counts_every_symbol_and_every_move(small_model):
+    lengths = [1, PIECE, PIECE + 1, 3 * PIECE + 50]
+    bounds = np.cumsum([0, *lengths])
+    values = np.random.default_rng(1).integers(0, 4, bounds[-1])
+    first, moves, symbols = _expected_counts(small_model, values, bounds)
+    assert first.sum() == pytest.approx(len(lengths), rel=1e-4)
+    assert moves.sum() == pytest.approx(sum(n - 1 for n in lengths), rel=1e-4)
+    assert symbols.sum(axis=1) == pytest.approx(np.bincount(values), rel=1e-4)
+
+
 def test_starting_sample_draws_copies_one_by_one(spark):
     copies = spark.range(40).select(F.col("id").alias("block"), F.expr("sequence(0, 1000, 2)").cast("array<int>").alias("bounds"),
                                     F.expr("flatten(array_repeat(array(1, 0), 500))").alias("codes"), F.lit(500).alias("pieces"))
