@@ -54,6 +54,12 @@ class Collection:
         run.envelopes, run.normalized, run.details = envelopes, records, details
         return run
 
+    def with_details(self, detail_pages: DataFrame) -> "Collection":
+        """The same crawl with other detail pages; what was made of the list pages is kept."""
+        run = Collection(self.feeds, self.list_pages, detail_pages, self.profile, self.store)
+        run.envelopes, run.normalized, run.pages, run.walk = self.envelopes, self.normalized, self.pages, self.walk
+        return run
+
     @cached_property
     def scan(self) -> DataFrame:
         return scan_with_values(self.list_pages)

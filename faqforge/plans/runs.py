@@ -15,6 +15,7 @@ from faqforge.plans.collect import Collection
 from faqforge.plans.rewrite import Rewrite
 from faqforge.plans.store import StageStore
 from faqforge.plans.updates import collection_before
+from faqforge.sources.files import file_system
 from faqforge.sources.tables import DETAIL_PAGES, FEEDS, LIST_PAGES, MODEL_REPLIES, Tables
 
 _collections: dict[tuple, Collection] = {}
@@ -23,17 +24,17 @@ _rewrites: dict[tuple, Rewrite] = {}
 
 def _fingerprint(spark: SparkSession, tables_dir: str, names: list[str]) -> tuple:
     """Names, sizes and modification times of the input tables' files, via the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for name in names:
-        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/{name}.parquet")
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            files = [(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)]
-            parts.append((name, tuple(files)))
-        else:
-            parts.append((name, None))
+        files, path = file_system(spark, f"{tables_dir.rstrip('/')}/{name}.parquet")
+        found = []
+        if files.exists(path):
+            # Files in sub-folders count too.
+            listing = files.listFiles(path, True)
+            while listing.hasNext():
+                f = listing.next()
+                found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+        parts.append((name, tuple(sorted(found))))
     return tuple(parts)
 
 
@@ -67,6 +68,11 @@ def rewrite_for(spark: SparkSession, tables_dir: str, model: str = DEFAULT_MODEL
 
 
 def forget_runs() -> None:
-    """Drop the session's run registry, so the next query starts a new run."""
+    """Start anew with the next query, and remove the stage tables of all runs so far.
+
+    Datasets returned before can't be read afterwards; stored snapshots and exports can.
+    """
+    for run in (*_collections.values(), *_rewrites.values()):
+        run.store.keep_only()
     _collections.clear()
     _rewrites.clear()

@@ -17,6 +17,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from faqforge.sources.files import file_system
+
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for stage tables, from the session's settings."""
@@ -42,14 +44,17 @@ class StageStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as Parquet to a fresh folder of the run and return it read back."""
-        return self.extend(df, f"{name}-{uuid.uuid4().hex[:8]}")
+    def materialize(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
+        """Write ``df`` as Parquet to a fresh folder of the run and return it read back.
+
+        With ``by``, rows are kept apart by that column, so that a filter on it reads only its part.
+        """
+        return self.extend(df.repartition(by) if by else df, f"{name}-{uuid.uuid4().hex[:8]}", by)
 
-    def extend(self, df: DataFrame, name: str) -> DataFrame:
+    def extend(self, df: DataFrame, name: str, by: str | None = None) -> DataFrame:
         """Append ``df`` to a table of the run that grows step by step; return all of it."""
         self.made.add(name)
-        df.write.mode("append").parquet(self.path(name))
+        df.write.mode("append").parquet(self.path(name), partitionBy=by)
         return self.spark.read.parquet(self.path(name))
 
     def tables_of(self, *frames: DataFrame) -> set[str]:
@@ -66,8 +71,7 @@ class StageStore:
         self._remove(self.made - self.tables_of(*frames))
 
     def _remove(self, names: set[str]) -> None:
-        context = self.spark.sparkContext
         for name in names & self.made:
-            path = context._jvm.org.apache.hadoop.fs.Path(self.path(name))
-            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            files, path = file_system(self.spark, self.path(name))
+            files.delete(path, True)
             self.made.discard(name)

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import glob
 
+import pytest
+from pyspark.sql import functions as F
+
+from faqforge.plans.store import StageStore
 from faqforge.sinks.csv_export import export_csv, read_csv_export
 from faqforge.sinks.snapshot import read_snapshot, write_snapshot
 
@@ -42,3 +46,27 @@ def test_snapshot_replaces_rows(spark, scratch_dir):
     assert {r.collected_at for r in back} == {"2026-03-09T11:00:00"}
     write_snapshot(df.limit(0), path, "collected_at", "2026-03-09T12:00:00")
     assert read_snapshot(spark, path).count() == 0
+
+
+def test_broken_write_leaves_the_old_table(spark, scratch_dir):
+    path = f"{scratch_dir}/faq_a"
+    write_snapshot(spark.range(50), path, "collected_at", "first")
+    reading = read_snapshot(spark, path)
+    broken = spark.range(50).select(F.when(F.col("id") < 49, F.col("id")).otherwise(F.raise_error(F.lit("disk full"))).alias("id"))
+    with pytest.raises(Exception, match="disk full"):
+        write_snapshot(broken, path, "collected_at", "second")
+    assert {r.collected_at for r in read_snapshot(spark, path).collect()} == {"first"}
+    write_snapshot(spark.range(3), path, "collected_at", "third")
+    # Who has the old table open can go on reading it.
+    assert (reading.count(), read_snapshot(spark, path).count()) == (50, 3)
+
+
+def test_stage_tables_go_when_nothing_reads_them(spark, scratch_dir):
+    store = StageStore(spark, scratch_dir)
+    one, two, three = (store.materialize(spark.range(n), f"t{n}") for n in (1, 2, 3))
+    store.discard(one)
+    result = two.withColumn("more", F.lit(1))
+    store.keep_only(result)
+    assert result.count() == 2 and len(glob.glob(f"{store.root}/*")) == 1
+    with pytest.raises(Exception, match="FILE_NOT_EXIST|FileNotFound|does not exist"):
+        three.collect()

@@ -12,6 +12,7 @@ from datetime import timedelta
 import pytest
 
 from faqforge.plans import queries as q
+from faqforge.sinks.snapshot import read_snapshot
 from helpers import REPLY_SCHEMA, T0, chat_body, detail_pages, feeds, list_pages
 
 PAGE = '<dl><dt><h3></h3></dt><dd><div class="faq_contents"><p>From&nbsp;the page</p></div></dd></dl>'
@@ -85,7 +86,12 @@ def test_requests_carry_the_record(spark, folder):
     assert set(requests) == {"bank1", "new1", "shop1", "shop2"}
     system, user = requests["shop1"]["messages"]
     assert (system["role"], user["role"]) == ("system", "user")
-    assert all(part in user["content"] for part in ("c1", "b", "From the page"))
+    lines = user["content"].split("\n")
+    for line, (label, value) in zip(lines, (("분류", "c1"), ("FAQ 제목", "b"), ("고객 질문", "b"), ("현재 답변", "From the page")), strict=False):
+        assert line == f"{label}: {value}"
+    task = " ".join(lines[4:])
+    assert "뜻" in task and "사실" in task and "JSON" in task
+    assert all(r["messages"][1]["content"].split("\n")[4:] == lines[4:] for r in requests.values())
 
 
 def test_reply_times_span_all_attempts(spark, folder):
@@ -104,10 +110,10 @@ def test_review(spark, folder):
 def test_whole_job_and_skipped_rewrite(spark, folder, scratch_dir):
     names = ("collected", "detail_filled", "detail_failed", "failed_feeds", "total", "ok", "held")
     assert rows(q.run_collect_rewrite(spark, folder, out_dir=scratch_dir), *names) == [(5, 3, 3, 1, 5, 2, 3)]
-    stored = spark.read.parquet(f"{scratch_dir}/faq_b").first().transformed_at
+    stored = read_snapshot(spark, f"{scratch_dir}/faq_b").first().transformed_at
     assert rows(q.run_collect_rewrite(spark, folder, skip_rewrite=True, out_dir=scratch_dir), *names) == [
         (5, 3, 3, 1, None, None, None)]
-    assert spark.read.parquet(f"{scratch_dir}/faq_b").first().transformed_at == stored
+    assert read_snapshot(spark, f"{scratch_dir}/faq_b").first().transformed_at == stored
 
 
 def test_results_outlive_later_runs(spark, folder):

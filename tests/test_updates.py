@@ -13,6 +13,7 @@ import pytest
 
 from faqforge.functions.text import numbers
 from faqforge.plans import queries as q
+from faqforge.sinks.snapshot import read_snapshot
 from helpers import DETAIL_SCHEMA, REPLY_SCHEMA, T0, feeds, list_pages
 
 DAY = 24 * 3600
@@ -68,7 +69,7 @@ def test_refresh_keeps_good_rewrites_of_unchanged_records(spark, folder, scratch
         ("1", "ok", True), ("2", "ok", False), ("4", "insufficient_source", False), ("5", "insufficient_source", False)]
     b = q.rewrite_faq(spark, folder)
     assert rows(refreshed, "pos", "transformed_text", "status", "reason") == rows(b, "pos", "transformed_text", "status", "reason")
-    assert rows(spark.read.parquet(f"{scratch_dir}/faq_b").drop("transformed_at"), *b.columns) == rows(b, *b.columns)
+    assert rows(read_snapshot(spark, f"{scratch_dir}/faq_b").drop("transformed_at"), *b.columns) == rows(b, *b.columns)
     assert rows(q.refresh_rewrite(spark, folder, BEFORE, out_dir=scratch_dir).filter("reused"), "pos") == []
     assert rows(q.refresh_rewrite(spark, folder, AFTER, out_dir=scratch_dir).filter("reused"), "pos") == [(0,), (1,)]
 
