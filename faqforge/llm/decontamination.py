@@ -37,8 +37,10 @@ MIN_PROJECTION = 0.35
 COPY, PARAPHRASE, ANSWER = 0.8, 0.6, 0.8
 # Without an answer column, an item's last words stand for its answer.
 ANSWER_WORDS = 8
-# Steps compared with the items at once.
-CHUNK = 1 << 14
+# Fewer distinct words than this stand in many texts by chance, so they don't show a leak.
+LEAST_WORDS = 8
+# Steps and items compared at once.
+CHUNK, ITEM_BLOCK = 1 << 14, 1 << 11
 
 
 def _plain_words(text: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -154,19 +156,23 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     passage, ``covered`` (share of the item's words found in order) and
     ``answer_covered``; a pair appears once for each row of ``docs``.  The
     benchmark is held in memory, the documents are read in whole and in blocks.
-    Null and empty texts leak nothing.
+    An item of fewer than ``LEAST_WORDS`` distinct words is found only together
+    with its answer, and not at all if both have fewer.  Null and empty texts
+    leak nothing.
     """
     doc_type, item_type = docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()
     schema = f"doc_id {doc_type}, item_id {item_type}, cosine double, covered double, answer_covered double"
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None).cast("string")
     known = benchmark.select("item_id", "text", answer.alias("answer")).toPandas()
     questions, answers = _word_lists(known["text"].tolist()), _word_lists(known["answer"].tolist())
-    vocabulary = sorted({w for words in questions for w in words})
+    vocabulary = sorted({w for words in (*questions, *answers) for w in words})
     if not vocabulary:
         return docs.sparkSession.createDataFrame([], schema)
     number = {w: i for i, w in enumerate(vocabulary)}
-    items = [(known["item_id"][i], [number[w] for w in q], [number.get(w, -2) for w in a or q[-ANSWER_WORDS:]])
-             for i, (q, a) in enumerate(zip(questions, answers, strict=True)) if q]
+    items = [(known["item_id"][i], [number[w] for w in q], [number[w] for w in a or q[-ANSWER_WORDS:]])
+             for i, (q, a) in enumerate(zip(questions, answers, strict=True)) if q and len({*q, *a}) >= LEAST_WORDS]
+    if not items:
+        return docs.sparkSession.createDataFrame([], schema)
 
     documents = StageStore(docs.sparkSession).materialize(_numbered(docs.select("doc_id", "text"), vocabulary), "word_numbers")
     held = _document_counts(documents, len(vocabulary))
@@ -180,6 +186,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         masks = [(_places(q), _places(a)) for _, q, a in items]
+        short = [len(set(q)) < LEAST_WORDS for _, q, _ in items]
         carries = weight > 0
         for batch in batches:
             ids, found = batch.column("doc_id"), []
@@ -192,7 +199,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 words = codes[begin:min(bounds[row + 1], start + STEP * STEPS + len(question))].tolist()
                 covered = common_subsequence(words, masks[item][0]) / len(question)
                 replied = common_subsequence(words, masks[item][1]) / len(reply)
-                if covered >= COPY or covered >= PARAPHRASE and replied >= ANSWER:
+                if covered >= COPY and not short[item] or covered >= PARAPHRASE and replied >= ANSWER:
                     found.append((row, item, cosine, covered, replied))
             best = {}
             for hit in found:
@@ -231,11 +238,12 @@ def _near_passages(codes: np.ndarray, bounds: np.ndarray, space: np.ndarray, car
             same = rows[ahead:] == rows[:-ahead]
             passages[:-ahead][same] += sums[ahead:][same]
         passages = passages[:CHUNK]
-        projections = passages @ targets.T
-        passage, item = np.nonzero(projections >= reach)
-        cosines = projections[passage, item] / np.linalg.norm(passages[passage], axis=1)
-        near = cosines >= MIN_COSINE
-        hits.append(np.c_[passage[near] + at, item[near], cosines[near]])
+        for first in range(0, len(targets), ITEM_BLOCK):
+            projections = passages @ targets[first:first + ITEM_BLOCK].T
+            passage, item = np.nonzero(projections >= reach[first:first + ITEM_BLOCK])
+            cosines = projections[passage, item] / np.linalg.norm(passages[passage], axis=1)
+            near = cosines >= MIN_COSINE
+            hits.append(np.c_[passage[near] + at, item[near] + first, cosines[near]])
     if hits:
         hits = np.concatenate(hits)
         rows = row_of_step[hits[:, 0].astype(np.int64)]

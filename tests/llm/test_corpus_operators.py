@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from faqforge.llm import decontamination
 from faqforge.llm.compression_quality import fit_compression_model, score_quality
 from faqforge.llm.decontamination import common_subsequence, find_benchmark_leaks
 from faqforge.llm.hidden_markov import PIECE, HiddenMarkov, _expected_counts, _sampled_pieces
@@ -125,6 +126,24 @@ def test_licence_scan_keeps_whole_lines_and_wrapped_sentences(spark):
     assert found[1].sentence_ids == ["MIT_REF", "BSD_GRANT", "BSD_SOURCE", "BSD_BINARY"]
 
 
+def test_licence_scan_knows_usual_notices(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met:\n\n* Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+           "disclaimer.\n* Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+           "in the documentation\n  and/or other materials provided with the distribution.\n* Neither the name of Example Inc. nor the names of its\n"
+           "  contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n")
+    gnu = ("This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+           "the Free Software Foundation; either version 2 of the License, or\n(at your option) any later version.\n")
+    notices = [(bsd, "BSD-3-Clause"), (gnu, "GPL-2.0-or-later"), ("## License\nThis project is licensed under the MIT License.", "MIT"),
+               ("This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details", "MIT"),
+               ("// SPDX-License-Identifier: MIT\nint x;", "MIT"), ("# SPDX-License-Identifier: LGPL-2.1-or-later", "LGPL-2.1-or-later"),
+               ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "CC-BY-SA-3.0"),
+               ("The data are released under CC BY-NC 2.5.", "CC-BY-NC-2.5"), ("Distributed under the terms of the Apache License, Version 2.0", "Apache-2.0"),
+               ("This library is distributed under the GPLv3", "GPL-3.0-only"), ("It is not licensed under the MIT License.", None)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(notices)], "doc_id bigint, text string")
+    assert [r.licences for r in scan_licences(docs).orderBy("doc_id").collect()] == [[name] if name else [] for _, name in notices]
+
+
 def test_licence_scan_reads_statements_with_any_space_between_words(spark):
     texts = ["This work is dedicated to the public\ndomain under CC0 1.0.", "All rights  reserved", "ALL RIGHTS\nRESERVED."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
@@ -291,6 +310,29 @@ def test_benchmark_leaks(spark, docs, none):
     assert find_benchmark_leaks(texts, none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
 
 
+def test_short_benchmark_items_need_their_answer(spark):
+    docs = spark.createDataFrame([(1, "yes we went to new york and saw the river"), (2, "what is the capital of france the city of paris on the seine river"),
+                                  (3, "what is the capital of france asked nobody")], "doc_id bigint, text string")
+    items = [(1, "yes", None), (2, "New York", "yes"), (3, "What is the capital of France?", "The city of Paris on the Seine")]
+    found = find_benchmark_leaks(docs, spark.createDataFrame(items, "item_id bigint, text string, answer string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(2, 3)]
+
+
+def test_items_in_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEM_BLOCK", 3)
+    rng = random.Random(3)
+    items = [(i, " ".join(f"w{rng.randrange(500)}" for _ in range(20))) for i in range(10)]
+    codes = {w: i for i, w in enumerate(sorted({w for _, t in items for w in t.split()}))}
+    values = np.array([codes[w] for _, t in items for w in t.split()])
+    space = np.random.default_rng(1).normal(size=(len(codes), 8)).astype(np.float32)
+    targets = np.stack([space[values[20 * i:20 * i + 20]].sum(axis=0) for i in range(10)])
+    near = lambda: list(decontamination._near_passages(values, np.arange(0, 201, 20), space, np.ones(len(codes), bool),
+                                                       decontamination._unit(targets), np.full(10, 0.1, np.float32)))
+    blocks = near()
+    monkeypatch.setattr(decontamination, "ITEM_BLOCK", 100)
+    assert {h[:3] for h in blocks} == {h[:3] for h in near()} and {(i, i) for i in range(10)} <= {(h[0], h[2]) for h in blocks}
+
+
 def test_common_subsequence():
     places = {7: 0b0001, 8: 0b1010, 9: 0b0100}  # the sequence 7 8 9 8
     assert [common_subsequence(x, places) for x in ([], [8, 7], [7, 9, 8], [5, 7, 8, 5, 9, 8], [8, 8, 8])] == [0, 1, 3, 4, 2]
