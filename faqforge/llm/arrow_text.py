@@ -41,9 +41,3 @@ def ascii_words(text: pa.Array) -> tuple[np.ndarray, pa.Array]:
     before = np.concatenate([[0], np.cumsum(filled.to_numpy(zero_copy_only=False))])
     offsets = split.offsets.to_numpy() - split.offsets[0].as_py()
     return before[offsets].astype(np.int64), flat.filter(filled)
-
-
-def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sum of ``values[bounds[i]:bounds[i + 1]]`` for every i; 0 for empty runs."""
-    total = np.concatenate([np.zeros(1, values.dtype), np.cumsum(values)])
-    return total[bounds[1:]] - total[bounds[:-1]]

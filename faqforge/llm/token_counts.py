@@ -21,10 +21,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from faqforge.llm.arrow_text import ascii_words, sums_between, text_slices
+from faqforge.llm.arrow_text import ascii_words, text_slices
 
 END = "</w>"
 # Word counts remembered by a Python worker between batches (about 100 MB).
@@ -144,7 +145,7 @@ class PrefixCounter:
         distinct = coded.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.words]
         if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words, self.tokens, new = {}, {}, distinct
+            self.words, self.tokens, self.pairs, new = {}, {}, {}, distinct
         self.learn(new)
         counts = np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct))
         return counts[coded.indices.to_numpy()] if len(distinct) else np.zeros(0, np.int64)
@@ -156,13 +157,13 @@ def counter_for(path: str) -> PrefixCounter:
     return PrefixCounter(path)
 
 
-def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
-    """Token count of every whole text of ``docs`` (``doc_id``, ``text``), one row per row.
+def prefix_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Token counts of every text of ``docs`` (``doc_id``, ``text``) up to the end of each of its words, one row per row.
 
-    ``tokenizer`` is the path of a vocabulary file on the driver; Spark ships it
-    to the executors.  Counts leave out begin, end and added special tokens.
-    ``fit_words`` is the number of leading words whose tokens fit ``limit``.
-    Null texts count as empty and have no tokens.
+    ``upto`` has one count per word (a run without ASCII white space), so a stored result answers any question about
+    budgets and cuts without the tokenizer; ``n_bytes`` is the text's UTF-8 length.  ``tokenizer`` is the path of a
+    vocabulary file on the driver; Spark ships it to the executors.  Counts leave out begin, end and added special
+    tokens.  Null texts count as empty and have no words.
     """
     docs.sparkSession.sparkContext.addFile(tokenizer)
     name = tokenizer.rstrip("/").rpartition("/")[2]
@@ -171,16 +172,23 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
         counter = counter_for(SparkFiles.get(name))
         for rows, text in text_slices(batches):
             bounds, words = ascii_words(text)
-            tokens = counter.word_tokens(words)
-            upto = np.cumsum(tokens)
-            before = np.concatenate([[0], upto])[bounds[:-1]]
-            fit = np.searchsorted(upto, before + limit, side="right")
-            total = sums_between(tokens, bounds)
+            total = np.concatenate([[0], np.cumsum(counter.word_tokens(words))])
+            upto = total[1:] - np.repeat(total[bounds[:-1]], np.diff(bounds))
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pc.binary_length(text).cast(pa.int64()), pa.array(total), pa.array(total > limit),
-                 pa.array(np.minimum(fit, bounds[1:]) - bounds[:-1])],
-                ["doc_id", "n_bytes", "n_tokens", "over_limit", "fit_words"])
+                [rows.column("doc_id"), pc.binary_length(text).cast(pa.int64()),
+                 pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(upto.astype(np.int32)))], ["doc_id", "n_bytes", "upto"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        count, f"doc_id {id_type}, n_bytes bigint, n_tokens bigint, over_limit boolean, fit_words bigint")
+    return docs.select("doc_id", "text").mapInArrow(count, f"doc_id {id_type}, n_bytes bigint, upto array<int>")
+
+
+def words_within(upto: Column, budget: int | Column) -> Column:
+    """How many leading words of a text have at most ``budget`` tokens together, from its ``prefix_counts``."""
+    return F.size(F.filter(upto, lambda n: n <= budget)).cast("long")
+
+
+def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
+    """Token count of every whole text of ``docs``, read from its ``prefix_counts``; whether it is over ``limit``, and the words that fit."""
+    n_tokens = F.coalesce(F.try_element_at("upto", F.lit(-1)), F.lit(0)).cast("long")
+    return prefix_counts(docs, tokenizer).select(
+        "doc_id", "n_bytes", n_tokens.alias("n_tokens"), (n_tokens > limit).alias("over_limit"), words_within(F.col("upto"), limit).alias("fit_words"))

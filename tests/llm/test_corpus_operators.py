@@ -26,7 +26,7 @@ from faqforge.llm.quality_rules import apply_quality_rules
 from faqforge.llm.sharding import assign_shards
 from faqforge.llm.simhash import near_duplicates
 from faqforge.llm.source_mixing import mix_sources, source_shares
-from faqforge.llm.token_counts import PrefixCounter, count_tokens
+from faqforge.llm.token_counts import PrefixCounter, count_tokens, prefix_counts, words_within
 from faqforge.llm.url_filters import filter_urls
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -173,6 +173,11 @@ def test_token_counts(docs, none, texts):
     words = WORD.findall(texts[2])
     fit = found[2].fit_words
     assert count(" ".join(words[:fit])) <= 50 < count(" ".join(words[:fit + 1]))
+    # Stored counts answer any budget without the tokenizer.
+    stored = _by_id(prefix_counts(docs, VOCABULARY).select("doc_id", *[words_within(F.col("upto"), n).alias(f"w{n}") for n in (0, 7, 60)]))
+    for budget in (0, 7, 60):
+        fit = stored[2][f"w{budget}"]
+        assert count(" ".join(words[:fit])) <= budget < count(" ".join(words[:fit + 1]))
     counter = PrefixCounter(VOCABULARY)
     for word in ("internationalisation", "unbelievably", "zzzqqxthe"):
         assert counter.piece_prefixes(word) == [count(word[:i]) for i in range(len(word) + 1)]
