@@ -130,8 +130,3 @@ def numbers(c: Column | str) -> Column:
     loose = r"(?<![0-9])[.,]|[.,](?![0-9])"
     text = F.replace(F.regexp_replace(F.coalesce(_col(c), F.lit("")), loose, " "), F.lit(","))
     return F.array_sort(F.array_distinct(F.regexp_extract_all(text, F.lit("[0-9][0-9.]*"), 0)))
-
-
-def code_points(c: Column | str) -> Column:
-    """Length in Unicode code points (Spark's length counts code points)."""
-    return F.length(_col(c))

@@ -73,6 +73,22 @@ def running_sum_in_order(df: DataFrame, order: list[F.Column], sums: dict[str, F
         *df.columns, *[(F.col(f"_o_{n}") + F.sum(f"_v_{n}").over(within)).cast("bigint").alias(n) for n in sums])
 
 
+# Most rows that one task ranks.
+TOP_ROWS = 100_000
+
+
+def first_in_order(df: DataFrame, order: list[F.Column], k: int | None,
+                   materialize: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
+    """The first ``k`` rows of ``df`` in a total order, or all, with their ``rank`` from 1.
+
+    Up to ``TOP_ROWS`` of them are found without a full sort: each task keeps its own first ``k``.
+    """
+    if k is not None and k <= TOP_ROWS:
+        return df.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
+    ranked = running_sum_in_order(df, order, {"rank": F.lit(1)}, materialize)
+    return ranked if k is None else ranked.filter(F.col("rank") <= k)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over the default parallelism when it arrives in fewer partitions.
 

@@ -99,8 +99,3 @@ def first_listings(records: DataFrame) -> DataFrame:
     keyed = records if "record_key" in records.columns else with_record_key(records)
     first = Window.partitionBy("feed_id", "record_key").orderBy("page", "pos")
     return keyed.withColumn("_rn", F.row_number().over(first)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def dedup_first(records: DataFrame) -> DataFrame:
-    """First listing of each record per feed, by id, or by raw JSON when the id is empty."""
-    return first_listings(records).select(*KEYS, *RECORD_COLUMNS)

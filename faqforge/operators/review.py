@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faqforge.functions.joins import join_per_key
-from faqforge.functions.windows import running_sum_in_order
+from faqforge.functions.windows import first_in_order
 from faqforge.operators.rewrite import HELD
 from faqforge.sinks.csv_export import B_CSV_COLUMNS, read_csv_export
 
@@ -36,15 +36,15 @@ def review_sort(b: DataFrame, column: str, direction: str = "asc", k: int | None
                 materialize: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """B ordered by ``column`` (code-point order), ties by feed_id, page, pos; ``rank`` from 1.
 
-    With ``k`` only ranks 1..k are kept.  The rank comes from a range-partitioned
-    sort, which ``materialize`` stores once so partition offsets and rows agree.
+    With ``k`` only ranks 1..k are kept, which needs no full sort.  Otherwise the
+    rank comes from a range-partitioned sort, which ``materialize`` stores once so
+    partition offsets and rows agree.
     """
     if column not in b.columns:
         raise ValueError(f"unknown column {column!r}")
     key = F.col(column).asc() if direction == "asc" else F.col(column).desc()
     order = [key, *[F.col(c).asc() for c in ORDER_KEYS]]
-    ranked = running_sum_in_order(b, order, {"rank": F.lit(1)}, materialize)
-    return ranked if k is None else ranked.filter(F.col("rank") <= k)
+    return first_in_order(b, order, k, materialize)
 
 
 def review_held(b: DataFrame) -> DataFrame:

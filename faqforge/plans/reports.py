@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faqforge.functions.jsonx import is_integer, strict_parse
 from faqforge.functions.text import collapse_ws, html_to_text, is_blank, numbers, ustrip
 from faqforge.functions.joins import join_per_key, left_join_by_id
-from faqforge.functions.windows import running_sum_in_order, with_totals
+from faqforge.functions.windows import first_in_order, running_sum_in_order, with_totals
 from faqforge.operators.records import ALIASES, KEYS
 from faqforge.operators.rewrite import HELD, OK
 from faqforge.plans.collect import Collection
@@ -419,8 +419,8 @@ def top_feeds_by_held(r: Rewrite, k: int = 10) -> DataFrame:
         _count_if(F.col("status") == HELD).alias("held"), F.count(F.lit(1)).alias("rows")
     )
     order = [F.col("held").desc(), F.col("feed_id").asc()]
-    ranked = running_sum_in_order(per_feed, order, {"rank": F.lit(1)}, r.store.materialize if r.store else None)
-    return ranked.filter(F.col("rank") <= k).select(F.col("rank").cast("int").alias("rank"), "feed_id", "held", "rows")
+    ranked = first_in_order(per_feed, order, k, r.store.materialize if r.store else None)
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "feed_id", "held", "rows")
 
 
 def _ok_with_a(r: Rewrite) -> DataFrame:
@@ -539,8 +539,14 @@ def progress_checkpoints(r: Rewrite, step: int = 50) -> DataFrame:
         )
     sums = {"row_number": F.lit(1), "ok_so_far": (F.col("status") == OK).cast("int"),
             "held_so_far": (F.col("status") == HELD).cast("int")}
-    rows = running_sum_in_order(r.b.select(*KEYS, "status"), [F.col(k) for k in KEYS], sums,
+    # Pages are put in order and summed first, so B itself is only sorted within its pages.
+    pages = r.b.groupBy("feed_id", "page").agg(*[F.sum(value).alias(f"_{name}") for name, value in sums.items()])
+    upto = running_sum_in_order(pages, [F.col("feed_id"), F.col("page")], {name: F.col(f"_{name}") for name in sums},
                                 r.store.materialize if r.store else None)
+    before = upto.select("feed_id", "page", *[(F.col(name) - F.col(f"_{name}")).alias(f"_{name}") for name in sums])
+    within = Window.partitionBy("feed_id", "page").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    rows = r.b.select("feed_id", "page", *[F.sum(value).over(within).alias(name) for name, value in sums.items()]).join(
+        before, ["feed_id", "page"]).select(*[(F.col(name) + F.col(f"_{name}")).alias(name) for name in sums])
     return (
         with_totals(rows, r.b.agg(F.count(F.lit(1)).alias("total")))
         .filter((F.col("row_number") % step == 0) | (F.col("row_number") == F.col("total")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faqforge.functions.joins import BROADCAST_MAX_ROWS
 from faqforge.functions.jsonx import is_array, is_object, strict_parse
 from faqforge.functions.text import ustrip
 
@@ -24,21 +25,29 @@ def _body_check(body: F.Column, error: F.Column, v: F.Column | None = None) -> t
     return ok, failure
 
 
-def scan_list_pages(list_pages: DataFrame) -> DataFrame:
-    """One row per (feed_id, page): the latest fetch is the page's result.
-
-    ``fetches`` counts every row, repeats included.  ``ok`` is true when the
-    latest fetch has no error and its body, after strip, is exactly one JSON
-    array or object; ``body`` is kept only for ok results and ``failure`` names
-    the error, ``invalid_json`` or ``scalar_json`` otherwise.
+def newest_fetches(list_pages: DataFrame) -> DataFrame:
+    """Rows of the newest fetch of each page, with ``fetches``, the number of rows that the page has.
 
-    One shuffle on (feed_id, page), which moves every fetched body once.
+    Which fetch is the newest is found without reading any body.  Pages fetched more than once are few, so they
+    are sent to every task, and older bodies are left out where they are read.  Above a fixed number of such
+    pages all rows are kept with a null ``fetches``, and the caller's aggregation sorts them out.
     """
-    return scan_with_values(list_pages).drop("value")
+    repeated = list_pages.groupBy("feed_id", "page").agg(F.count("*").alias("fetches"), F.max("fetched_at").alias("_newest")).filter("fetches > 1")
+    if repeated.limit(BROADCAST_MAX_ROWS + 1).count() > BROADCAST_MAX_ROWS:
+        return list_pages.withColumn("fetches", F.lit(None).cast("long"))
+    found = list_pages.join(F.broadcast(repeated), ["feed_id", "page"], "left")
+    newest = found.filter(F.col("_newest").isNull() | (F.col("fetched_at") == F.col("_newest")))
+    return newest.withColumn("fetches", F.coalesce("fetches", F.lit(1))).drop("_newest")
 
 
 def scan_with_values(list_pages: DataFrame) -> DataFrame:
-    """``scan_list_pages`` plus ``value``: the parsed body of ok results as a variant.
+    """One row per (feed_id, page): the latest fetch is the page's result.
+
+    ``fetches`` counts every row, repeats included.  ``ok`` is true when the
+    latest fetch has no error and its body, after strip, is exactly one JSON
+    array or object; ``body`` and ``value``, the parsed body as a variant, are
+    kept only for ok results, and ``failure`` names the error, ``invalid_json``
+    or ``scalar_json`` otherwise.
 
     The fetch rows are hash-partitioned on (feed_id, page) into the session's
     shuffle partition count; the aggregation reuses that partitioning, and
@@ -47,8 +56,8 @@ def scan_with_values(list_pages: DataFrame) -> DataFrame:
     """
     parts = max(int(list_pages.sparkSession.conf.get("spark.sql.shuffle.partitions")),
                 list_pages.sparkSession.sparkContext.defaultParallelism)
-    latest = list_pages.repartition(parts, "feed_id", "page").groupBy("feed_id", "page").agg(
-        F.count(F.lit(1)).alias("fetches"),
+    latest = newest_fetches(list_pages).repartition(parts, "feed_id", "page").groupBy("feed_id", "page").agg(
+        F.coalesce(F.max("fetches"), F.count(F.lit(1))).alias("fetches"),
         F.max_by(F.struct("fetched_at", "body", "error"), "fetched_at").alias("_r"),
     )
     parsed = latest.select(
