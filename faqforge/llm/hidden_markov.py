@@ -1,10 +1,11 @@
 """Hidden Markov model of integer sequences, trained over Spark partitions.
 
 A sequence walks through latent states, and each state emits symbols with its
-own probabilities.  Frequent symbols stand in a matrix that every task has.
-All others, however many, have their expected counts per state in a Spark
-table, which is joined to the blocks of sequences that hold them.  Baum-Welch
-passes run over every training sequence, and Spark sums what the tasks expect.
+own probabilities.  Frequent symbols stand in a matrix that every task has.  Rare
+ones, however many, have expected counts per state of their own.  These travel
+between the blocks of sequences that hold the symbol and the bucket that sums
+its counts, many symbols to a row and a byte per state, so that little is
+shuffled.  Baum-Welch passes run over every training sequence.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,8 @@ PIECES_AT_ONCE = 2048
 # Pieces of the sample on which the first passes run, and the number of those passes.
 WARM_PIECES = 6_000
 WARM_PASSES = 25
-
+# Entries (a rare symbol of a block) that one task sums at once, on average.
+BUCKET_ENTRIES = 500_000
 
 # A rare symbol's states count as if it had been seen this many times more, in the states of all rare ones.
 # Without that, the few places where it was seen would decide its states, and new texts score worse.
@@ -176,40 +179,94 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(key) if before is None else spark.conf.set(key, before)
 
 
-def with_expected(blocks: DataFrame, learned: DataFrame, states: int) -> DataFrame:
-    """``blocks`` with ``rare``: place, number and expected counts per state of each of their rare symbols.
+def _runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``values[bounds[i]:bounds[i + 1]]``, for each i."""
+    size = values.itemsize * int(np.prod(values.shape[1:]))
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [
+        None, pa.py_buffer((bounds * size).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def _joined(runs: pa.Array, kind: type, *shape: int) -> np.ndarray:
+    """Values whose bytes ``_runs`` has cut."""
+    return np.frombuffer(b"".join(runs.to_pylist()), kind).reshape(-1, *shape)
+
+
+def _to_bytes(counts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Each state's share of the ``n`` times that a symbol was seen, as a byte."""
+    return np.rint(255 * counts / np.maximum(n, 1)[:, None]).clip(0, 255).astype(np.uint8)
+
 
-    Symbols that ``learned`` doesn't have get nulls.
+def _by_bucket(words: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of ``words`` in the order of their buckets, these buckets, and the bounds of each one's run."""
+    bucket = pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    found, first = np.unique(bucket[order], return_index=True)
+    return order, found.astype(np.int64), np.append(first, len(order))
+
+
+def _sum_buckets(entries: DataFrame, states: int) -> DataFrame:
+    """Sum what blocks expect of each rare symbol, and answer every block in the order in which it asked.
+
+    Each bucket adds a row without a block, with both parts of the sum of ``_spread`` over its symbols.
     """
-    wanted = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    found = wanted.join(learned, "word", "left").groupBy("block").agg(
-        F.collect_list(F.struct("place", "n", *[f"c{i}" for i in range(states)])).alias("rare"))
+
+    def answer(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        lists = table["words"].combine_chunks()
+        word = lists.flatten().dictionary_encode().indices.to_numpy()
+        seen, shares = _joined(table["n"], np.int64), _joined(table["shares"], np.uint8, states)
+        n = np.bincount(word, seen).astype(np.int64)
+        counts = np.column_stack([np.bincount(word, seen * (shares[:, i] / 255)) for i in range(states)])
+        rounded = _to_bytes(counts, n)
+        times = n[n > 0, None]
+        # Sums of the rounded values, so that probabilities still add up to one.
+        spread = [*_spread(times, rounded[n > 0] / 255 * times, 0.0).sum(axis=0), _spread(times, 0.0, 1.0).sum()]
+        bounds = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy()))
+        add = lambda values, last: pa.concat_arrays([values, last])
+        return pa.table({
+            "block": add(table["block"].combine_chunks(), pa.nulls(1, pa.int64())),
+            "bucket": add(table["bucket"].combine_chunks(), pa.nulls(1, pa.int64())),
+            "n": add(_runs(n[word], bounds), pa.nulls(1, pa.binary())),
+            "shares": add(_runs(rounded[word], bounds), pa.nulls(1, pa.binary())),
+            "spread": add(pa.nulls(len(table), pa.list_(pa.float64())), pa.array([spread], pa.list_(pa.float64())))})
+
+    return entries.groupBy("bucket").applyInArrow(answer, "block bigint, bucket bigint, n binary, shares binary, spread array<double>")
+
+
+def _with_answers(blocks: DataFrame, answers: DataFrame) -> DataFrame:
+    """``blocks`` with ``rare``, the answers to each about its rare symbols, in the order of buckets."""
+    found = answers.filter("block IS NOT NULL").groupBy("block").agg(
+        F.array_sort(F.collect_list(F.struct("bucket", "n", "shares"))).alias("rare"))
     return blocks.join(found, "block", "left")
 
 
-def rare_counts(rare: pa.Scalar, states: int) -> tuple[np.ndarray, np.ndarray]:
-    """Number and expected counts per state of a block's rare symbols, by place."""
-    if not rare.is_valid:
-        return np.zeros(0), np.zeros((0, states))
-    place, *columns = (pc.fill_null(c, 0).to_numpy(zero_copy_only=False) for c in rare.values.flatten())
-    values = np.empty((len(place), states + 1))
-    values[place] = np.column_stack(columns)
-    return values[:, 0], values[:, 1:]
+def rare_counts(words: pa.Array, rare: pa.Scalar, buckets: int, states: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often training saw each of a block's rare symbols ``words``, and their expected counts per state."""
+    n, counts = np.zeros(len(words), np.int64), np.zeros((len(words), states))
+    if rare.is_valid:
+        _, times, shares = rare.values.flatten()
+        order = _by_bucket(words, buckets)[0]
+        n[order] = _joined(times, np.int64)
+        counts[order] = _joined(shares, np.uint8, states) / 255
+    return n, counts * n[:, None]
 
 
 def train_hidden_markov(blocks: DataFrame, prior: np.ndarray, store: StageStore, states: int = 8,
-                        passes: int = 3) -> tuple[HiddenMarkov, DataFrame]:
-    """Fit a model to every sequence of ``blocks``; returns it with the table of its rare symbols.
-
-    A block has a number (``block``), its sequences end to end (``codes``, cut at
-    ``bounds``, none empty; ``pieces`` of them) and its rare symbols (``words``).
-    Codes from ``len(prior) - 1`` on are places among these.  ``prior`` holds the
-    overall probability of each frequent symbol and of all rare ones together.  A
-    bounded sample of pieces gives the starting point; then ``passes`` Baum-Welch passes (one at least)
-    run over all sequences.  The table has the columns ``word``, ``n`` and the
-    expected counts ``c0``, ``c1`` and so on.
+                        passes: int = 3) -> tuple[HiddenMarkov, DataFrame, int]:
+    """Fit a model to the sequences of the training ``blocks``.
+
+    A block has a number (``block``), a mark for training (``train``), its
+    sequences end to end (``codes``, cut at ``bounds``, none empty; ``pieces`` of
+    them) and its rare symbols (``words``, each once).  Codes from ``len(prior) - 1``
+    on are places among these.  ``prior`` holds the overall probability of each
+    frequent symbol and of all rare ones together.  A bounded sample of pieces
+    gives the starting point; then ``passes`` Baum-Welch passes (one at least) run
+    over all sequences.  Returns the model, all blocks with the column ``rare``, and
+    the number of buckets; ``rare_counts`` reads a block's counts with these.
     """
-    sample = _sampled_pieces(blocks, len(prior) - 1)
+    training, dense = blocks.filter("train"), len(prior) - 1
+    buckets = 1 + (blocks.agg(F.sum(F.size("words"))).first()[0] or 0) // BUCKET_ENTRIES
+    sample = _sampled_pieces(training, dense)
     rng = np.random.default_rng(7)
     noise = rng.gamma(1.0, size=(len(prior), states)) * prior[:, None]
     stay = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
@@ -221,45 +278,56 @@ def train_hidden_markov(blocks: DataFrame, prior: np.ndarray, store: StageStore,
             model = _updated(*_expected_counts(model, values, bounds), prior)
 
     names = [f"c{i}" for i in range(states)]
-    dense, learned = len(prior) - 1, None
+    schema = pa.schema([("at", pa.int64()), *((c, pa.float64()) for c in names), ("block", pa.int64()), ("bucket", pa.int64()),
+                        ("words", pa.list_(pa.string())), ("n", pa.binary()), ("shares", pa.binary())])
+    answers = None
     for turn in range(passes):
-        def expected(batches: Iterator[pa.RecordBatch], model: HiddenMarkov = model, first_turn: bool = learned is None) -> Iterator[pa.RecordBatch]:
+        def expected(batches: Iterator[pa.RecordBatch], model: HiddenMarkov = model, first_turn: bool = turn == 0) -> Iterator[pa.RecordBatch]:
+            def rows(count: int, **columns: pa.Array) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(count, f.type)) for f in schema], schema=schema)
+
             # One row per frequent symbol, one for the rare ones, then one per state moved from and one for first states.
             total = np.zeros((len(prior) + states + 1, states))
-            rows = lambda at, word, n, c: pa.RecordBatch.from_arrays(
-                [at, word, n, *(pa.array(c[:, i].astype(np.float32)) for i in range(states))], ["at", "word", "n", *names])
             for batch in batches:
                 for i in range(batch.num_rows):
                     codes, bounds, words = (batch.column(c)[i].values for c in ("codes", "bounds", "words"))
-                    codes = codes.to_numpy()
-                    if first_turn:
-                        # Until they have counts of their own, all rare symbols behave alike.
-                        full = replace(model, symbols=np.vstack([model.symbols[:-1], np.repeat(model.symbols[-1:], len(words), axis=0)]))
-                    else:
-                        full = model.with_rare(*rare_counts(batch.column("rare")[i], states))
-                    first, moves, symbols = _expected_counts(full, codes, bounds.to_numpy().astype(np.int64))
-                    total += np.vstack([symbols[:dense], symbols[dense:].sum(axis=0), moves, first])
+                    codes, seen, counts = codes.to_numpy(), np.zeros(len(words), np.int64), np.zeros((len(words), states))
+                    # Blocks that aren't for training only ask.
+                    if batch.column("train")[i].as_py():
+                        if first_turn:
+                            # Until they have counts of their own, all rare symbols behave alike.
+                            full = replace(model, symbols=np.vstack([model.symbols[:-1], np.repeat(model.symbols[-1:], len(words), axis=0)]))
+                        else:
+                            full = model.with_rare(*rare_counts(words, batch.column("rare")[i], buckets, states))
+                        first, moves, symbols = _expected_counts(full, codes, bounds.to_numpy().astype(np.int64))
+                        seen, counts = np.bincount(codes[codes >= dense] - dense, minlength=len(words)), symbols[dense:]
+                        total += np.vstack([symbols[:dense], counts.sum(axis=0), moves, first])
                     if len(words):
-                        seen = np.bincount(codes[codes >= dense] - dense, minlength=len(words))
-                        yield rows(pa.nulls(len(words), pa.int64()), words, pa.array(seen), symbols[dense:])
+                        order, bucket, runs = _by_bucket(words, buckets)
+                        yield rows(len(bucket), block=pa.array(np.full(len(bucket), batch.column("block")[i].as_py())), bucket=pa.array(bucket),
+                                   words=pa.ListArray.from_arrays(pa.array(runs, pa.int32()), words.take(pa.array(order))),
+                                   n=_runs(seen[order], runs), shares=_runs(_to_bytes(counts, seen)[order], runs))
             at = np.flatnonzero(total.any(axis=1))
-            yield rows(pa.array(at), pa.nulls(len(at), pa.string()), pa.nulls(len(at), pa.int64()), total[at])
-
-        ready = blocks if learned is None else with_expected(blocks, learned, states)
-        parts = ready.select("codes", "bounds", "words", *(["rare"] if learned is not None else [])).mapInArrow(
-            expected, "at bigint, word string, n bigint, " + ", ".join(f"{c} float" for c in names))
-        summed = parts.groupBy("at", "word").agg(F.sum("n").alias("n"), *[F.sum(c).cast("float").alias(c) for c in names])
+            yield rows(len(at), at=pa.array(at), **{c: pa.array(total[at, i]) for i, c in enumerate(names)})
+
+        # Other blocks need the result of the last pass only.
+        ready = blocks if turn == passes - 1 else training
+        ready = ready.withColumn("rare", F.lit(None).cast("string")) if answers is None else _with_answers(ready, answers)
+        kinds = ", ".join(f"{c} double" for c in names)
+        parts = ready.select("block", "train", "codes", "bounds", "words", "rare").mapInArrow(
+            expected, f"at bigint, {kinds}, block bigint, bucket bigint, words array<string>, n binary, shares binary")
         with shuffles_released(blocks.sparkSession):
-            sums = store.materialize(summed, f"expected_counts_{turn}")
-        if learned is not None:
-            store.discard(learned)
-        found = sums.filter("at IS NOT NULL").select("at", *names).toPandas()
+            found = store.materialize(parts, f"expected_counts_{turn}")
+            if answers is not None:
+                store.discard(answers)
+            summed = found.filter("at IS NOT NULL").groupBy("at").agg(*[F.sum(c).alias(c) for c in names]).toPandas()
+            entries = found.filter("bucket IS NOT NULL").select("block", "bucket", "words", "n", "shares")
+            answers = store.materialize(_sum_buckets(entries, states), f"rare_symbols_{turn}")
+        store.discard(found)
         total = np.zeros((len(prior) + states + 1, states))
-        total[found["at"].to_numpy(np.int64)] = found[names].to_numpy(float)
+        total[summed["at"].to_numpy(np.int64)] = summed[names].to_numpy(float)
         if sample:
             model = _updated(total[-1], total[-1 - states:-1], total[:len(prior)], prior)
-        learned = sums.filter("at IS NULL").select("word", "n", *names)
-        spread = learned.agg(*[F.coalesce(F.sum(_spread(F.col("n"), F.col(c), float(part))), F.lit(0.0))
-                               for c, part in zip(names, model.rare_states, strict=True)]).first()
-        model = replace(model, rare_totals=np.array(spread) + _spread(0, 0, model.rare_states))
-    return model, learned
+        spread = answers.agg(*[F.coalesce(F.sum(F.col("spread")[i]), F.lit(0.0)) for i in range(states + 1)]).first()
+        model = replace(model, rare_totals=np.array(spread[:-1]) + spread[-1] * model.rare_states + _spread(0, 0, model.rare_states))
+    return model, _with_answers(blocks, answers), buckets

@@ -2,7 +2,7 @@
 
 Every word of the training texts is a symbol of its own.  Those of the most
 frequent words are sent to every task; those of rarer words never leave Spark
-and are joined to the texts by word.  A word unseen in training has half a count.
+and are sent to the blocks of texts that hold the word.  A word unseen in training has half a count.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faqforge.llm.arrow_text import ascii_words, text_slices
-from faqforge.llm.hidden_markov import piece_count, rare_counts, shuffles_released, train_hidden_markov, with_expected
+from faqforge.llm.hidden_markov import piece_count, rare_counts, shuffles_released, train_hidden_markov
 from faqforge.plans.store import StageStore
 
 # Words whose probabilities are sent to every task (about a MB) instead of being joined.
@@ -101,14 +101,14 @@ def score_language(docs: DataFrame, training: Column, states: int = 8, passes: i
     counted = np.r_[texts_seen > 0, np.ones(len(head), bool), False]
 
     blocks = store.materialize(_blocks(texts, head["word"].tolist()), "blocks")
-    model, learned = train_hidden_markov(blocks.filter("train"), overall / overall.sum(), store, states, passes)
+    model, ready, buckets = train_hidden_markov(blocks, overall / overall.sum(), store, states, passes)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 doc_ids, bounds, codes = (batch.column(c)[i].values for c in ("doc_ids", "bounds", "codes"))
                 codes, bounds = codes.to_numpy(), bounds.to_numpy().astype(np.int64)
-                n, expected = rare_counts(batch.column("rare")[i], states)
+                n, expected = rare_counts(batch.column("words")[i].values, batch.column("rare")[i], buckets, states)
                 share = (n + 0.5) / mass
                 total = lambda values, codes=codes, bounds=bounds: np.add.reduceat(values[codes], bounds[:-1])
                 values = (np.diff(bounds), total(np.r_[counted[:-1], n > 0].astype(np.int64)), total(np.log10(np.r_[overall[:-1] / mass, share])),
@@ -116,6 +116,6 @@ def score_language(docs: DataFrame, training: Column, states: int = 8, passes: i
                 yield pa.RecordBatch.from_arrays([doc_ids, *map(pa.array, values)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    scored = with_expected(blocks, learned, states).select("doc_ids", "bounds", "codes", "rare").mapInArrow(
+    scored = ready.select("doc_ids", "bounds", "codes", "words", "rare").mapInArrow(
         score, f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(all_tokens).cast("long").alias("train_tokens"), "base_score", "score")

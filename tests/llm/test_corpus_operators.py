@@ -16,10 +16,10 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from faqforge.llm import decontamination
+from faqforge.llm import decontamination, hidden_markov
 from faqforge.llm.compression_quality import fit_compression_model, score_quality
 from faqforge.llm.decontamination import common_subsequence, find_benchmark_leaks
-from faqforge.llm.hidden_markov import PIECE, HiddenMarkov, _expected_counts, _sampled_pieces
+from faqforge.llm.hidden_markov import PIECE, HiddenMarkov, _expected_counts, _sampled_pieces, rare_counts, train_hidden_markov
 from faqforge.llm.language_model import score_language
 from faqforge.llm.licence_scan import scan_licences
 from faqforge.llm.quality_rules import apply_quality_rules
@@ -28,6 +28,7 @@ from faqforge.llm.simhash import near_duplicates
 from faqforge.llm.source_mixing import mix_sources, source_shares
 from faqforge.llm.token_counts import PrefixCounter, count_tokens, prefix_counts, words_within
 from faqforge.llm.url_filters import filter_urls
+from faqforge.plans.store import StageStore
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -284,6 +285,27 @@ def test_training_counts_every_symbol_and_every_move(small_model):
     assert symbols.sum(axis=1) == pytest.approx(np.bincount(values), rel=1e-4)
 
 
+def test_symbols_of_each_state_add_up_to_one(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "BUCKET_ENTRIES", 4)
+    # Symbol 0 is frequent, others are places in "words": b and c are in two blocks, e and f in none of the training ones.
+    rows = [(0, True, 2, [0, 4, 7], [1, 0, 2, 1, 3, 0, 1], ["a", "b", "c"]), (1, True, 1, [0, 4], [0, 1, 2, 3], ["c", "b", "d"]),
+            (2, False, 1, [0, 5], [1, 2, 3, 0, 4], ["b", "e", "a", "f"]), (3, True, 1, [0, 1], [0], [])]
+    blocks = spark.createDataFrame(rows, "block bigint, train boolean, pieces bigint, bounds array<int>, codes array<int>, words array<string>")
+    model, counted, buckets = train_hidden_markov(blocks, np.array([0.4, 0.6]), StageStore(spark), states=2, passes=2)
+    emitted, seen = {}, {}
+    for batch in counted.toArrow().to_batches():
+        for i in range(batch.num_rows):
+            words = batch.column("words")[i].values
+            times, counts = rare_counts(words, batch.column("rare")[i], buckets, 2)
+            for word, n, share in zip(words.to_pylist(), times, model.with_rare(times, counts).symbols[1:], strict=True):
+                seen[word] = n
+                assert emitted.setdefault(word, share) == pytest.approx(share)
+    assert seen == {"a": 3, "b": 2, "c": 2, "d": 1, "e": 0, "f": 0}
+    assert emitted["e"] == pytest.approx(emitted["f"])
+    # One unseen symbol has a share of its own.
+    assert model.symbols[0] + sum(emitted[w] for w in "abcde") == pytest.approx(1, abs=1e-4)
+
+
 def test_starting_sample_draws_copies_one_by_one(spark):
     copies = spark.range(40).select(F.col("id").alias("block"), F.expr("sequence(0, 1000, 2)").cast("array<int>").alias("bounds"),
                                     F.expr("flatten(array_repeat(array(1, 0), 500))").alias("codes"), F.lit(500).alias("pieces"))
