@@ -11,7 +11,7 @@ shuffled.  Baum-Welch passes run over every training sequence.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -164,19 +164,38 @@ def _sampled_pieces(blocks: DataFrame, frequent: int) -> list[np.ndarray]:
                 pieces = [values[a:a + n] for a, n in zip(start[drawn], size[drawn], strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(pieces, pa.list_(pa.int32()))], ["piece"])
 
-    return sorted(r.piece for r in blocks.select("block", "bounds", "codes").mapInArrow(draw, "piece array<int>").collect())
+    with blocks_one_by_one(blocks.sparkSession):
+        return sorted(r.piece for r in blocks.select("block", "bounds", "codes").mapInArrow(draw, "piece array<int>").collect())
 
 
 @contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop each query's shuffle files when it ends, so that those of all passes don't add up on disk."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark drop each query's shuffle files when it ends, so that those of all passes don't add up on disk."""
+    return _settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def blocks_one_by_one(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let queries read, join and send to Python one block at a time.
+
+    A block takes some 10 MB, and Spark's usual batches of thousands of rows would hold all those of a task at once.
+    """
+    return _settings(spark, {"spark.sql.parquet.columnarReaderBatchSize": "1", "spark.sql.execution.arrow.maxRecordsPerBatch": "1",
+                             "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1"})
+
+
+# Parquet's writer looks at its buffer after so many rows, by default a hundred, and writes it out above so many bytes.
+BLOCK_FILES = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(16 << 20)}
 
 
 def _runs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -317,7 +336,8 @@ def train_hidden_markov(blocks: DataFrame, prior: np.ndarray, store: StageStore,
         parts = ready.select("block", "train", "codes", "bounds", "words", "rare").mapInArrow(
             expected, f"at bigint, {kinds}, block bigint, bucket bigint, words array<string>, n binary, shares binary")
         with shuffles_released(blocks.sparkSession):
-            found = store.materialize(parts, f"expected_counts_{turn}")
+            with blocks_one_by_one(blocks.sparkSession):
+                found = store.materialize(parts, f"expected_counts_{turn}")
             if answers is not None:
                 store.discard(answers)
             summed = found.filter("at IS NOT NULL").groupBy("at").agg(*[F.sum(c).alias(c) for c in names]).toPandas()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faqforge.llm.arrow_text import ascii_words, text_slices
-from faqforge.llm.hidden_markov import piece_count, rare_counts, shuffles_released, train_hidden_markov
+from faqforge.llm.hidden_markov import BLOCK_FILES, blocks_one_by_one, piece_count, rare_counts, shuffles_released, train_hidden_markov
 from faqforge.plans.store import StageStore
 
 # Words whose probabilities are sent to every task (about a MB) instead of being joined.
@@ -100,7 +100,7 @@ def score_language(docs: DataFrame, training: Column, states: int = 8, passes: i
     overall = np.r_[texts_seen + 0.5, head["n"].to_numpy(float) + 0.5, rare_mass]
     counted = np.r_[texts_seen > 0, np.ones(len(head), bool), False]
 
-    blocks = store.materialize(_blocks(texts, head["word"].tolist()), "blocks")
+    blocks = store.materialize(_blocks(texts, head["word"].tolist()), "blocks", **BLOCK_FILES)
     model, ready, buckets = train_hidden_markov(blocks, overall / overall.sum(), store, states, passes)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,4 +118,7 @@ def score_language(docs: DataFrame, training: Column, states: int = 8, passes: i
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = ready.select("doc_ids", "bounds", "codes", "words", "rare").mapInArrow(
         score, f"doc_id {id_type}, n_tokens bigint, n_known bigint, base_score double, score double")
+    with blocks_one_by_one(docs.sparkSession):
+        scored = store.materialize(scored, "scores")
+    store.keep_only(scored)
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(all_tokens).cast("long").alias("train_tokens"), "base_score", "score")
