@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from faqforge.functions.joins import join_per_key, left_join_by_id
 
@@ -32,3 +33,12 @@ def test_left_join_by_id_matches_plain_left_join(spark):
     canon = lambda rs: sorted(tuple("" if v is None else str(v) for v in r) for r in rs)
     assert canon(got.select(*want.columns).collect()) == canon(want.collect())
     assert dict(got.dtypes) == dict(want.dtypes)
+
+
+def test_large_per_key_table_is_never_broadcast(spark, scratch_dir):
+    # Stored, so that Spark knows a size, and well below its own bound for a broadcast.
+    spark.range(100).select(F.col("id").cast("string").alias("source_id")).write.parquet(f"{scratch_dir}/ids")
+    ids = spark.read.parquet(f"{scratch_dir}/ids")
+    joined = join_per_key(ids.withColumn("text", F.lit("x")), ids, "source_id", max_rows=99)
+    assert joined.count() == 100
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
