@@ -173,8 +173,9 @@ def ingest_list_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Verdict per list fetch row; quarantined rows go to a side table with body and error."""
     verdicts = lp.ingest_list_pages(Tables(spark, tables_dir).list_pages)
     store = collection_for(spark, tables_dir).store
-    verdicts = store.materialize(verdicts, "list_verdicts")
-    verdicts.filter(F.col("verdict") == "quarantined").write.mode("overwrite").parquet(
+    quarantined = F.col("verdict") == "quarantined"
+    verdicts = store.materialize(verdicts.withColumns({c: F.when(quarantined, F.col(c)) for c in ("body", "error")}), "list_verdicts")
+    verdicts.filter(quarantined).write.mode("overwrite").parquet(
         f"{output_dir(spark, tables_dir, out_dir)}/list_pages_quarantine"
     )
     return verdicts.select("feed_id", "page", "fetched_at", "verdict", "cause")
