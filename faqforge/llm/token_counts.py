@@ -130,6 +130,8 @@ class PrefixCounter:
             self.words[word] = len(self.tokenizer.encode(word, add_special_tokens=False).ids)
         known = set(special)
         plain = [w for w in words if w not in known] if known else words
+        if not plain:
+            return
         # The sigma is lower-cased by itself, as the library does, not by its place in the word.
         normal = unicodedata.normalize("NFC", "\n".join(plain)).replace("\u03a3", "\u03c3").lower().split("\n")
         split = [[w] if w.isalpha() else self.pieces.findall(w) for w in normal]

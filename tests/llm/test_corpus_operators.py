@@ -11,6 +11,7 @@ from collections import Counter
 from itertools import combinations, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -185,6 +186,12 @@ def test_token_counts(docs, none, texts):
     assert count_tokens(none, VOCABULARY).count() == 0
 
 
+def test_token_counts_of_known_words():
+    counter = PrefixCounter(VOCABULARY)
+    words = pa.array(["price", "list"])
+    assert counter.word_tokens(words).tolist() == counter.word_tokens(words).tolist()
+
+
 def test_near_duplicates(spark, docs, none, texts):
     def simhash(text):
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
