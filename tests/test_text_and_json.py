@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,15 @@ def test_strip_matches_python(spark):
     assert blank == [not s.strip() for s in samples]
 
 
+def test_strip_takes_no_longer_for_wide_gaps_inside_a_text(spark):
+    """Trying to strip at every inner space would take minutes here."""
+    gap = 400_000
+    wide = spark.range(1).select(F.concat(F.lit(" a"), F.repeat(F.lit(" "), gap), F.lit("b ")).alias("v"))
+    start = time.monotonic()
+    assert wide.select(F.length(ustrip("v")).alias("n")).first().n == gap + 2
+    assert time.monotonic() - start < 20
+
+
 @pytest.mark.parametrize(
     "text,ok",
     [('{"a":1}', True), ("[1,2]", True), ('{"a":1}{"b":2}', False), ('{"a":1}] x', False), ("{'a':1}", False),
