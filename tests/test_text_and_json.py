@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import time
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from faqforge.functions.jsonx import strict_parse, truthy
 from faqforge.functions.text import html_to_text, is_blank, ustrip
+from faqforge.operators import envelopes, records
+from faqforge.sources.list_pages import scan_with_values
+from faqforge.sources.remote import LIST_LOG_SCHEMA
 
 CASES = [
     ("<p>배송&nbsp; 안내</p><p> </p>끝", "배송 안내\n끝"),
@@ -63,3 +67,15 @@ def test_truthiness(spark):
     df = spark.createDataFrame([(v,) for v in values], "t string")
     got = [r.b for r in df.select(truthy(F.try_variant_get(F.try_parse_json("t"), "$.v", "variant")).alias("b")).collect()]
     assert got == [False] * 8 + [True] * 6
+
+
+def test_parsing_more_pages_puts_no_expressions_together_again(spark, monkeypatch):
+    def listed(page: int, body: str) -> list[tuple]:
+        log = spark.createDataFrame([("f", page, datetime(2026, 1, 1), 200, body, None)], LIST_LOG_SCHEMA)
+        items = envelopes.keep_object_items(envelopes.explode_elements(envelopes.page_envelopes(scan_with_values(log))), with_value=True)
+        return [(r.page, r.source_id, r.answer) for r in records.normalize_with_aliases(items).collect()]
+
+    assert listed(1, '{"data": {"list": [{"id": 1, "content": "a"}]}}') == [(1, "1", "a")]
+    for module in (envelopes, records):
+        monkeypatch.setattr(module, "truthy", None)
+    assert listed(2, '{"items": [{"seq": "x", "answer": "b"}, 3]}') == [(2, "x", "b")]
