@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faqforge.operators.records import KEYS
-from faqforge.operators.rewrite import B_COLUMNS, OK
-from faqforge.plans.collect import A_COLUMNS, Collection
-from faqforge.plans.rewrite import Rewrite
+from faqforge.operators.rewrite import OK, b_from_rows, rewrite_rows
+from faqforge.plans.collect import Collection
 from faqforge.plans.store import StageStore
+from faqforge.sources.model_replies import final_attempts
 from faqforge.sources.tables import Tables
 
 RECORD = ["feed_id", "record_key"]
@@ -47,25 +47,40 @@ def collection_changes(earlier: Collection, present: Collection) -> DataFrame:
     ).filter(F.col("change").isNotNull())
 
 
+def _unchanged(earlier: Collection, present: Collection) -> DataFrame:
+    """Keys of the present records whose texts are as they were, with the page and position that each had (``was``).
+
+    Digests of the texts are compared, so the texts stay where they are.
+    """
+    digests = [F.coalesce(F.sha2(c, 256), F.lit("")) for c in COMPARED]
+    digest = F.unhex(F.sha2(F.concat_ws(",", *digests), 256)).alias("digest")
+    old = earlier.texts.select(*RECORD, digest, F.struct("page", "pos").alias("was"))
+    return present.texts.select(*KEYS, "record_key", digest).join(old, [*RECORD, "digest"]).select(*KEYS, "was")
+
+
 def refresh_rewrite(earlier: Collection, present: Collection, model_replies: DataFrame, model: str, instruction: str,
                     store: StageStore) -> DataFrame:
     """B of the present collection, with column ``reused``.
 
-    Successful rewrites of records whose text is as it was are taken over;
-    only the other records go through the rewrite.
+    Replies are logged by page and position.  An unchanged record is first rewritten from the reply logged at its
+    earlier place, and that result is taken over if it is a success.  All other records take the reply at their present place.
     """
-    done = Rewrite(earlier.a, model_replies, model, instruction, store=store).b.filter(F.col("status") == OK)
-    done = done.join(earlier.enriched.select(*KEYS, "record_key", *COMPARED), KEYS).select(
-        *RECORD, F.struct(*COMPARED, "transformed_text", "model", "prompt_instruction", "status", "reason").alias("done"))
-    same = F.col("done").isNotNull()
-    for c in COMPARED:
-        same = same & F.col(c).eqNullSafe(F.col(f"done.{c}"))
-    rows = store.materialize(
-        present.enriched.select(*A_COLUMNS, "record_key").join(done, RECORD, "left").withColumn("reused", same), "reusable")
-
-    kept = rows.filter("reused").select(
-        *KEYS, "source_id", *[F.col(c).alias(f"original_{c}") for c in COMPARED[1:]], "done.transformed_text", "done.model",
-        "done.prompt_instruction", "done.status", "done.reason", "reused")
-    rewritten = Rewrite(rows.filter("NOT reused").select(*A_COLUMNS), model_replies, model, instruction, store=store).b
-    return store.materialize(
-        kept.unionByName(rewritten.withColumn("reused", F.lit(False))).select(*B_COLUMNS, "reused"), "refreshed")
+    place = F.struct("page", "pos")
+    unchanged = store.materialize(_unchanged(earlier, present), "unchanged")
+    moved = unchanged.filter(F.col("was") != place)
+    finals = final_attempts(model_replies)
+    earlier_finals = finals.withColumnsRenamed({"page": "was_page", "pos": "was_pos"}).join(
+        moved.select(*KEYS, F.col("was.page").alias("was_page"), F.col("was.pos").alias("was_pos")), ["feed_id", "was_page", "was_pos"])
+    replies = finals.join(moved, KEYS, "left_anti").unionByName(earlier_finals.drop("was_page", "was_pos"))
+
+    def rewritten(texts: DataFrame, replies: DataFrame) -> DataFrame:
+        return b_from_rows(rewrite_rows(texts, replies), model, instruction)
+
+    first = store.materialize(rewritten(present.texts, replies).join(unchanged, KEYS, "left"), "rewritten")
+    ok, was = F.col("status") == OK, F.col("was")
+    # Moved records whose earlier rewrite was no success; usually few.
+    again = F.coalesce((was != place) & ~ok, F.lit(False))
+    keys = first.filter(again).select(*KEYS)
+    second = rewritten(present.texts.join(keys, KEYS, "left_semi"), final_attempts(model_replies.join(keys, KEYS, "left_semi")))
+    b = first.filter(~again).withColumn("reused", was.isNotNull() & ok).drop("was").unionByName(second.withColumn("reused", F.lit(False)))
+    return store.materialize(b.withColumn("reason", F.when(ok, F.lit("")).otherwise(F.col("reason"))), "refreshed")

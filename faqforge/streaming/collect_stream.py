@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from faqforge.functions.joins import join_per_key
 from faqforge.operators.detail import detail_results
-from faqforge.operators.records import KEYS, RECORD_COLUMNS, normalize_with_aliases, with_record_key
+from faqforge.operators.records import KEYS, RECORD_COLUMNS
 from faqforge.plans.collect import A_COLUMNS, Collection
 from faqforge.plans.store import StageStore
 from faqforge.sources.tables import DETAIL_PAGES, LIST_PAGES, Tables
@@ -80,7 +80,7 @@ class FeedStream:
         new = Collection(self.feeds, lists, details, store=store)
         touched = self._store("pages", new.envelopes, batch_id).unionByName(
             self._store("details", detail_results(details).filter("fetched"), batch_id)).distinct()
-        self._store("records", with_record_key(normalize_with_aliases(new.items)), batch_id)
+        self._store("records", new.normalized, batch_id)
         touched = store.materialize(touched, "touched")
         buckets = [r.bucket for r in touched.select("bucket").distinct().collect()]
         touched = touched.select("feed_id")

@@ -13,6 +13,7 @@ import pytest
 
 from faqforge.functions.text import numbers
 from faqforge.plans import queries as q
+from faqforge.plans.store import StageStore
 from faqforge.sinks.snapshot import read_snapshot
 from helpers import DETAIL_SCHEMA, REPLY_SCHEMA, T0, feeds, list_pages
 
@@ -74,6 +75,33 @@ def test_refresh_keeps_good_rewrites_of_unchanged_records(spark, folder, scratch
     assert rows(q.refresh_rewrite(spark, folder, AFTER, out_dir=scratch_dir).filter("reused"), "pos") == [(0,), (1,)]
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """Columns of the stage tables that a test stores, by name."""
+    found, extend = {}, StageStore.extend
+
+    def noted(self, df, name, *args, **options):
+        found[name.rpartition("-")[0]] = set(df.columns)
+        return extend(self, df, name, *args, **options)
+
+    monkeypatch.setattr(StageStore, "extend", noted)
+    return found
+
+
+def test_refresh_of_moved_records(spark, tmp_path, stored):
+    path = str(tmp_path)
+    listed = [item(n, f"a{n}") for n in (1, 2, 3)]
+    replies = [(0, reply("r0")), (1, reply("r1")), (2, reply("", "insufficient_source")), (3, reply("r3"))]
+    feeds(spark, [("f", "https://f.test/{id}", 1)]).write.parquet(f"{path}/feeds.parquet")
+    list_pages(spark, [("f", 1, listed, None, 1), ("f", 1, [item(9, "new"), *listed], None, DAY)]).write.parquet(f"{path}/list_pages.parquet")
+    spark.createDataFrame([], DETAIL_SCHEMA).write.parquet(f"{path}/detail_pages.parquet")
+    spark.createDataFrame([("f", 1, pos, 1, T0, 200, b, None) for pos, b in replies], REPLY_SCHEMA).write.parquet(f"{path}/model_replies.parquet")
+    assert rows(q.refresh_rewrite(spark, path, SINCE, out_dir=f"{path}/out"), "pos", "source_id", "transformed_text", "reused") == [
+        (0, "9", "질문: Q\n답변: r0", False), (1, "1", "질문: Q\n답변: r0", True), (2, "2", "질문: Q\n답변: r1", True), (3, "3", "질문: Q\n답변: r3", False)]
+    # The items' JSON and the replies are large, and nothing after the parsing needs them.
+    assert not [name for name, columns in stored.items() if name != "parsed" and columns & {"raw_json", "items_text", "body"}]
+
+
 def test_published_text(spark, folder):
     assert rows(q.publish_faq(spark, folder), "source_id", "question", "answer", "origin") == [
         ("1", "Q", "It costs 3000 won within 14 days.", "rewritten"), ("2", "Q", "fine", "rewritten"), ("4", "q4", "A&B", "original")]
