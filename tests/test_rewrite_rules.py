@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +93,14 @@ def test_repeated_reply_rows_count_once(spark):
     got, r = run(spark, [(0, "q", "t", "x")], [(0, 1, 503, None, None), (0, 1, 503, None, None), (0, 2, 200, body, None)])
     assert got[0].status == "ok"
     assert r.finals.first().attempts == 2
+
+
+def test_rewrite_is_compiled(spark):
+    """Java never compiles a method of more than 8,000 bytes, which makes each row several times slower."""
+    rewritten = Rewrite(a_frame(spark, []), replies(spark, []), "m", "n").b
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = spark._jvm.PythonSQLUtils.explainString(rewritten.select("*")._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) <= 8_000
