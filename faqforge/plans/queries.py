@@ -91,8 +91,7 @@ def run_collect_rewrite(spark: SparkSession, tables_dir: str, skip_rewrite: bool
     if skip_rewrite:
         rewrite_counts = spark.createDataFrame([(None, None, None)], "total bigint, ok bigint, held bigint")
     else:
-        r = Rewrite(stored_a.select(*A_COLUMNS), Tables(spark, tables_dir).model_replies, model, instruction,
-                    store=StageStore(spark))
+        r = Rewrite(stored_a.select(*A_COLUMNS), Tables(spark, tables_dir).model_replies, model, instruction)
         write_snapshot(r.b, f"{out}/faq_b", "transformed_at")
         stored_b = read_snapshot(spark, f"{out}/faq_b")
         export_csv(stored_b, f"{out}/faq_b_csv", B_CSV_COLUMNS)

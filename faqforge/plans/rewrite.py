@@ -18,6 +18,7 @@ class Rewrite:
     def __init__(self, a: DataFrame, model_replies: DataFrame, model: str = rw.DEFAULT_MODEL,
                  instruction: str = rw.DEFAULT_INSTRUCTION, max_retries: int = 2,
                  store: StageStore | None = None):
+        """With a ``store``, every step's results are stored for reports; jobs that only read B once do without."""
         self.a_in = a
         self.model_replies = model_replies
         self.model = model

@@ -102,6 +102,12 @@ def test_refresh_of_moved_records(spark, tmp_path, stored):
     assert not [name for name, columns in stored.items() if name != "parsed" and columns & {"raw_json", "items_text", "body"}]
 
 
+def test_whole_job_stores_no_steps_of_the_rewrite(spark, folder, scratch_dir, stored):
+    assert q.run_collect_rewrite(spark, folder, out_dir=scratch_dir).first().asDict() == {
+        "collected": 4, "detail_filled": 0, "detail_failed": 4, "failed_feeds": 0, "total": 4, "ok": 2, "held": 2}
+    assert not [name for name, columns in stored.items() if columns & {"body", "payload"}]
+
+
 def test_published_text(spark, folder):
     assert rows(q.publish_faq(spark, folder), "source_id", "question", "answer", "origin") == [
         ("1", "Q", "It costs 3000 won within 14 days.", "rewritten"), ("2", "Q", "fine", "rewritten"), ("4", "q4", "A&B", "original")]
