@@ -78,9 +78,9 @@ def refresh_rewrite(earlier: Collection, present: Collection, model_replies: Dat
 
     first = store.materialize(rewritten(present.texts, replies).join(unchanged, KEYS, "left"), "rewritten")
     ok, was = F.col("status") == OK, F.col("was")
-    # Moved records whose earlier rewrite was no success; usually few.
+    # Moved records whose earlier rewrite was no success.  Usually they are few, and once stored, Spark knows that and moves no texts.
     again = F.coalesce((was != place) & ~ok, F.lit(False))
-    keys = first.filter(again).select(*KEYS)
+    keys = store.materialize(first.filter(again).select(*KEYS), "again")
     second = rewritten(present.texts.join(keys, KEYS, "left_semi"), final_attempts(model_replies.join(keys, KEYS, "left_semi")))
     b = first.filter(~again).withColumn("reused", was.isNotNull() & ok).drop("was").unionByName(second.withColumn("reused", F.lit(False)))
     return store.materialize(b.withColumn("reason", F.when(ok, F.lit("")).otherwise(F.col("reason"))), "refreshed")
